@@ -210,9 +210,25 @@ def apply_changes(df: DataFrame) -> DataFrame:
 
 
 def publish_changes(table, df: DataFrame, operation: str):
-    """Publish changed contents to a :class:`VersionedTable`, counting the changes.
+    """Commit changed contents to a :class:`VersionedTable`, counting the changes.
 
     The counts are observed over all rows, deleted ones included, while the
     write itself keeps only the surviving rows.
     """
     return table.publish(df, operation, counts=merge_counts())
+
+
+def merge_into(table, source: DataFrame, spec: MergeSpec, operation: str = "MERGE"):
+    """Run a merge against the current version of ``table`` and commit the result.
+
+    A merge with only ``WHEN NOT MATCHED`` clauses appends just the inserted
+    rows (the existing data folders are reused); any other merge commits the
+    complete new contents.
+    """
+    target = table.read()
+    merged = merge(target, source, spec)
+    if not spec.matched:
+        inserts = merged.filter(F.col(ACTION) == "insert")
+        return table.append(inserts, operation, counts={
+            "num_inserted": F.count(F.lit(1)), "num_output_rows": F.count(F.lit(1))})
+    return publish_changes(table, merged, operation)

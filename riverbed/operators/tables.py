@@ -2,14 +2,22 @@
 
 Stock Spark cannot replace a Parquet table that the same query reads, and its
 overwrite is not atomic. A :class:`VersionedTable` therefore never modifies
-files: each change writes the complete new contents to a staging folder and,
-once Spark has committed the job, renames it to the next version number
-(``v00000001``...). Readers only ever see committed versions, a failed job
-leaves the previous version current, and earlier versions stay readable, which
-is what branches, copies and "read the previous run" rely on.
-
-Each publish appends one row to the table's audit log with the operation and
-the row counts observed while the data was written (no extra pass).
+data files. Data is written to new folders under ``<root>/data/``; a version
+is a small manifest naming the data folders that make up the table and its
+schema. A change is committed by renaming a staged manifest folder to the next
+version number (``v00000001`` ...), so:
+
+* readers only ever see committed versions, never a mix of old and new rows;
+* a failed job never reaches the rename and leaves the previous version current;
+* earlier versions stay readable (time travel, "read the previous run");
+* an append or an insert-only merge writes only the new rows: the new manifest
+  lists the old folders plus one new folder;
+* a branch starts as a manifest pointing at its source's folders (no copy).
+
+Each commit appends one row to the table's audit log with the operation and
+row counts observed while the data was written (no extra pass over the data).
+Constraints stored with the table are checked inside every write; a violating
+row aborts the job before the commit.
 """
 
 from __future__ import annotations
@@ -24,9 +32,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riverbed.operators.changes import ACTION
+from riverbed.operators.quality import Constraint, constraint_violations, guard
 from riverbed.session import (
-    list_dir, path_exists, read_text_file, rename_path, sql_quote,
-    write_text_file,
+    list_dir, path_exists, read_text_file, rename_path, write_text_file,
 )
 
 _VERSION_RE = re.compile(r"^v(\d{8})$")
@@ -39,12 +48,11 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("num_deleted", T.LongType()),
     T.StructField("num_output_rows", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
-    T.StructField("source_version", T.LongType()),
 ])
 
 
 @dataclass
-class PublishResult:
+class Commit:
     version: int
     metrics: dict
 
@@ -54,25 +62,23 @@ class PublishRefused(RuntimeError):
 
 
 class VersionedTable:
-    """A table whose every version is an immutable Parquet folder under ``root``.
+    """A table whose versions are immutable manifests over Parquet folders under ``root``.
 
     ``name``, when given, is kept as a catalog view over the current version so
     that SQL users can query the table by name.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str | None = None,
-                 partition_by: list[str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name
-        self.partition_by = list(partition_by or [])
 
-    # -- reading ---------------------------------------------------------
+    # -- versions and manifests ---------------------------------------------
     def versions(self) -> list[int]:
         out = []
         for entry in list_dir(self.spark, self.root):
             m = _VERSION_RE.match(entry)
-            if m and path_exists(self.spark, f"{self.root}/{entry}/_SUCCESS"):
+            if m and path_exists(self.spark, f"{self.root}/{entry}/manifest.json"):
                 out.append(int(m.group(1)))
         return sorted(out)
 
@@ -80,139 +86,168 @@ class VersionedTable:
         v = self.versions()
         return v[-1] if v else None
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v{version:08d}"
-
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """Rows of one version (the current one by default)."""
+    def manifest(self, version: int | None = None) -> dict:
         if version is None:
             version = self.current_version()
             if version is None:
                 raise FileNotFoundError(f"no committed version under {self.root}")
-        elif version not in self.versions():
+        text = read_text_file(self.spark, f"{self.root}/v{version:08d}/manifest.json")
+        if text is None:
             raise FileNotFoundError(f"version {version} of {self.root} does not exist")
-        reader = self.spark.read
-        schema_json = read_text_file(self.spark, f"{self.version_path(version)}/_schema.json")
-        if schema_json:
-            reader = reader.schema(T.StructType.fromJson(json.loads(schema_json)))
-        return reader.parquet(self.version_path(version))
+        return json.loads(text)
+
+    def schema(self, version: int | None = None) -> T.StructType:
+        return T.StructType.fromJson(self.manifest(version)["schema"])
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """Rows of one version (the current one by default)."""
+        m = self.manifest(version)
+        schema = T.StructType.fromJson(m["schema"])
+        if not m["parts"]:
+            return self.spark.createDataFrame([], schema)
+        # A given schema makes folders written before a schema change read
+        # back with NULL in the columns they lack.
+        return self.spark.read.schema(schema).parquet(*m["parts"])
 
     def history(self) -> DataFrame:
-        """The audit log, one row per published version."""
+        """The audit log, one row per committed version."""
         path = f"{self.root}/_audit"
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(path)
 
-    # -- writing ---------------------------------------------------------
+    # -- constraints -------------------------------------------------------------
+    def constraints(self) -> list[Constraint]:
+        text = read_text_file(self.spark, f"{self.root}/constraints.json")
+        return [Constraint(**c) for c in json.loads(text)] if text else []
+
+    def add_constraint(self, constraint: Constraint) -> None:
+        """Store a constraint after checking the current rows; refuse if any violates it."""
+        if self.exists():
+            bad = constraint_violations(self.read(), [constraint]).first()["violations"]
+            if bad:
+                raise PublishRefused(
+                    f"{bad} existing rows violate constraint {constraint.name}")
+        cons = [c for c in self.constraints() if c.name != constraint.name] + [constraint]
+        write_text_file(self.spark, f"{self.root}/constraints.json",
+                        json.dumps([{"name": c.name, "predicate": c.predicate} for c in cons]))
+
+    # -- writing -------------------------------------------------------------------
     def publish(self, df: DataFrame, operation: str,
                 counts: dict[str, Column] | None = None,
-                fixed: dict[str, int] | None = None,
-                source_version: int | None = None) -> PublishResult:
-        """Write ``df`` as the next version and record an audit row.
-
-        ``counts`` maps audit fields (num_updated, num_inserted, num_deleted,
-        num_output_rows) to aggregate expressions evaluated on ``df`` while it is
-        written, through ``DataFrame.observe``. ``fixed`` supplies known values.
-        Columns starting with ``_rb_`` are bookkeeping and are dropped on write;
-        rows whose ``_rb_action`` is 'delete' are counted but not written.
+                fixed: dict[str, int] | None = None) -> Commit:
+        """Replace the contents with ``df`` as the next version."""
+        part, schema, metrics = self._write_part(df, counts, fixed)
+        return self._commit([part], schema, operation, metrics)
+
+    def append(self, df: DataFrame, operation: str = "WRITE",
+               counts: dict[str, Column] | None = None,
+               fixed: dict[str, int] | None = None,
+               schema: T.StructType | None = None) -> Commit:
+        """Add the rows of ``df``; only the new rows are written.
+
+        ``schema`` widens the table's schema (schema evolution); by default the
+        rows must already have the table's schema.
         """
+        if not self.exists():
+            return self.publish(df, operation, counts, fixed)
+        current = self.manifest()
+        table_schema = schema or T.StructType.fromJson(current["schema"])
+        data_cols = [c for c in df.columns if not c.startswith("_rb_")]
+        if data_cols != table_schema.fieldNames():
+            raise PublishRefused(
+                f"appended columns {data_cols} differ from the table's {table_schema.fieldNames()}")
+        counts = dict(counts or {})
+        counts.setdefault("num_inserted", F.count(F.lit(1)))
+        counts.setdefault("num_output_rows", F.count(F.lit(1)))
+        part, _, metrics = self._write_part(df, counts, fixed)
+        return self._commit(current["parts"] + [part], table_schema, operation, metrics)
+
+    def commit_parts(self, parts: list[str], schema: T.StructType, operation: str,
+                     metrics: dict | None = None) -> Commit:
+        """Commit a version made of existing data folders (e.g. a zero-copy branch)."""
+        return self._commit(parts, schema, operation, metrics or {})
+
+    def _write_part(self, df: DataFrame, counts: dict[str, Column] | None,
+                    fixed: dict[str, int] | None) -> tuple[str, T.StructType, dict]:
         counts = dict(counts or {})
         if "num_output_rows" not in counts and "num_output_rows" not in (fixed or {}):
             counts["num_output_rows"] = F.count(F.lit(1))
-        obs = Observation(f"publish_{uuid.uuid4().hex[:8]}")
+        obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
         observed = df.observe(obs, *[c.alias(k) for k, c in counts.items()])
-        if "_rb_action" in df.columns:
-            observed = observed.filter(F.col("_rb_action") != "delete")
+        if ACTION in df.columns:
+            observed = observed.filter(F.col(ACTION) != "delete")
         observed = observed.drop(*[c for c in df.columns if c.startswith("_rb_")])
-        staging = f"{self.root}/_staging-{uuid.uuid4().hex}"
-        writer = observed.write.mode("errorifexists")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(staging)
-        # Keep the exact schema (nullability, field order) with the data.
-        write_text_file(self.spark, f"{staging}/_schema.json", observed.schema.json())
+        observed = guard(observed, self.constraints())
+        part = f"{self.root}/data/{uuid.uuid4().hex}"
+        observed.write.mode("errorifexists").parquet(part)
         metrics = {k: int(v or 0) for k, v in obs.get.items()}
         metrics.update(fixed or {})
-        version = (self.current_version() or -1) + 1
-        # Versions already attempted but never committed keep their number.
+        return part, observed.schema, metrics
+
+    def _commit(self, parts: list[str], schema: T.StructType, operation: str,
+                metrics: dict) -> Commit:
+        staging = f"{self.root}/_staging-{uuid.uuid4().hex}"
+        manifest = {"parts": parts, "schema": json.loads(schema.json()),
+                    "operation": operation}
+        write_text_file(self.spark, f"{staging}/manifest.json", json.dumps(manifest))
+        version = (self.current_version() if self.exists() else -1) + 1
         taken = {int(m.group(1)) for e in list_dir(self.spark, self.root)
                  if (m := _VERSION_RE.match(e))}
         while version in taken:
             version += 1
-        if not rename_path(self.spark, staging, self.version_path(version)):
-            raise RuntimeError(f"concurrent publish to {self.root}; retry the job")
-        self._append_audit(version, operation, metrics, source_version)
-        self._repoint_view(version)
-        return PublishResult(version, metrics)
-
-    def _append_audit(self, version: int, operation: str, metrics: dict,
-                      source_version: int | None) -> None:
+        # The rename is the commit: it fails if another writer took the number.
+        if not rename_path(self.spark, staging, f"{self.root}/v{version:08d}"):
+            raise RuntimeError(f"concurrent commit to {self.root}; rerun the job")
+        self._append_audit(version, operation, metrics)
+        self._repoint_view()
+        return Commit(version, metrics)
+
+    def _append_audit(self, version: int, operation: str, metrics: dict) -> None:
         updated = metrics.get("num_updated", 0)
         inserted = metrics.get("num_inserted", 0)
         deleted = metrics.get("num_deleted", 0)
         output = metrics.get("num_output_rows", updated + inserted)
         row = (version, operation, updated, inserted, deleted, output,
-               _dt.datetime.now(_dt.timezone.utc), source_version)
+               _dt.datetime.now(_dt.timezone.utc))
         (self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_audit"))
 
-    def _repoint_view(self, version: int) -> None:
-        if not self.name:
-            return
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} AS "
-            f"SELECT * FROM parquet.`{sql_quote(self.version_path(version))}`")
-
-    # -- derived tables ----------------------------------------------------
-    def branch(self, root: str, name: str | None = None) -> "BranchTable":
-        """A zero-copy working branch that starts at this table's current version."""
-        return BranchTable(self, root, name)
+    def _repoint_view(self) -> None:
+        """Point the session view ``name`` at the current version."""
+        if self.name:
+            self.read().createOrReplaceTempView(self.name)
 
+    # -- derived tables -------------------------------------------------------------
+    def branch(self, root: str, name: str | None = None) -> "VersionedTable":
+        """A zero-copy working branch starting at this table's current version.
 
-class BranchTable(VersionedTable):
-    """A branch reads its source's version until it publishes its own.
-
-    Creating it copies no data: version 0 of the branch is a pointer to the
-    source's folder. Changes are published under the branch's own root, so
-    the source never sees them.
-    """
-
-    def __init__(self, source: VersionedTable, root: str, name: str | None = None):
-        super().__init__(source.spark, root, name, source.partition_by)
-        base = read_text_file(self.spark, f"{self.root}/_base")
-        if base is None:
-            base = source.version_path(source.current_version())
-            write_text_file(self.spark, f"{self.root}/_base", base)
-        self.base_path = base.strip()
-
-    def read(self, version: int | None = None) -> DataFrame:
-        if version is None and self.current_version() is None:
-            schema_json = read_text_file(self.spark, f"{self.base_path}/_schema.json")
-            reader = self.spark.read
-            if schema_json:
-                reader = reader.schema(T.StructType.fromJson(json.loads(schema_json)))
-            return reader.parquet(self.base_path)
-        return super().read(version)
+        Version 0 of the branch lists the source's data folders; changes made
+        on the branch are written under the branch's own root, so the source
+        never sees them.
+        """
+        target = VersionedTable(self.spark, root, name)
+        m = self.manifest()
+        target.commit_parts(list(m["parts"]), T.StructType.fromJson(m["schema"]), "BRANCH")
+        return target
 
 
-def sync_copy(source: DataFrame, target: VersionedTable) -> PublishResult | None:
+def sync_copy(source: DataFrame, target: VersionedTable) -> Commit | None:
     """Bring an independent copy up to date with ``source``.
 
-    Publishes a new version only when the contents differ (as bags, both
-    ways), so a rerun on an unchanged source writes nothing. Returns None when
-    nothing was published.
+    Commits a new version only when the contents differ as bags (compared both
+    ways with ``exceptAll``), so a rerun on an unchanged source writes nothing.
+    Returns None when nothing was committed.
     """
     if target.exists():
         current = target.read()
-        cols = source.columns
-        changed = (current.schema.simpleString() != source.schema.simpleString()
-                   or not source.exceptAll(current.select(cols)).isEmpty()
-                   or not current.select(cols).exceptAll(source).isEmpty())
-        if not changed:
-            return None
+        if current.schema == source.schema:
+            same = (source.exceptAll(current).isEmpty()
+                    and current.exceptAll(source).isEmpty())
+            if same:
+                return None
         return target.publish(source, "COPY")
     return target.publish(source, "CREATE")
