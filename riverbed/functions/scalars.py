@@ -57,9 +57,15 @@ def readable_date(d: Column | str) -> Column:
 
 
 def integer_text(c: Column | str) -> Column:
-    """Integer value of text written in digits (optional sign), else NULL."""
+    """Integer value of text written in decimal digits only, else NULL."""
     s = _c(c)
-    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("bigint"))
+    return F.when(s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
+
+
+def signed_integer_text(c: Column | str) -> Column:
+    """Integer value of text such as '42' or '-7', else NULL."""
+    s = _c(c)
+    return F.when(s.rlike(r"^-?[0-9]+$"), s.try_cast("bigint"))
 
 
 def text_after_first(c: Column | str, sep: str) -> Column:
