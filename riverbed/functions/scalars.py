@@ -45,10 +45,12 @@ def utc_midnight(ts: Column | str) -> Column:
 
 def utc_clock_time(micros: Column | str) -> Column:
     """'HH:mm:ss' (24-hour) of an epoch-microsecond number, in UTC."""
-    secs = F.pmod(F.floor(_c(micros) / F.lit(1_000_000)), F.lit(SECONDS_PER_DAY))
-    return F.format_string("%02d:%02d:%02d", F.floor(secs / 3600).cast("int"),
+    m = _c(micros)
+    secs = F.pmod(F.floor(m / F.lit(1_000_000)), F.lit(SECONDS_PER_DAY))
+    text = F.format_string("%02d:%02d:%02d", F.floor(secs / 3600).cast("int"),
                            F.floor(F.pmod(secs, F.lit(3600)) / 60).cast("int"),
                            F.pmod(secs, F.lit(60)).cast("int"))
+    return F.when(m.isNotNull(), text)
 
 
 def readable_date(d: Column | str) -> Column:
