@@ -9,7 +9,7 @@ from riverbed.plans import (
 )
 from riverbed.streaming import jobs
 
-from conftest import assert_same_rows, duck
+from oracle import assert_same_rows, duck
 
 CASES = [
     (clickstream.bus_events_extract_load, clickstream.RAW_BUS_SQL),
