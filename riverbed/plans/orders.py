@@ -143,3 +143,25 @@ SELECT * FROM o WHERE order_date < DATE '2023-07-12'
 UNION ALL
 SELECT DISTINCT * FROM o WHERE order_date >= DATE '2023-07-12'
 """
+
+
+def web_orders_external_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store orders at a chosen path as an external table, then replace its rows with distinct orders.
+
+    ``CREATE TABLE ... LOCATION ... AS`` keeps the data at that path (a drop
+    leaves the files); ``INSERT OVERWRITE`` replaces the rows and keeps the
+    table's schema. The result is the table read back through a new table
+    over the same path after the drop.
+    """
+    ws = Workspace(spark, "orders_external")
+    location = ws.path("web_orders_external")
+    name = ws.name("web_orders")
+    source = f"parquet.`{sql_quote(data_dir)}/web_orders.parquet`"
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{sql_quote(location)}' AS SELECT * FROM {source}")
+    spark.sql(f"INSERT OVERWRITE {name} SELECT DISTINCT * FROM {source}")
+    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{sql_quote(location)}'")
+    return spark.table(name)
+
+
+DISTINCT_ORDERS_SQL = "SELECT DISTINCT * FROM web_orders"

@@ -61,6 +61,9 @@ CASES = [
     (jobs.retail_orders_silver, retail.CLEAN_ORDERS_SQL),
     (jobs.table_over_landing_files, "SELECT * FROM heart_recordings"),
     (jobs.report_export_jdbc, health.PATIENT_DAILY_AVERAGE_SQL),
+    (health.patient_rate_vs_overall, health.PATIENT_RATE_SQL),
+    (orders.web_orders_external_overwrite, orders.DISTINCT_ORDERS_SQL),
+    (clickstream.event_counts_by_origin, clickstream.EVENT_COUNTS_BY_ORIGIN_SQL),
 ]
 
 
