@@ -113,6 +113,9 @@ def _check_unambiguous(target: DataFrame, source: DataFrame,
     skeys = [s for _, s in pairs]
     repeated = (source.select(*skeys).groupBy(*skeys).count()
                 .filter(F.col("count") > 1).drop("count"))
+    # Usually the source keys are unique: then the target is never read here.
+    if repeated.isEmpty():
+        return
     tkeys = target.select(*[F.col(t).alias(s) for t, s in pairs]).distinct()
     hit = repeated.join(tkeys, skeys, "left_semi")
     if not hit.isEmpty():

@@ -117,7 +117,7 @@ class VersionedTable:
         path = f"{self.root}/_audit"
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
-        return self.spark.read.schema(AUDIT_SCHEMA).parquet(path)
+        return self.spark.read.schema(AUDIT_SCHEMA).json(path)
 
     # -- constraints -------------------------------------------------------------
     def constraints(self) -> list[Constraint]:
@@ -207,14 +207,15 @@ class VersionedTable:
         return Commit(version, metrics)
 
     def _append_audit(self, version: int, operation: str, metrics: dict) -> None:
+        """One small JSON file per commit, written through the file system (no Spark job)."""
         updated = metrics.get("num_updated", 0)
         inserted = metrics.get("num_inserted", 0)
         deleted = metrics.get("num_deleted", 0)
-        output = metrics.get("num_output_rows", updated + inserted)
-        row = (version, operation, updated, inserted, deleted, output,
-               _dt.datetime.now(_dt.timezone.utc))
-        (self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/_audit"))
+        row = {"version": version, "operation": operation, "num_updated": updated,
+               "num_inserted": inserted, "num_deleted": deleted,
+               "num_output_rows": metrics.get("num_output_rows", updated + inserted),
+               "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat()}
+        write_text_file(self.spark, f"{self.root}/_audit/v{version:08d}.json", json.dumps(row))
 
     def _repoint_view(self) -> None:
         """Point the session view ``name`` at the current version."""
