@@ -33,7 +33,8 @@ def top_orders(orders: DataFrame, n: int = 10) -> DataFrame:
     ``orderBy().limit()`` plans as a per-partition top-k followed by one small
     merge, so no task ever holds more than ``n`` rows per partition.
     """
-    top = (distinct_orders(orders)
+    cols = ["order_id", "email", "purchase_revenue_in_usd", "total_item_quantity"]
+    top = (distinct_orders(orders, cols)
            .orderBy(F.col("purchase_revenue_in_usd").desc_nulls_last(), F.col("order_id").asc())
            .limit(n))
     rank = F.row_number().over(Window.orderBy(

@@ -29,9 +29,13 @@ MANUAL_PRODUCTS = [
 ]
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    """One row per order id (repeats are identical), reduced map-side."""
-    return orders.dropDuplicates(["order_id"])
+def distinct_orders(orders: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per order id (repeats are identical copies), reduced map-side.
+
+    Selecting the needed columns first and taking ``distinct`` keeps the
+    aggregation hash-based and the scan narrow.
+    """
+    return orders.select(*(columns or orders.columns)).distinct()
 
 
 def order_lines(orders: DataFrame) -> DataFrame:
@@ -60,13 +64,34 @@ def insert_literal_rows(spark: SparkSession, table: str, rows: list[tuple]) -> N
     spark.sql(f"INSERT INTO {table} VALUES {values}")
 
 
+def distinct_order_lines(orders: DataFrame, fields: list[str]) -> DataFrame:
+    """One row per (order_id, basket position) with the given item fields.
+
+    Repeated copies of an order share ids and positions, so deduplicating the
+    exploded lines on (order_id, pos) equals deduplicating whole orders, but
+    it aggregates flat columns map-side instead of whole baskets, and only the
+    item fields used are read from the files.
+    """
+    # items.<field> reads one nested column each; zip them back into lines.
+    zipped = F.arrays_zip(*[F.col(f"items.{f}").alias(f) for f in fields])
+    lines = orders.select("order_id", F.posexplode(zipped).alias("pos", "i")).select(
+        "order_id", "pos", *[F.col(f"i.{f}").alias(f) for f in fields])
+    # Copies are identical, so a distinct over flat columns (a hash aggregate,
+    # reduced map-side) removes them.
+    return lines.distinct()
+
+
 def item_revenue(orders: DataFrame, lookup: DataFrame) -> DataFrame:
     """Units, revenue and order count per item, with lookup name and list price."""
-    lines = order_lines(distinct_orders(orders)).filter(F.col("item_id").isNotNull())
-    per_item = lines.groupBy("item_id").agg(
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.sum("item_revenue_in_usd").alias("revenue"),
-        F.count_distinct("order_id").alias("orders"))
+    lines = distinct_order_lines(orders, ["item_id", "quantity", "item_revenue_in_usd"]) \
+        .filter(F.col("item_id").isNotNull())
+    # Per item and order first, so the distinct order count is a plain count.
+    per_order = lines.groupBy("item_id", "order_id").agg(
+        F.sum("quantity").alias("q"), F.sum("item_revenue_in_usd").alias("r"))
+    per_item = per_order.groupBy("item_id").agg(
+        F.sum("q").cast("bigint").alias("units"),
+        F.sum("r").alias("revenue"),
+        F.count(F.lit(1)).alias("orders"))
     names = lookup.select("item_id", F.col("name").alias("lookup_name"),
                           F.col("price").alias("list_price"))
     return per_item.join(names, "item_id", "left").select(
@@ -105,8 +130,9 @@ def accumulate_item_sales(spark: SparkSession, data_dir: str) -> VersionedTable:
     table = VersionedTable(spark, new_work_dir(spark, "item_sales"))
     target = event_item_quantities(load_table(spark, data_dir, "web_events"))
     table.publish(target, "CREATE", counts={"num_inserted": F.count(F.lit(1))})
-    orders = distinct_orders(load_table(spark, data_dir, "web_orders"))
-    source = item_quantities(order_lines(orders))
+    lines = distinct_order_lines(load_table(spark, data_dir, "web_orders"),
+                                 ["item_id", "item_name", "quantity"])
+    source = item_quantities(lines)
     catalogued = load_table(spark, data_dir, "product_lookup").select(
         "item_id", F.lit(True).alias("catalogued")).dropDuplicates(["item_id"])
     source = source.join(catalogued, "item_id", "left").select(

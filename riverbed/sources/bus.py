@@ -87,10 +87,12 @@ def parse_payload(df: DataFrame, extra_fields: str = "") -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per ``(partition, offset)``; redeliveries are identical copies.
 
-    ``dropDuplicates`` aggregates map-side first, so a hot key is collapsed
-    before the shuffle.
+    Because copies are identical, a ``distinct`` over the six raw columns is
+    the same as keeping one row per (partition, offset); it runs as a hash
+    aggregate reduced map-side, so a burst of redeliveries collapses before
+    the shuffle.
     """
-    return df.dropDuplicates(["partition", "offset"])
+    return df.select(*RAW_BUS_SCHEMA.fieldNames()).distinct()
 
 
 def decoded_columns(payload: str = "payload") -> list[Column]:
