@@ -83,8 +83,13 @@ class VersionedTable:
         return sorted(out)
 
     def current_version(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
+        """Highest committed version: one listing, then manifests checked from the top down."""
+        numbers = sorted((int(m.group(1)) for e in list_dir(self.spark, self.root)
+                          if (m := _VERSION_RE.match(e))), reverse=True)
+        for n in numbers:
+            if path_exists(self.spark, f"{self.root}/v{n:08d}/manifest.json"):
+                return n
+        return None
 
     def exists(self) -> bool:
         return self.current_version() is not None

@@ -10,7 +10,9 @@ from riverbed.session import load_table
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``df.explain("formatted")`` prints it."""
+    jvm = df.sparkSession._jvm
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -37,9 +39,10 @@ def test_merge_plan_has_no_cartesian_product(spark, sf001):
 
 
 def test_filters_reach_the_parquet_scan_and_columns_are_pruned(spark, sf001):
-    df = health.daily_avg_serve_range(spark, sf001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(health.daily_avg_serve_range(spark, sf001))
     assert "GreaterThan(heartrate,0.0)" in plan
+    # The served day range becomes a range on the raw epoch seconds, so row groups are skipped.
+    assert "GreaterThanOrEqual(time,1.6776288E9)" in plan and "LessThan(time,1.6803072E9)" in plan
     silver = retail.clean_orders(load_table(spark, sf001, "retail_sales_orders"),
                                  load_table(spark, sf001, "retail_customers"))
     city = retail.city_sales(silver, "Chicago")
