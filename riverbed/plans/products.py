@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.catalog import create_price_tier, create_yelling
 from riverbed.operators.catalog import Workspace
+from riverbed.operators.joins import join_lookup
 from riverbed.operators.changes import MergeSpec, WhenMatched, WhenNotMatched, merge_into
 from riverbed.operators.tables import VersionedTable, sync_copy
 from riverbed.session import load_table, new_work_dir, sql_quote
@@ -94,7 +95,7 @@ def item_revenue(orders: DataFrame, lookup: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"))
     names = lookup.select("item_id", F.col("name").alias("lookup_name"),
                           F.col("price").alias("list_price"))
-    return per_item.join(names, "item_id", "left").select(
+    return join_lookup(per_item, names, "item_id", "left").select(
         "item_id", "lookup_name", "list_price", "units", "revenue", "orders")
 
 
@@ -135,7 +136,7 @@ def accumulate_item_sales(spark: SparkSession, data_dir: str) -> VersionedTable:
     source = item_quantities(lines)
     catalogued = load_table(spark, data_dir, "product_lookup").select(
         "item_id", F.lit(True).alias("catalogued")).dropDuplicates(["item_id"])
-    source = source.join(catalogued, "item_id", "left").select(
+    source = join_lookup(source, catalogued, "item_id", "left").select(
         "item_id", "item_name", "quantity", F.coalesce("catalogued", F.lit(False)).alias("catalogued"))
     merge_into(table, source, accumulate_spec())
     return table

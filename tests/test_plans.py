@@ -50,3 +50,19 @@ def test_filters_reach_the_parquet_scan_and_columns_are_pruned(spark, sf001):
     assert "EqualTo(city,Chicago)" in text
     # The customer scan reads only the columns the join and result need.
     assert "ReadSchema: struct<customer_id:string,customer_name:string,city:string>" in text
+
+
+def test_lookup_broadcast_only_under_the_limit(spark, sf001):
+    from riverbed.operators.joins import estimated_size, join_lookup
+
+    facts = load_table(spark, sf001, "heart_recordings")
+    patients = load_table(spark, sf001, "patients").select("mrn", "name")
+    assert estimated_size(patients) > 0
+    small = _plan(join_lookup(facts, patients, "mrn"))
+    assert "BroadcastHashJoin" in small
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = _plan(join_lookup(facts, patients, "mrn", limit_bytes=1))
+        assert "BroadcastHashJoin" not in big and "SortMergeJoin" in big
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
