@@ -131,7 +131,7 @@ def event_constraints_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
-# -- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# -- result SQL (DuckDB dialect) ---------------------------------------------------------
 
 ALL_EVENTS_SQL = "SELECT * FROM web_events"
 

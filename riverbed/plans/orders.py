@@ -123,7 +123,7 @@ def orders_partition_overwrite(spark: SparkSession, data_dir: str,
     return spark.read.parquet(path)
 
 
-# -- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# -- result SQL (DuckDB dialect) ---------------------------------------------------------
 
 TOP_REVENUE_ORDERS_SQL = """
 SELECT row_number() OVER (ORDER BY purchase_revenue_in_usd DESC NULLS LAST, order_id)::INT AS rank,

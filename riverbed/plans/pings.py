@@ -34,7 +34,7 @@ def user_ping_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_average(load_table(spark, data_dir, "user_pings"))
 
 
-# -- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# -- result SQL (DuckDB dialect) ---------------------------------------------------------
 
 PING_SUMMARY_SQL = """
 SELECT user_id, min(time) AS first_seen, max(time) AS last_seen,

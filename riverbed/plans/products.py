@@ -198,7 +198,7 @@ def merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "version", "operation", "num_updated", "num_inserted", "num_deleted", "num_output_rows")
 
 
-# -- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# -- result SQL (DuckDB dialect) ---------------------------------------------------------
 
 LOOKUP_SQL = "SELECT item_id, name, price FROM product_lookup"
 

@@ -146,7 +146,7 @@ def shoppers_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "shoppers").select(*SHOPPER_COLUMNS).distinct()
 
 
-# -- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# -- result SQL (DuckDB dialect) ---------------------------------------------------------
 
 SHOPPER_PROFILE_SQL = """
 SELECT 'user_id' AS column_name, count(user_id)::BIGINT AS non_null,

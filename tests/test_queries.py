@@ -1,4 +1,4 @@
-"""Each library job against its reference SQL, over the sf0.01 tables and the odd tables."""
+"""Each library job against its result SQL, over the sf0.01 tables and the odd tables."""
 
 from __future__ import annotations
 
@@ -69,7 +69,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, tables, job, sql):
+def test_job_matches_result_sql(spark, data_root, tables, job, sql):
     data_dir = str(data_root / tables)
     got = job(spark, data_dir).toPandas()
     expected = duck(data_dir).execute(sql).df()
