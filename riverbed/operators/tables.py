@@ -171,6 +171,19 @@ class VersionedTable:
         part, _, metrics = self._write_part(df, counts, fixed)
         return self._commit(current["parts"] + [part], table_schema, operation, metrics)
 
+    def adopt(self, paths: list[str] | str, operation: str = "CREATE") -> Commit:
+        """Make existing Parquet files the next version without copying them.
+
+        The files are referenced, never modified or removed; they must stay
+        unchanged for as long as that version is read. The row count in the
+        audit comes from the Parquet footers.
+        """
+        paths = [paths] if isinstance(paths, str) else list(paths)
+        df = self.spark.read.parquet(*paths)
+        count = df.count()
+        return self._commit(paths, df.schema, operation,
+                            {"num_inserted": count, "num_output_rows": count})
+
     def commit_parts(self, parts: list[str], schema: T.StructType, operation: str,
                      metrics: dict | None = None) -> Commit:
         """Commit a version made of existing data folders (e.g. a zero-copy branch)."""

@@ -106,14 +106,14 @@ def previous_run_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_merge_new_email(spark: SparkSession, data_dir: str) -> DataFrame:
     table = history_table(spark, "events_merge")
-    table.publish(load_table(spark, data_dir, "web_events"), "CREATE")
+    table.adopt(f"{data_dir}/web_events.parquet")
     merge_new_email_events(table, clickstream_source(spark, data_dir))
     return table.read()
 
 
 def event_schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     table = history_table(spark, "events_evolve")
-    table.publish(load_table(spark, data_dir, "web_events"), "CREATE")
+    table.adopt(f"{data_dir}/web_events.parquet")
     incoming = clickstream_source(spark, data_dir, {"app_version": "STRING"})
     try:
         append_conformed(table, incoming)
