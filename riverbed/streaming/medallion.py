@@ -24,8 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import json
+
+from riverbed.operators.quality import enforce
 from riverbed.operators.tables import VersionedTable
-from riverbed.plans.health import daily_patient_average, enrich_readings
+from riverbed.plans.health import (
+    SILVER_RULES, daily_patient_average, joined_readings, silver_columns,
+)
+from riverbed.session import list_dir, path_exists, write_text_file
 from riverbed.sources.ingest import IngestSpec, ingest_stream
 from riverbed.streaming import writers
 
@@ -39,11 +45,15 @@ SILVER_SCHEMA = T.StructType([
     T.StructField("heartrate", T.DoubleType())])
 
 
+RULE_METRICS = "silver_rules"
+
+
 @dataclass
 class RefreshReport:
     bronze_rows: int
     silver_rows: int
     gold_version: int | None
+    rule_counts: dict
 
 
 class HeartRatePipeline:
@@ -73,8 +83,41 @@ class HeartRatePipeline:
         return self.spark.read.parquet(self.bronze_path).schema
 
     def silver_stream(self) -> DataFrame:
+        """Joined readings, rule counts observed per micro-batch, invalid rows dropped."""
         bronze = self.spark.readStream.schema(self.bronze_schema()).parquet(self.bronze_path)
-        return enrich_readings(bronze, self.patients)
+        joined = joined_readings(bronze, self.patients)
+        counts = [F.count(F.lit(1)).alias("checked")]
+        counts += [F.count_if(~r.holds()).alias(f"failed_{r.name}") for r in SILVER_RULES]
+        observed = joined.observe(RULE_METRICS, *counts)
+        return silver_columns(enforce(observed, SILVER_RULES))
+
+    def _record_rule_counts(self, progress: list[dict]) -> dict:
+        """Store each batch's rule counts once (keyed by batch id); return this run's totals."""
+        totals: dict[str, int] = {}
+        for p in progress:
+            metrics = (p.get("observedMetrics") or {}).get(RULE_METRICS)
+            if not metrics:
+                continue
+            metrics = metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
+            path = f"{self.root}/_rule_metrics/batch-{int(p['batchId']):012d}.json"
+            write_text_file(self.spark, path, json.dumps({"batch_id": p["batchId"], **metrics}))
+            for k, v in metrics.items():
+                totals[k] = totals.get(k, 0) + int(v)
+        return totals
+
+    def rule_metrics(self) -> DataFrame:
+        """Rule counts over every silver batch so far: rule, action, passed, failed."""
+        path = f"{self.root}/_rule_metrics"
+        names = [e for e in list_dir(self.spark, path) if e.endswith(".json")] \
+            if path_exists(self.spark, path) else []
+        rows = [(r.name, r.action, 0, 0) for r in SILVER_RULES]
+        if names:
+            batches = self.spark.read.json(path)
+            agg = batches.agg(F.sum("checked").alias("checked"),
+                              *[F.sum(f"failed_{r.name}").alias(r.name) for r in SILVER_RULES]).first()
+            rows = [(r.name, r.action, int(agg["checked"] - agg[r.name]), int(agg[r.name]))
+                    for r in SILVER_RULES]
+        return self.spark.createDataFrame(rows, "rule string, action string, passed bigint, failed bigint")
 
     def gold_stream(self) -> DataFrame:
         silver = self.spark.readStream.schema(SILVER_SCHEMA).parquet(self.silver_path)
@@ -87,12 +130,13 @@ class HeartRatePipeline:
         bronze_rows = writers.run(self.bronze_stream(max_files_per_trigger), writers.append_to_folder,
                                   self.bronze_path, self._ck("bronze"), trigger=trigger,
                                   timeout_s=timeout_s)
-        silver_rows = writers.run(self.silver_stream(), writers.append_to_folder,
-                                  self.silver_path, self._ck("silver"), trigger=trigger,
-                                  timeout_s=timeout_s)
+        silver_rows, progress = writers.run_with_progress(
+            self.silver_stream(), writers.append_to_folder, self.silver_path, self._ck("silver"),
+            trigger=trigger, timeout_s=timeout_s)
+        rule_counts = self._record_rule_counts(progress)
         writers.run(self.gold_stream(), writers.complete_to_table, self.gold,
                     self._ck("gold"), trigger=trigger, timeout_s=timeout_s)
-        return RefreshReport(bronze_rows, silver_rows, self.gold.current_version())
+        return RefreshReport(bronze_rows, silver_rows, self.gold.current_version(), rule_counts)
 
     def bronze(self) -> DataFrame:
         return self.spark.read.parquet(self.bronze_path)

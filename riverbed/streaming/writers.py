@@ -100,6 +100,13 @@ def wait(query: StreamingQuery, timeout_s: float = 600, stop_when_idle: bool = F
 def run(df: DataFrame, sink, *args, timeout_s: float = 600, trigger: str | dict = "availableNow",
         **kwargs) -> int:
     """Start ``sink(df, *args, trigger=...)`` and wait for it (see :func:`wait`)."""
+    return run_with_progress(df, sink, *args, timeout_s=timeout_s, trigger=trigger, **kwargs)[0]
+
+
+def run_with_progress(df: DataFrame, sink, *args, timeout_s: float = 600,
+                      trigger: str | dict = "availableNow", **kwargs) -> tuple[int, list[dict]]:
+    """Like :func:`run`, also returning the progress reports of the micro-batches it ran."""
     query = sink(df, *args, trigger=trigger, **kwargs)
     idle_stop = trigger not in ("availableNow", "once")
-    return wait(query, timeout_s, stop_when_idle=idle_stop)
+    rows = wait(query, timeout_s, stop_when_idle=idle_stop)
+    return rows, list(query.recentProgress)

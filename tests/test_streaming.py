@@ -48,6 +48,12 @@ def test_medallion_refresh_equals_batch_and_is_idempotent(spark):
     expected = daily_patient_average(enrich_readings(spark.createDataFrame(w1 + w2, READINGS), patients))
     got = pipe.gold.read()
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    # Rule counts are recorded per batch and add up over the runs.
+    rules = {r["rule"]: (r["passed"], r["failed"]) for r in pipe.rule_metrics().collect()}
+    joined = spark.createDataFrame(w1 + w2, READINGS).join(patients, "mrn")
+    assert rules["valid_heartrate"] == (joined.filter("heartrate > 0").count(),
+                                        joined.filter("NOT coalesce(heartrate > 0, false)").count())
+    assert rules["known_time"][1] == joined.filter("time IS NULL").count()
 
 
 def test_load_new_files_skips_loaded_files(spark):
