@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import threading
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +22,27 @@ from pyspark.sql.streaming import StreamingQuery
 from riverbed.operators.tables import VersionedTable
 
 
+@contextmanager
+def shuffle_partitions_at_start(df: DataFrame, partitions: int | None):
+    """Start a stream with ``partitions`` shuffle (and state) partitions.
+
+    A streaming query takes the number from the session when it is first
+    started and keeps it in its checkpoint for ever after, so it has to be
+    right at that moment. By default it is the cluster's parallelism rather
+    than the session's batch-oriented setting; the session setting is put
+    back as soon as the query has started (the query runs on its own copy).
+    """
+    spark = df.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def _trigger(writer, trigger: str | dict):
     if trigger == "availableNow":
         return writer.trigger(availableNow=True)
@@ -32,17 +54,19 @@ def _trigger(writer, trigger: str | dict):
 
 
 def append_to_folder(df: DataFrame, path: str, checkpoint: str,
-                     trigger: str | dict = "availableNow", name: str | None = None) -> StreamingQuery:
+                     trigger: str | dict = "availableNow", name: str | None = None,
+                     partitions: int | None = None) -> StreamingQuery:
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, trigger).start(path)
+    with shuffle_partitions_at_start(df, partitions):
+        return _trigger(writer, trigger).start(path)
 
 
 def complete_to_table(df: DataFrame, table: VersionedTable, checkpoint: str,
                       trigger: str | dict = "availableNow", operation: str = "STREAMING UPDATE",
-                      name: str | None = None) -> StreamingQuery:
+                      name: str | None = None, partitions: int | None = None) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
         table.publish(batch, f"{operation} {batch_id}")
 
@@ -50,14 +74,17 @@ def complete_to_table(df: DataFrame, table: VersionedTable, checkpoint: str,
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, trigger).start()
+    with shuffle_partitions_at_start(df, partitions):
+        return _trigger(writer, trigger).start()
 
 
 def foreach_batch(df: DataFrame, handler, checkpoint: str,
-                  trigger: str | dict = "availableNow", output_mode: str = "append") -> StreamingQuery:
+                  trigger: str | dict = "availableNow", output_mode: str = "append",
+                  partitions: int | None = None) -> StreamingQuery:
     writer = (df.writeStream.outputMode(output_mode).foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    with shuffle_partitions_at_start(df, partitions):
+        return _trigger(writer, trigger).start()
 
 
 def wait(query: StreamingQuery, timeout_s: float = 600, stop_when_idle: bool = False) -> int:
