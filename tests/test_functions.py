@@ -8,7 +8,7 @@ from riverbed.functions.catalog import create_price_tier, create_yelling
 from riverbed.functions.scalars import (
     email_domain, integer_text, readable_date, utc_clock_time, utc_date_from_micros, utc_midnight_from_seconds,
 )
-from riverbed.session import unique_name
+from riverbed.operators.catalog import Workspace
 
 
 def test_time_helpers_do_not_depend_on_session_zone(spark):
@@ -35,10 +35,9 @@ def test_email_domain_and_integer_text(spark):
 
 
 def test_stored_functions(spark):
-    db = unique_name("fn")
-    spark.sql(f"CREATE DATABASE {db}")
-    yell = create_yelling(spark, f"{db}.yelling")
-    tier = create_price_tier(spark, f"{db}.price_tier")
+    ws = Workspace(spark, "functions_test")
+    yell = create_yelling(spark, ws.name("yelling"))
+    tier = create_price_tier(spark, ws.name("price_tier"))
     got = spark.sql(f"SELECT {yell}('straße'), {yell}(NULL), {tier}(NULL), {tier}(250.0), "
                     f"{tier}(50.0), {tier}(49.99)").first()
     assert tuple(got) == ("STRASSE!!!", None, "unknown", "premium", "standard", "budget")
