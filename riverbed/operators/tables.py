@@ -184,6 +184,28 @@ class VersionedTable:
         return self._commit(paths, df.schema, operation,
                             {"num_inserted": count, "num_output_rows": count})
 
+    def compact(self, target_file_bytes: int = 256 * 1024 * 1024, min_parts: int = 2) -> Commit | None:
+        """Rewrite the current version into one data folder of right-sized files.
+
+        Appends add one folder each; after many of them, listing and planning
+        cost grows with the folder count. Compaction commits the same rows as a
+        new version (operation ``COMPACT``); earlier versions stay readable.
+        Returns None when there are fewer than ``min_parts`` folders.
+        """
+        m = self.manifest()
+        if len(m["parts"]) < min_parts:
+            return None
+        rows = self.read()
+        size = sum(self._folder_bytes(p) for p in m["parts"])
+        files = max(1, -(-size // target_file_bytes))
+        # Adaptive execution sizes the tasks; the hint only bounds the file count.
+        return self.publish(rows.repartition(files), "COMPACT")
+
+    def _folder_bytes(self, path: str) -> int:
+        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return int(fs.getContentSummary(jpath).getLength())
+
     def commit_parts(self, parts: list[str], schema: T.StructType, operation: str,
                      metrics: dict | None = None) -> Commit:
         """Commit a version made of existing data folders (e.g. a zero-copy branch)."""

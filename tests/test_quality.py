@@ -40,6 +40,7 @@ def test_three_distinct_counts(spark):
 
 
 def test_profile_and_distinct_counts_on_odd_rows(spark):
+    # Made-up shopper rows: repeats, all-NULL rows and an upper-cased, padded e-mail.
     df = spark.createDataFrame(
         [("u1", 1, "a@x", None), ("u1", 1, "a@x", None), (None, None, None, None),
          (None, None, None, None), ("u2", None, "A@X ", None)],
@@ -56,6 +57,7 @@ def test_profile_and_distinct_counts_on_odd_rows(spark):
 
 
 def test_dedupe_mixes_columns_and_is_idempotent(spark):
+    # Made-up accounts: one user seen three times, one row without an id.
     df = spark.createDataFrame(
         [("u1", 1, None, 5), ("u1", 1, "b@x", 3), ("u1", 1, "a@x", 9), (None, 2, "z", 1)],
         "user_id STRING, t BIGINT, email STRING, n INT")

@@ -70,3 +70,17 @@ def test_append_widens_schema_on_request(spark):
     table.append(wide, schema=wide.schema)
     rows = sorted(tuple(r) for r in table.read().collect())
     assert rows == [(1, "a", None), (2, "b", "x")]
+
+
+def test_compact_keeps_rows_and_history(spark):
+    table = VersionedTable(spark, new_work_dir(spark, "compact"))
+    table.publish(spark.createDataFrame([(1, "a")], SCHEMA), "CREATE")
+    for i in range(2, 5):
+        table.append(spark.createDataFrame([(i, "x"), (i, "x")], SCHEMA))
+    before = sorted(map(tuple, table.read().collect()))
+    assert len(table.manifest()["parts"]) == 4
+    commit = table.compact()
+    assert commit is not None and len(table.manifest()["parts"]) == 1
+    assert sorted(map(tuple, table.read().collect())) == before
+    assert sorted(map(tuple, table.read(commit.version - 1).collect())) == before
+    assert table.compact() is None
