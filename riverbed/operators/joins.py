@@ -24,6 +24,6 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str] | Colum
                 how: str = "inner", limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Join ``facts`` to ``lookup``, broadcasting the lookup only if it is proven small."""
     if how in ("inner", "left", "left_outer", "left_semi", "left_anti") \
-            and not facts.isStreaming and estimated_size(lookup) <= limit_bytes:
+            and estimated_size(lookup) <= limit_bytes:
         lookup = F.broadcast(lookup)
     return facts.join(lookup, on, how)

@@ -276,19 +276,32 @@ class VersionedTable:
         return target
 
 
+def fingerprint(df: DataFrame) -> tuple:
+    """Order-independent fingerprint of a bag of rows: count and two 64-bit hash sums.
+
+    One aggregation with no shuffle of the rows themselves (partial sums are
+    combined), so comparing two large tables costs one scan of each. Sums are
+    taken as decimals, so they never overflow.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    h1 = F.xxhash64(*cols).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit("riverbed"), *cols).cast("decimal(38,0)")
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h1).alias("a"), F.sum(h2).alias("b")).first()
+    return int(row["n"]), row["a"], row["b"]
+
+
 def sync_copy(source: DataFrame, target: VersionedTable) -> Commit | None:
     """Bring an independent copy up to date with ``source``.
 
-    Commits a new version only when the contents differ as bags (compared both
-    ways with ``exceptAll``), so a rerun on an unchanged source writes nothing.
-    Returns None when nothing was committed.
+    Commits a new version only when the contents differ as bags of rows, so a
+    rerun on an unchanged source writes nothing. The comparison uses schema
+    and :func:`fingerprint` (two 64-bit hash sums and a count), one scan of
+    each side instead of shuffling both tables. Returns None when nothing was
+    committed.
     """
     if target.exists():
         current = target.read()
-        if current.schema == source.schema:
-            same = (source.exceptAll(current).isEmpty()
-                    and current.exceptAll(source).isEmpty())
-            if same:
-                return None
+        if current.schema == source.schema and fingerprint(current) == fingerprint(source):
+            return None
         return target.publish(source, "COPY")
     return target.publish(source, "CREATE")

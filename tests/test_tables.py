@@ -84,3 +84,15 @@ def test_compact_keeps_rows_and_history(spark):
     assert sorted(map(tuple, table.read().collect())) == before
     assert sorted(map(tuple, table.read(commit.version - 1).collect())) == before
     assert table.compact() is None
+
+
+def test_fingerprint_is_order_free_and_sees_swapped_values(spark):
+    from riverbed.operators.tables import fingerprint
+
+    a = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], SCHEMA)
+    b = spark.createDataFrame([(2, "b"), (1, "a"), (2, "b")], SCHEMA).repartition(3)
+    swapped = spark.createDataFrame([(1, "b"), (2, "a"), (2, "b")], SCHEMA)
+    with_null = spark.createDataFrame([(1, None), (2, "b"), (2, "b")], SCHEMA)
+    assert fingerprint(a) == fingerprint(b)
+    assert fingerprint(a) != fingerprint(swapped)
+    assert fingerprint(a) != fingerprint(with_null)
