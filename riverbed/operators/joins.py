@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# Salt buckets for stream-static joins whose static side is too big to broadcast.
+STREAM_SALT_BUCKETS = 16
+
+
+def stream_salt(facts: DataFrame) -> int | None:
+    """Salt buckets to use for ``facts``: only streams, which get no adaptive skew handling."""
+    return STREAM_SALT_BUCKETS if facts.isStreaming else None
+
 
 def estimated_size(df: DataFrame) -> int:
     """Catalyst's size estimate of ``df`` in bytes (no job is run)."""
@@ -21,9 +29,39 @@ def estimated_size(df: DataFrame) -> int:
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str] | Column,
-                how: str = "inner", limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """Join ``facts`` to ``lookup``, broadcasting the lookup only if it is proven small."""
+                how: str = "inner", limit_bytes: int = DEFAULT_BROADCAST_LIMIT,
+                salt_buckets: int | None = None) -> DataFrame:
+    """Join ``facts`` to ``lookup``, broadcasting the lookup only if it is proven small.
+
+    When the lookup is too big to broadcast and ``salt_buckets`` is given, a
+    hot key on the facts side is split over that many tasks (see
+    :func:`salted_join`). Batch jobs rarely need it, since adaptive execution
+    splits skewed sort-merge partitions; streaming micro-batches do not get
+    adaptive execution.
+    """
     if how in ("inner", "left", "left_outer", "left_semi", "left_anti") \
             and estimated_size(lookup) <= limit_bytes:
-        lookup = F.broadcast(lookup)
+        return facts.join(F.broadcast(lookup), on, how)
+    if salt_buckets and salt_buckets > 1 and isinstance(on, (str, list)) \
+            and how in ("inner", "left", "left_outer"):
+        return salted_join(facts, lookup, [on] if isinstance(on, str) else on, how, salt_buckets)
     return facts.join(lookup, on, how)
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str,
+                buckets: int) -> DataFrame:
+    """Equi-join with each key split into ``buckets`` salted sub-keys.
+
+    Each fact row gets a salt from a hash of the whole row (deterministic, so
+    a recomputed task yields the same rows); each lookup row is repeated once
+    per salt. Every fact row still meets exactly the lookup rows of its key,
+    so the result equals the plain join, while a key holding a third of all
+    facts is spread over ``buckets`` tasks. The lookup side grows by the same
+    factor, which is why this is only worth it for a lookup much smaller than
+    the facts.
+    """
+    salt = "_rb_salt"
+    salted_facts = facts.withColumn(salt, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns]),
+                                                 F.lit(buckets)).cast("int"))
+    salted_lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_facts.join(salted_lookup, keys + [salt], how).drop(salt)

@@ -66,3 +66,18 @@ def test_lookup_broadcast_only_under_the_limit(spark, sf001):
         assert "BroadcastHashJoin" not in big and "SortMergeJoin" in big
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_salted_join_equals_plain_join_and_spreads_a_hot_key(spark):
+    from riverbed.operators.joins import join_lookup
+
+    # Made-up readings: key 1 holds most rows; key 3 has no lookup row; one NULL key.
+    facts = spark.createDataFrame([(1, i) for i in range(60)] + [(2, 1), (3, 2), (None, 3)], "k INT, v INT")
+    lookup = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2")], "k INT, name STRING")
+    for how in ("inner", "left"):
+        plain = facts.join(lookup, "k", how)
+        salted = join_lookup(facts, lookup, "k", how, limit_bytes=0, salt_buckets=4)
+        assert salted.columns == plain.columns
+        assert salted.exceptAll(plain).isEmpty() and plain.exceptAll(salted).isEmpty()
+    hot = join_lookup(facts, lookup, "k", "inner", limit_bytes=0, salt_buckets=4)
+    assert "_rb_salt" in _plan(hot)

@@ -91,3 +91,20 @@ def test_rescue_json_lines(spark):
     assert got[1][:2] == (2, "b") and json.loads(got[1][2]) == {"extra": "5"}
     assert got[2][1] == "c" and json.loads(got[2][2]) == {"id": "x"}
     assert got[3][2] == '{"id": 3'
+
+
+def test_salted_stream_static_join_equals_batch_join(spark):
+    from riverbed.operators.joins import join_lookup
+    from riverbed.streaming import writers
+
+    root = new_work_dir(spark, "salted_stream")
+    rows = _wave("2023-01.json", 1672531200.0) * 3
+    _land(spark, rows, f"{root}/landing")
+    patients = spark.createDataFrame([(10, "Ana"), (11, "Bo")], "mrn BIGINT, name STRING")
+    stream = spark.readStream.schema(READINGS).json(f"{root}/landing")
+    joined = join_lookup(stream, patients, "mrn", "inner", limit_bytes=0, salt_buckets=4)
+    writers.run(joined, writers.append_to_folder, f"{root}/out", f"{root}/ck")
+    got = spark.read.parquet(f"{root}/out")
+    expected = spark.createDataFrame(rows, READINGS).join(patients, "mrn")
+    assert got.exceptAll(expected.select(got.columns)).isEmpty()
+    assert expected.select(got.columns).exceptAll(got).isEmpty()
