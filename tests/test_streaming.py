@@ -108,3 +108,26 @@ def test_salted_stream_static_join_equals_batch_join(spark):
     expected = spark.createDataFrame(rows, READINGS).join(patients, "mrn")
     assert got.exceptAll(expected.select(got.columns)).isEmpty()
     assert expected.select(got.columns).exceptAll(got).isEmpty()
+
+
+def test_new_columns_join_the_schema_only_on_request(spark):
+    from riverbed.sources.ingest import evolve_stored_schema
+
+    root = new_work_dir(spark, "evolve_ingest")
+    landing, out, ck = f"{root}/landing", f"{root}/raw", f"{root}/ck"
+    spec = IngestSpec(fmt="json", schema_dir=f"{root}/schema")
+
+    def land(lines):
+        spark.createDataFrame([(x,) for x in lines], "value STRING").coalesce(1) \
+            .write.mode("append").text(landing)
+
+    land(['{"a": "1"}'])
+    ingest_raw(spark, landing, spec, out, ck)
+    land(['{"a": "2", "c": "new"}'])
+    ingest_raw(spark, landing, spec, out, ck)
+    assert spark.read.parquet(out).columns == ["a"]                  # remembered, not widened
+    evolve_stored_schema(spark, landing, spec)
+    land(['{"a": "3", "c": "later"}'])
+    ingest_raw(spark, landing, spec, out, ck)
+    rows = sorted(tuple(r) for r in spark.read.option("mergeSchema", "true").parquet(out).collect())
+    assert rows == [("1", None), ("2", None), ("3", "later")]
