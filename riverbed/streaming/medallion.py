@@ -138,6 +138,37 @@ class HeartRatePipeline:
                     self._ck("gold"), trigger=trigger, timeout_s=timeout_s)
         return RefreshReport(bronze_rows, silver_rows, self.gold.current_version(), rule_counts)
 
+    # -- continuous mode -----------------------------------------------------------
+    def start(self, trigger: str = "10 seconds") -> list:
+        """Run the three stages continuously on an interval trigger; returns the queries.
+
+        The first files must have landed (the bronze schema is inferred from
+        them). A first refresh creates each stage's output and its commit log,
+        so every later stage reads only committed files of the one before.
+        Stop with :meth:`stop`; :meth:`wait_until_current` waits until what
+        has landed so far has reached gold.
+        """
+        if not path_exists(self.spark, f"{self.gold.root}/_audit"):
+            self.refresh()
+        self._running = [
+            writers.append_to_folder(self.bronze_stream(), self.bronze_path, self._ck("bronze"),
+                                     trigger=trigger),
+            writers.append_to_folder(self.silver_stream(), self.silver_path, self._ck("silver"),
+                                     trigger=trigger),
+            writers.complete_to_table(self.gold_stream(), self.gold, self._ck("gold"), trigger=trigger),
+        ]
+        return list(self._running)
+
+    def wait_until_current(self, timeout_s: float = 600) -> None:
+        """Let each running stage, in order, process everything available to it."""
+        for query in getattr(self, "_running", []):
+            writers.drain(query, timeout_s)
+
+    def stop(self) -> None:
+        for query in getattr(self, "_running", []):
+            query.stop()
+        self._running = []
+
     def bronze(self) -> DataFrame:
         return self.spark.read.parquet(self.bronze_path)
 

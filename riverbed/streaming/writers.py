@@ -87,6 +87,26 @@ def foreach_batch(df: DataFrame, handler, checkpoint: str,
         return _trigger(writer, trigger).start()
 
 
+def drain(query: StreamingQuery, timeout_s: float = 600) -> None:
+    """Block until ``query`` has processed all input available now, within ``timeout_s``."""
+    done = threading.Event()
+    error: list[BaseException] = []
+
+    def process():
+        try:
+            query.processAllAvailable()
+        except BaseException as exc:
+            error.append(exc)
+        finally:
+            done.set()
+
+    threading.Thread(target=process, daemon=True).start()
+    if not done.wait(timeout_s):
+        raise TimeoutError(f"stream {query.name or query.id} did not catch up in {timeout_s}s")
+    if error:
+        raise error[0]
+
+
 def wait(query: StreamingQuery, timeout_s: float = 600, stop_when_idle: bool = False) -> int:
     """Wait for ``query``; return the rows it read.
 
@@ -95,25 +115,10 @@ def wait(query: StreamingQuery, timeout_s: float = 600, stop_when_idle: bool = F
     processed and then stops the query. Either way the wait is bounded.
     """
     if stop_when_idle:
-        done = threading.Event()
-        error: list[BaseException] = []
-
-        def drain():
-            try:
-                query.processAllAvailable()
-            except BaseException as exc:
-                error.append(exc)
-            finally:
-                done.set()
-
-        t = threading.Thread(target=drain, daemon=True)
-        t.start()
-        finished = done.wait(timeout_s)
-        query.stop()
-        if not finished:
-            raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s}s")
-        if error:
-            raise error[0]
+        try:
+            drain(query, timeout_s)
+        finally:
+            query.stop()
     else:
         if not query.awaitTermination(timeout_s):
             query.stop()

@@ -131,3 +131,21 @@ def test_new_columns_join_the_schema_only_on_request(spark):
     ingest_raw(spark, landing, spec, out, ck)
     rows = sorted(tuple(r) for r in spark.read.option("mergeSchema", "true").parquet(out).collect())
     assert rows == [("1", None), ("2", None), ("3", "later")]
+
+
+def test_medallion_runs_continuously(spark):
+    root = new_work_dir(spark, "medallion_continuous")
+    landing = f"{root}/landing"
+    patients = spark.createDataFrame([(10, "Ana"), (11, "Bo")], "mrn BIGINT, name STRING")
+    pipe = HeartRatePipeline(spark, landing, patients, root)
+    w1, w2 = _wave("2023-03.json", 1677628800.0), _wave("2023-04.json", 1680307200.0)
+    _land(spark, w1, landing)
+    pipe.start(trigger="500 milliseconds")
+    try:
+        _land(spark, w2, landing)
+        pipe.wait_until_current(timeout_s=300)
+    finally:
+        pipe.stop()
+    expected = daily_patient_average(enrich_readings(spark.createDataFrame(w1 + w2, READINGS), patients))
+    got = pipe.gold.read()
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
