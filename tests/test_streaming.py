@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.plans.health import daily_patient_average, enrich_readings
