@@ -39,8 +39,15 @@ def clickstream_source(spark: SparkSession, data_dir: str,
                               extra_fields)
 
 
-def replace_history(table: VersionedTable, rows: DataFrame) -> int:
-    """Replace all rows atomically; the previous version stays readable."""
+def replace_history(table: VersionedTable, rows: DataFrame | str) -> int:
+    """Replace all rows atomically; the previous version stays readable.
+
+    ``rows`` may be a DataFrame (written as a new folder) or the path of
+    existing Parquet files holding the full history, which then become the new
+    version without being copied.
+    """
+    if isinstance(rows, str):
+        return table.adopt(rows, "REPLACE").version
     return table.publish(rows, "REPLACE").version
 
 
@@ -92,7 +99,7 @@ def events_history_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     events = load_table(spark, data_dir, "web_events")
     table = history_table(spark, "events_history")
     table.publish(events.filter(F.col("event_timestamp") < JULY_2023_MICROS), "CREATE")
-    replace_history(table, events)
+    replace_history(table, f"{data_dir}/web_events.parquet")
     return table.read()
 
 
@@ -100,7 +107,7 @@ def previous_run_read(spark: SparkSession, data_dir: str) -> DataFrame:
     events = load_table(spark, data_dir, "web_events")
     table = history_table(spark, "events_history")
     first = table.publish(events.filter(F.col("event_timestamp") < JULY_2023_MICROS), "CREATE")
-    replace_history(table, events)
+    replace_history(table, f"{data_dir}/web_events.parquet")
     return table.read(first.version)
 
 
