@@ -13,19 +13,20 @@
 Each stage has its own checkpoint, so a refresh processes only the files that
 arrived since the last one, and a refresh with no new file runs no batch and
 changes no table. Stages run in written order; each waits, with a time
-limit, for the previous one to finish.
+limit, for the previous one to finish. The silver stage counts its quality
+rules per micro-batch and keeps the counts by batch id. :meth:`start` runs the
+same stages continuously instead.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-import json
-
 from riverbed.operators.quality import enforce
 from riverbed.operators.tables import VersionedTable
 from riverbed.plans.health import (
@@ -44,7 +45,7 @@ SILVER_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()), T.StructField("time", T.TimestampType()),
     T.StructField("heartrate", T.DoubleType())])
 
-
+# Name of the observed rule counts of the silver stage in stream progress reports.
 RULE_METRICS = "silver_rules"
 
 
