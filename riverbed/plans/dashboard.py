@@ -15,6 +15,7 @@ def price_by_priority(orders: DataFrame) -> DataFrame:
 
 
 def order_price_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total order price per order date and priority, for a dashboard chart."""
     return price_by_priority(load_table(spark, data_dir, "orders"))
 
 

@@ -96,6 +96,7 @@ def publish_checked(table: VersionedTable, rows: DataFrame,
 # -- registered jobs -------------------------------------------------------------------
 
 def events_history_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace an event table holding the events before July 2023 with the whole history, atomically."""
     events = load_table(spark, data_dir, "web_events")
     table = history_table(spark, "events_history")
     table.publish(events.filter(F.col("event_timestamp") < JULY_2023_MICROS), "CREATE")
@@ -104,6 +105,7 @@ def events_history_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def previous_run_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read back the version an event table held before its latest replace."""
     events = load_table(spark, data_dir, "web_events")
     table = history_table(spark, "events_history")
     first = table.publish(events.filter(F.col("event_timestamp") < JULY_2023_MICROS), "CREATE")
@@ -112,6 +114,7 @@ def previous_run_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_merge_new_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert e-mail-sourced clickstream events missing from the history (insert-only merge)."""
     table = history_table(spark, "events_merge")
     table.adopt(f"{data_dir}/web_events.parquet")
     merge_new_email_events(table, clickstream_source(spark, data_dir))
@@ -119,6 +122,7 @@ def events_merge_new_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append decoded events with an extra field, widening the schema on request only."""
     table = history_table(spark, "events_evolve")
     table.adopt(f"{data_dir}/web_events.parquet")
     incoming = clickstream_source(spark, data_dir, {"app_version": "STRING"})
@@ -132,6 +136,7 @@ def event_schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_constraints_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report constraint violations of the event history; publish only when there are none."""
     table = history_table(spark, "events_checked")
     report, _ = publish_checked(table, load_table(spark, data_dir, "web_events"),
                                 EVENT_CONSTRAINTS)

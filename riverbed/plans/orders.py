@@ -86,10 +86,12 @@ def overwrite_partitions(batch: DataFrame, path: str, partition_col: str) -> Non
 # -- registered jobs -------------------------------------------------------------------
 
 def top_revenue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten distinct web orders with the highest revenue, ranked."""
     return top_orders(load_table(spark, data_dir, "web_orders"))
 
 
 def high_value_orders_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-value orders through persistent, session and application-wide views."""
     ws = Workspace(spark, "order_views")
     views = create_high_value_views(spark, f"{data_dir}/web_orders.parquet", ws.database,
                                     f"{ws.database}_high_value")
@@ -97,6 +99,7 @@ def high_value_orders_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_batch_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append all web orders to an empty table twice; the rows appear twice."""
     ws = Workspace(spark, "orders_append")
     name = ws.name("web_orders")
     create_table(spark, name, ORDER_DDL)
@@ -107,6 +110,7 @@ def orders_batch_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_generated_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store orders with a generated UTC order date under a date constraint."""
     table = generated_orders_table(spark, new_work_dir(spark, "orders_dated"))
     write_generated(table, load_table(spark, data_dir, "web_orders"))
     return table.read()
@@ -114,6 +118,7 @@ def orders_generated_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_partition_overwrite(spark: SparkSession, data_dir: str,
                                since: str = "2023-07-12") -> DataFrame:
+    """Overwrite only the order-date partitions present in a batch of recent orders."""
     path = new_work_dir(spark, "orders_by_date")
     orders = load_table(spark, data_dir, "web_orders").withColumn(
         "order_date", utc_date_from_micros("transaction_timestamp"))

@@ -27,10 +27,12 @@ def window_average(pings: DataFrame, duration: str = "3 minutes") -> DataFrame:
 
 
 def user_ping_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last seen, sample count and mean ping per user."""
     return ping_summary(load_table(spark, data_dir, "user_pings"))
 
 
 def user_ping_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean ping per user in 3-minute tumbling windows labelled by their end."""
     return window_average(load_table(spark, data_dir, "user_pings"))
 
 

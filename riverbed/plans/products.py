@@ -145,11 +145,13 @@ def accumulate_item_sales(spark: SparkSession, data_dir: str) -> VersionedTable:
 # -- registered jobs -------------------------------------------------------------------
 
 def product_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the product lookup as a managed table with CREATE TABLE AS SELECT."""
     ws = Workspace(spark, "products")
     return create_managed_lookup(spark, f"{data_dir}/product_lookup.parquet", ws.name("product_lookup"))
 
 
 def lookup_table_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep an independent copy of the product lookup; an unchanged rerun commits nothing."""
     copy = VersionedTable(spark, new_work_dir(spark, "lookup_copy"))
     source = load_table(spark, data_dir, "product_lookup")
     sync_copy(source, copy)
@@ -159,6 +161,7 @@ def lookup_table_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_name_yell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the stored function yelling() to every product name."""
     ws = Workspace(spark, "functions")
     fn = create_yelling(spark, ws.name("yelling"))
     load_table(spark, data_dir, "product_lookup").createOrReplaceTempView(f"{ws.database}_products")
@@ -166,6 +169,7 @@ def product_name_yell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_price_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify every product with the stored function price_tier()."""
     ws = Workspace(spark, "functions")
     fn = create_price_tier(spark, ws.name("price_tier"))
     load_table(spark, data_dir, "product_lookup").createOrReplaceTempView(f"{ws.database}_products")
@@ -173,6 +177,7 @@ def product_price_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_manual_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append three literal product rows to a copy of the lookup in one write."""
     ws = Workspace(spark, "products")
     name = ws.name("product_lookup")
     create_managed_lookup(spark, f"{data_dir}/product_lookup.parquet", name)
@@ -181,19 +186,23 @@ def product_manual_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup items that appear in no order basket."""
     return unsold(load_table(spark, data_dir, "product_lookup"), load_table(spark, data_dir, "web_orders"))
 
 
 def item_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, revenue and orders per item, with lookup name and list price."""
     return item_revenue(load_table(spark, data_dir, "web_orders"),
                         load_table(spark, data_dir, "product_lookup"))
 
 
 def item_sales_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge per-item order quantities into per-item checkout quantities."""
     return accumulate_item_sales(spark, data_dir).read()
 
 
 def merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit rows of the item sales table: its creation and the merge."""
     return accumulate_item_sales(spark, data_dir).history().select(
         "version", "operation", "num_updated", "num_inserted", "num_deleted", "num_output_rows")
 

@@ -105,6 +105,7 @@ def email_upsert_spec() -> MergeSpec:
 # -- registered jobs -------------------------------------------------------------------
 
 def shoppers_partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store raw shoppers partitioned by first-touch date with load metadata and a comment."""
     ws = Workspace(spark, "shoppers_raw")
     name = ws.name("shoppers_raw")
     out = load_partitioned(spark, f"{data_dir}/shoppers.parquet", name,
@@ -114,14 +115,17 @@ def shoppers_partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shoppers_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-NULL, NULL and distinct counts per shopper column, plus whole rows."""
     return profile(load_table(spark, data_dir, "shoppers").select(*SHOPPER_COLUMNS))
 
 
 def shoppers_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways of counting distinct shopper rows, ids and id pairs, side by side."""
     return distinct_counts(load_table(spark, data_dir, "shoppers").select(*SHOPPER_COLUMNS))
 
 
 def shoppers_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per shopper and first touch, with readable first-touch date, time and domain."""
     deduped = dedupe_shoppers(load_table(spark, data_dir, "shoppers"))
     checks = shopper_checks(deduped).first()
     log.info("deduplicated shoppers: ids unique=%s, e-mails on one id=%s",
@@ -130,10 +134,12 @@ def shoppers_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shopper_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether deduplicated shopper ids are unique and e-mails belong to one row each."""
     return shopper_checks(dedupe_shoppers(load_table(spark, data_dir, "shoppers")))
 
 
 def shoppers_email_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill missing e-mails of known shoppers from an update batch and add new shoppers."""
     table = VersionedTable(spark, new_work_dir(spark, "shoppers"))
     table.publish(dedupe_shoppers(load_table(spark, data_dir, "shoppers")), "CREATE")
     source = latest_update_per_user(load_table(spark, data_dir, "shopper_updates"))
@@ -143,6 +149,7 @@ def shoppers_email_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shoppers_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shopper rows with exact duplicates removed."""
     return load_table(spark, data_dir, "shoppers").select(*SHOPPER_COLUMNS).distinct()
 
 
