@@ -148,3 +148,17 @@ def test_medallion_runs_continuously(spark):
     expected = daily_patient_average(enrich_readings(spark.createDataFrame(w1 + w2, READINGS), patients))
     got = pipe.gold.read()
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_rescue_keeps_lines_the_parser_cannot_split(spark):
+    from riverbed.sources.ingest import CSV_NULL_VS_EMPTY
+
+    root = new_work_dir(spark, "csv_rescue")
+    # Made-up customer lines: one with an extra field, one missing a field.
+    spark.createDataFrame([("id,name,city",), ("1,Ann,Reno",), ("2,Bo,Elko,EXTRA",), ("3,Cy",)],
+                          "value STRING").coalesce(1).write.text(f"{root}/landing")
+    spec = IngestSpec(fmt="csv", schema_dir=f"{root}/schema", rescue=True, options=dict(CSV_NULL_VS_EMPTY))
+    got = {r["id"]: r["_rescued_data"] for r in ingest_batch(spark, f"{root}/landing", spec).collect()}
+    assert got == {"1": None, "2": "2,Bo,Elko,EXTRA", "3": "3,Cy"}
+    n = ingest_raw(spark, f"{root}/landing", spec, f"{root}/raw", f"{root}/ck")
+    assert n == 3 and spark.read.parquet(f"{root}/raw").columns == ["id", "name", "city", "_rescued_data"]
