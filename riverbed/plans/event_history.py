@@ -35,8 +35,8 @@ def history_table(spark: SparkSession, label: str) -> VersionedTable:
 def clickstream_source(spark: SparkSession, data_dir: str,
                        extra_fields: dict[str, str] | None = None) -> DataFrame:
     """Clickstream events of the bus dump, one per distinct record, as history columns."""
-    return bus.payload_events(bus.distinct_records(load_table(spark, data_dir, "bus_records")),
-                              extra_fields)
+    records = bus.distinct_records(load_table(spark, data_dir, "bus_records"), bus.PAYLOAD_COLUMNS)
+    return bus.payload_events(records, extra_fields)
 
 
 def replace_history(table: VersionedTable, rows: DataFrame | str) -> int:

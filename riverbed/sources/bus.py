@@ -84,15 +84,18 @@ def parse_payload(df: DataFrame, extra_fields: str = "") -> DataFrame:
     return out.withColumn("is_event", is_event)
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
+def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``(partition, offset)``; redeliveries are identical copies.
 
-    Because copies are identical, a ``distinct`` over the six raw columns is
-    the same as keeping one row per (partition, offset); it runs as a hash
-    aggregate reduced map-side, so a burst of redeliveries collapses before
-    the shuffle.
+    Because copies are identical, a ``distinct`` over (partition, offset) and
+    any other raw columns is the same as keeping one row per record; it runs
+    as a hash aggregate reduced map-side, so a burst of redeliveries collapses
+    before the shuffle. ``columns`` limits the raw columns kept (and read) to
+    those a job needs; by default all six are kept.
     """
-    return df.select(*RAW_BUS_SCHEMA.fieldNames()).distinct()
+    keep = ["partition", "offset"] + [c for c in (columns or RAW_BUS_SCHEMA.fieldNames())
+                                      if c not in ("partition", "offset")]
+    return df.select(*keep).distinct()
 
 
 def decoded_columns(payload: str = "payload") -> list[Column]:
@@ -121,6 +124,10 @@ def decode_events(records: DataFrame) -> DataFrame:
     return parse_payload(records).filter("is_event").select(*decoded_columns())
 
 
+# Raw columns needed to decode payloads: the topic and the payload bytes.
+PAYLOAD_COLUMNS = ["topic", "value"]
+
+
 def payload_events(records: DataFrame, extra_fields: dict[str, str] | None = None) -> DataFrame:
     """Clickstream payloads as event-history columns, plus any extra payload fields.
 
