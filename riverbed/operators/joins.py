@@ -1,4 +1,5 @@
-"""Joins against lookup tables with a checked broadcast.
+"""Joins against lookup tables with a checked broadcast, and size-checked row
+layout for partitioned writes.
 
 A lookup side is broadcast only when Catalyst's size estimate of it (after
 its filters and projections) is under a limit; otherwise the join is left to
@@ -65,3 +66,22 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str,
                                                  F.lit(buckets)).cast("int"))
     salted_lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return salted_facts.join(salted_lookup, keys + [salt], how).drop(salt)
+
+
+SMALL_WRITE_BYTES = 256 * 1024 * 1024
+
+
+def spread_for_partitioned_write(df: DataFrame, partition_cols: list[str],
+                                 small_bytes: int = SMALL_WRITE_BYTES) -> DataFrame:
+    """Lay out rows for a write partitioned by ``partition_cols``.
+
+    Large inputs get the ``rebalance`` hint: adaptive execution sizes the
+    write tasks by bytes and splits a hot partition value over several tasks.
+    Inputs whose size estimate is small would be coalesced into one or two
+    tasks that then create every partition's file one after another; they are
+    hash-spread over the cluster's cores instead (no task can be large).
+    """
+    if estimated_size(df) <= small_bytes:
+        n = df.sparkSession.sparkContext.defaultParallelism
+        return df.repartition(n, *[F.col(c) for c in partition_cols])
+    return df.hint("rebalance", *partition_cols)

@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from riverbed.functions.scalars import utc_date_from_micros
 from riverbed.operators.catalog import Workspace, create_table, insert
+from riverbed.operators.joins import spread_for_partitioned_write
 from riverbed.operators.quality import Constraint
 from riverbed.operators.schema import with_generated
 from riverbed.operators.tables import VersionedTable
@@ -76,10 +77,10 @@ def overwrite_partitions(batch: DataFrame, path: str, partition_col: str) -> Non
     """Replace only the partitions present in ``batch``; all others keep their rows.
 
     Uses dynamic partition overwrite on the write itself, so the session
-    setting is untouched. Rebalancing on the partition column keeps a few
+    setting is untouched. Laying rows out by the partition column keeps a few
     well-sized files per partition.
     """
-    (batch.hint("rebalance", partition_col).write.mode("overwrite")
+    (spread_for_partitioned_write(batch, [partition_col]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
@@ -122,7 +123,7 @@ def orders_partition_overwrite(spark: SparkSession, data_dir: str,
     path = new_work_dir(spark, "orders_by_date")
     orders = load_table(spark, data_dir, "web_orders").withColumn(
         "order_date", utc_date_from_micros("transaction_timestamp"))
-    orders.hint("rebalance", "order_date").write.partitionBy("order_date").parquet(path)
+    spread_for_partitioned_write(orders, ["order_date"]).write.partitionBy("order_date").parquet(path)
     batch = orders.filter(F.col("order_date") >= F.lit(since).cast("date")).distinct()
     overwrite_partitions(batch, path, "order_date")
     return spark.read.parquet(path)

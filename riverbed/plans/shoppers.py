@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from riverbed.functions.scalars import (
     email_domain, readable_date, utc_clock_time, utc_date_from_micros,
 )
-from riverbed.operators.catalog import Workspace, create_table, insert, table_comment
+from riverbed.operators.catalog import Workspace, create_table, table_comment, table_location
+from riverbed.operators.joins import spread_for_partitioned_write
 from riverbed.operators.changes import MergeSpec, WhenMatched, WhenNotMatched, merge_into
 from riverbed.operators.quality import dedupe, key_checks, profile
 from riverbed.operators.tables import VersionedTable
@@ -31,7 +32,7 @@ def load_partitioned(spark: SparkSession, path: str, table: str, comment: str) -
     """Store raw shoppers partitioned by first-touch date, stamping load time and source file.
 
     The source file comes from the reader's hidden ``_metadata`` column. The
-    write is rebalanced by partition value so that each date gets a few
+    rows are laid out by partition value so that each date gets a few
     well-sized files and a hot date is split rather than sent to one task.
     """
     create_table(spark, table,
@@ -43,7 +44,12 @@ def load_partitioned(spark: SparkSession, path: str, table: str, comment: str) -
                       F.current_timestamp().alias("load_time"),
                       F.col("_metadata.file_path").alias("source_file"),
                       utc_date_from_micros("user_first_touch_timestamp").alias("first_touch_date"))
-    insert(rows.hint("rebalance", "first_touch_date"), table)
+    # Files go straight to the table's folder and the partitions are then
+    # registered in one catalog call, instead of one catalog call per new
+    # partition during the insert.
+    (spread_for_partitioned_write(rows, ["first_touch_date"]).select(*spark.table(table).columns)
+     .write.mode("append").partitionBy("first_touch_date").parquet(table_location(spark, table)))
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return spark.table(table).select(*SHOPPER_COLUMNS, "first_touch_date", "load_time", "source_file")
 
 

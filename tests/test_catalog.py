@@ -59,3 +59,20 @@ def test_single_json_file_text_lines_and_whole_files(spark, tmp_path):
     files = read_whole_files(spark, str(folder), glob="*.json").collect()
     assert sorted(f["length"] for f in files) == sorted(len(f["content"]) for f in files)
     assert len(files) == 2
+
+
+def test_partitioned_load_registers_partitions_and_stamps_rows(spark, sf001):
+    from riverbed.operators.catalog import table_comment
+    from riverbed.plans.shoppers import load_partitioned
+
+    ws = Workspace(spark, "partitioned_test")
+    name = ws.name("shoppers")
+    out = load_partitioned(spark, f"{sf001}/shoppers.parquet", name, "raw shoppers by first-touch date")
+    raw = spark.read.parquet(f"{sf001}/shoppers.parquet")
+    assert out.count() == raw.count()
+    assert out.filter("load_time IS NULL OR source_file IS NULL").count() == 0
+    dates = out.select("first_touch_date").distinct().count()
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() == dates
+    assert table_comment(spark, name) == "raw shoppers by first-touch date"
+    assert out.filter("user_first_touch_timestamp IS NULL").count() == \
+        out.filter("first_touch_date IS NULL").count()
