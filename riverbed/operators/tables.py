@@ -9,7 +9,7 @@ version number (``v00000001`` ...), so:
 
 * readers only ever see committed versions, never a mix of old and new rows;
 * a failed job never reaches the rename and leaves the previous version current;
-* earlier versions stay readable (time travel, "read the previous run");
+* earlier versions stay readable, by number or by time (``read_as_of``);
 * an append or an insert-only merge writes only the new rows: the new manifest
   lists the old folders plus one new folder;
 * a branch starts as a manifest pointing at its source's folders (no copy).
@@ -117,6 +117,27 @@ class VersionedTable:
         # back with NULL in the columns they lack.
         return self.spark.read.schema(schema).parquet(*m["parts"])
 
+    def version_as_of(self, when: _dt.datetime) -> int | None:
+        """The newest version committed at or before ``when`` (timezone-aware), or None."""
+        if when.tzinfo is None:
+            raise ValueError("give a timezone-aware time")
+        best = None
+        for entry in list_dir(self.spark, f"{self.root}/_audit"):
+            text = read_text_file(self.spark, f"{self.root}/_audit/{entry}")
+            if not text:
+                continue
+            row = json.loads(text)
+            if _dt.datetime.fromisoformat(row["committed_at"]) <= when:
+                best = max(best if best is not None else -1, int(row["version"]))
+        return best
+
+    def read_as_of(self, when: _dt.datetime) -> DataFrame:
+        """Rows as they were at ``when``: the newest version committed by then."""
+        version = self.version_as_of(when)
+        if version is None:
+            raise FileNotFoundError(f"{self.root} had no committed version at {when.isoformat()}")
+        return self.read(version)
+
     def history(self) -> DataFrame:
         """The audit log, one row per committed version."""
         path = f"{self.root}/_audit"

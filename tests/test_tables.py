@@ -96,3 +96,22 @@ def test_fingerprint_is_order_free_and_sees_swapped_values(spark):
     assert fingerprint(a) == fingerprint(b)
     assert fingerprint(a) != fingerprint(swapped)
     assert fingerprint(a) != fingerprint(with_null)
+
+
+def test_read_as_of_a_time(spark):
+    import datetime as dt
+    import time
+
+    table = VersionedTable(spark, new_work_dir(spark, "as_of"))
+    before = dt.datetime.now(dt.timezone.utc)
+    time.sleep(0.05)
+    table.publish(spark.createDataFrame([(1, "a")], SCHEMA), "CREATE")
+    between = dt.datetime.now(dt.timezone.utc)
+    time.sleep(0.05)
+    table.append(spark.createDataFrame([(2, "b")], SCHEMA))
+    assert table.version_as_of(before) is None
+    assert table.version_as_of(between) == 0
+    assert [tuple(r) for r in table.read_as_of(between).collect()] == [(1, "a")]
+    assert table.read_as_of(dt.datetime.now(dt.timezone.utc)).count() == 2
+    with pytest.raises(ValueError):
+        table.version_as_of(dt.datetime.now())
