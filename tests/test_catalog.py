@@ -76,3 +76,14 @@ def test_partitioned_load_registers_partitions_and_stamps_rows(spark, sf001):
     assert table_comment(spark, name) == "raw shoppers by first-touch date"
     assert out.filter("user_first_touch_timestamp IS NULL").count() == \
         out.filter("first_touch_date IS NULL").count()
+
+
+def test_command_line_runner_writes_the_job_result(spark, sf001):
+    from riverbed.__main__ import main
+    from riverbed.session import new_work_dir
+
+    out = new_work_dir(spark, "runner") + "/pings"
+    main(["plans.pings:user_ping_summary", sf001, out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["user_id", "first_seen", "last_seen", "total_records", "total_avg_ping"]
+    assert written.count() == spark.read.parquet(f"{sf001}/user_pings.parquet").select("user_id").distinct().count()
