@@ -235,3 +235,15 @@ def merge_into(table, source: DataFrame, spec: MergeSpec, operation: str = "MERG
         return table.append(inserts, operation, counts={
             "num_inserted": F.count(F.lit(1)), "num_output_rows": F.count(F.lit(1))})
     return publish_changes(table, merged, operation)
+
+
+def delete_from(table, where: Column | str):
+    """``DELETE FROM table WHERE p``, rewriting only the files that hold matching rows."""
+    return table.rewrite_matching(where, lambda rows: delete(rows, where), "DELETE",
+                                  counts=merge_counts())
+
+
+def update_table(table, assignments: dict[str, Column | str], where: Column | str):
+    """``UPDATE table SET ... WHERE p``, rewriting only the files that hold matching rows."""
+    return table.rewrite_matching(where, lambda rows: update(rows, assignments, where), "UPDATE",
+                                  counts=merge_counts())

@@ -205,6 +205,56 @@ class VersionedTable:
         return self._commit(paths, df.schema, operation,
                             {"num_inserted": count, "num_output_rows": count})
 
+    def rewrite_matching(self, predicate, change, operation: str,
+                         counts: dict[str, Column] | None = None) -> Commit:
+        """Apply a row-level change only to the data files holding rows that match ``predicate``.
+
+        ``change`` maps the rows of the touched files to their new rows (it may
+        carry the ``_rb_action`` bookkeeping column). Files with no matching
+        row (row-group statistics let Parquet skip most of them) stay in the
+        new manifest as they are, so a selective update or delete rewrites a
+        few files instead of the table.
+        """
+        m = self.manifest()
+        schema = T.StructType.fromJson(m["schema"])
+        cond = F.expr(predicate) if isinstance(predicate, str) else predicate
+        current = self.read()
+        # Only the names of the touched files reach the driver.
+        touched = {self._qualified(r[0]) for r in current.filter(F.coalesce(cond, F.lit(False)))
+                   .select(F.col("_metadata.file_path")).distinct().collect()}
+        files = self._data_files(m["parts"])
+        keep = [f for f in files if self._qualified(f) not in touched]
+        rewrite = [f for f in files if self._qualified(f) in touched]
+        if not rewrite:
+            return self._commit(list(m["parts"]), schema, operation, {"num_output_rows": 0})
+        rows = change(self.spark.read.schema(schema).parquet(*rewrite))
+        part, _, metrics = self._write_part(rows, counts, None)
+        return self._commit(keep + [part], schema, operation, metrics)
+
+    def _data_files(self, parts: list[str]) -> list[str]:
+        """The Parquet data files of the given folders or files (hidden files skipped)."""
+        out = []
+        for part in parts:
+            jpath = self.spark._jvm.org.apache.hadoop.fs.Path(part)
+            fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            if fs.getFileStatus(jpath).isFile():
+                out.append(part)
+                continue
+            it = fs.listFiles(jpath, True)
+            while it.hasNext():
+                p = it.next().getPath()
+                name = p.getName()
+                if not (name.startswith("_") or name.startswith(".")):
+                    out.append(str(p))
+        return out
+
+    def _qualified(self, path: str) -> str:
+        """One spelling per file: scheme://authority/path (``file:/x`` and ``file:///x`` agree)."""
+        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        uri = fs.makeQualified(jpath).toUri()
+        return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
+
     def compact(self, target_file_bytes: int = 256 * 1024 * 1024, min_parts: int = 2) -> Commit | None:
         """Rewrite the current version into one data folder of right-sized files.
 

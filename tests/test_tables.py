@@ -115,3 +115,24 @@ def test_read_as_of_a_time(spark):
     assert table.read_as_of(dt.datetime.now(dt.timezone.utc)).count() == 2
     with pytest.raises(ValueError):
         table.version_as_of(dt.datetime.now())
+
+
+def test_selective_delete_and_update_rewrite_only_touched_files(spark):
+    from riverbed.operators.changes import delete_from, update_table
+
+    table = VersionedTable(spark, new_work_dir(spark, "cow"))
+    table.publish(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA).coalesce(1), "CREATE")
+    table.append(spark.createDataFrame([(10, "x"), (11, "y")], SCHEMA).coalesce(1))
+    table.append(spark.createDataFrame([(20, "p"), (21, None)], SCHEMA).coalesce(1))
+    before_files = table._data_files(table.manifest()["parts"])
+    commit = delete_from(table, "id >= 10 AND id < 20")
+    assert commit.metrics["num_deleted"] == 2
+    after = table.manifest()["parts"]
+    # The two untouched files are kept as they are; one new folder holds the rewrite.
+    assert len([p for p in after if p in before_files]) == 2
+    assert sorted(r["id"] for r in table.read().collect()) == [1, 2, 20, 21]
+    commit = update_table(table, {"v": "upper(v)"}, "v = 'p'")
+    assert commit.metrics["num_updated"] == 1
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, "a"), (2, "b"), (20, "P"), (21, None)]
+    assert delete_from(table, "id > 100").metrics["num_output_rows"] == 0
+    assert table.read().count() == 4 and table.read(0).count() == 2
