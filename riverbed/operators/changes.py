@@ -225,16 +225,27 @@ def merge_into(table, source: DataFrame, spec: MergeSpec, operation: str = "MERG
     """Run a merge against the current version of ``table`` and commit the result.
 
     A merge with only ``WHEN NOT MATCHED`` clauses appends just the inserted
-    rows (the existing data folders are reused); any other merge commits the
-    complete new contents.
+    rows (the existing data files are reused). Otherwise only the data files
+    holding a target row whose key appears in the source are rewritten, with
+    the inserts, into one new folder; all other files are kept. Every target
+    row that can match lies in a rewritten file, so inserting "source keys not
+    in the target" against those files alone is exact.
     """
     target = table.read()
-    merged = merge(target, source, spec)
+    pairs = _key_pairs(spec.on)
     if not spec.matched:
-        inserts = merged.filter(F.col(ACTION) == "insert")
+        inserts = merge(target, source, spec).filter(F.col(ACTION) == "insert")
         return table.append(inserts, operation, counts={
             "num_inserted": F.count(F.lit(1)), "num_output_rows": F.count(F.lit(1))})
-    return publish_changes(table, merged, operation)
+    _check_unambiguous(target, source, pairs)
+    source_keys = source.select(*[F.col(s).alias(t) for t, s in pairs]).distinct()
+    located = target.select(*[F.col(t) for t, _ in pairs], F.col("_metadata.file_path").alias("_rb_file"))
+    hit = located.join(source_keys, [t for t, _ in pairs], "left_semi")
+    touched = {table._qualified(r["_rb_file"])
+               for r in hit.select("_rb_file").distinct().collect()}
+    return table.rewrite_files(
+        touched, lambda rows: merge(rows, source, spec, check_ambiguity=False), operation,
+        counts=merge_counts())
 
 
 def delete_from(table, where: Column | str):

@@ -215,20 +215,38 @@ class VersionedTable:
         new manifest as they are, so a selective update or delete rewrites a
         few files instead of the table.
         """
+        cond = F.expr(predicate) if isinstance(predicate, str) else predicate
+        touched = self.files_of(self.read().filter(F.coalesce(cond, F.lit(False))))
+        if not touched:
+            m = self.manifest()
+            return self._commit(list(m["parts"]), T.StructType.fromJson(m["schema"]), operation,
+                                {"num_output_rows": 0})
+        return self.rewrite_files(touched, change, operation, counts)
+
+    def files_of(self, rows: DataFrame) -> set[str]:
+        """Data files (canonical paths) holding the given rows of this table.
+
+        ``rows`` must come from :meth:`read` with filters or semi joins only.
+        Only file names reach the driver.
+        """
+        paths = rows.select(F.col("_metadata.file_path").alias("f")).distinct().collect()
+        return {self._qualified(r["f"]) for r in paths}
+
+    def rewrite_files(self, touched: set[str], change, operation: str,
+                      counts: dict[str, Column] | None = None) -> Commit:
+        """Commit a version where the ``touched`` files are replaced by ``change`` of their rows.
+
+        ``change`` receives the rows of the touched files (empty when none) and
+        may add rows (inserts); every other file is kept as it is.
+        """
         m = self.manifest()
         schema = T.StructType.fromJson(m["schema"])
-        cond = F.expr(predicate) if isinstance(predicate, str) else predicate
-        current = self.read()
-        # Only the names of the touched files reach the driver.
-        touched = {self._qualified(r[0]) for r in current.filter(F.coalesce(cond, F.lit(False)))
-                   .select(F.col("_metadata.file_path")).distinct().collect()}
         files = self._data_files(m["parts"])
         keep = [f for f in files if self._qualified(f) not in touched]
         rewrite = [f for f in files if self._qualified(f) in touched]
-        if not rewrite:
-            return self._commit(list(m["parts"]), schema, operation, {"num_output_rows": 0})
-        rows = change(self.spark.read.schema(schema).parquet(*rewrite))
-        part, _, metrics = self._write_part(rows, counts, None)
+        rows_in = (self.spark.read.schema(schema).parquet(*rewrite) if rewrite
+                   else self.spark.createDataFrame([], schema))
+        part, _, metrics = self._write_part(change(rows_in), counts, None)
         return self._commit(keep + [part], schema, operation, metrics)
 
     def _data_files(self, parts: list[str]) -> list[str]:

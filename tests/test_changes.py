@@ -153,3 +153,21 @@ def test_merge_matches_row_model(spark, target, source):
     got = apply_changes(merge(spark.createDataFrame(target, schema),
                               spark.createDataFrame(source, schema), spec))
     assert sorted(((r["k"], r["v"]) for r in got.collect()), key=repr) == _model_merge(target, source)
+
+
+def test_merge_rewrites_only_files_with_matching_keys(spark):
+    table = VersionedTable(spark, new_work_dir(spark, "merge_cow"))
+    table.publish(spark.createDataFrame([(1, "a", 1.0), (2, "b", 2.0)], STUDENTS).coalesce(1), "CREATE")
+    table.append(spark.createDataFrame([(3, "c", 3.0), (None, "n", 0.0)], STUDENTS).coalesce(1))
+    table.append(spark.createDataFrame([(5, "e", 5.0)], STUDENTS).coalesce(1))
+    files_before = table._data_files(table.manifest()["parts"])
+    feed = spark.createDataFrame([(3, "c", 30.0, "update"), (9, "z", 9.0, "insert"), (None, "q", 1.0, "insert")],
+                                 STUDENTS + ", type STRING")
+    spec = MergeSpec(on=["id"], matched=[WhenMatched("update", "s.type = 'update'", "*")],
+                     not_matched=[WhenNotMatched("s.type = 'insert'", "*")])
+    expected = apply_changes(merge(table.read(), feed, spec)).collect()
+    commit = merge_into(table, feed, spec)
+    kept = [p for p in table.manifest()["parts"] if p in files_before]
+    assert len(kept) == 2                                   # files of ids 1, 2 and 5 untouched
+    assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(map(tuple, expected), key=repr)
+    assert (commit.metrics["num_updated"], commit.metrics["num_inserted"]) == (1, 2)
