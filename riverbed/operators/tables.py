@@ -3,8 +3,8 @@
 Stock Spark cannot replace a Parquet table that the same query reads, and its
 overwrite is not atomic. A :class:`VersionedTable` therefore never modifies
 data files. Data is written to new folders under ``<root>/data/``; a version
-is a small manifest naming the data folders that make up the table and its
-schema. A change is committed by renaming a staged manifest folder to the next
+is a small manifest naming the data folders and files that make up the table,
+and its schema. A change is committed by renaming a staged manifest folder to the next
 version number (``v00000001`` ...), so:
 
 * readers only ever see committed versions, never a mix of old and new rows;
@@ -12,7 +12,9 @@ version number (``v00000001`` ...), so:
 * earlier versions stay readable, by number or by time (``read_as_of``);
 * an append or an insert-only merge writes only the new rows: the new manifest
   lists the old folders plus one new folder;
-* a branch starts as a manifest pointing at its source's folders (no copy).
+* a branch starts as a manifest pointing at its source's folders (no copy);
+* updates, deletes and merges rewrite only the files holding matching rows
+  and list every other file unchanged (copy-on-write at file level).
 
 Each commit appends one row to the table's audit log with the operation and
 row counts observed while the data was written (no extra pass over the data).
