@@ -136,3 +136,18 @@ def test_selective_delete_and_update_rewrite_only_touched_files(spark):
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, "a"), (2, "b"), (20, "P"), (21, None)]
     assert delete_from(table, "id > 100").metrics["num_output_rows"] == 0
     assert table.read().count() == 4 and table.read(0).count() == 2
+
+
+def test_delete_on_a_branch_leaves_the_source_files_and_rows(spark):
+    from riverbed.operators.changes import delete_from
+
+    root = new_work_dir(spark, "branch_cow")
+    source = VersionedTable(spark, f"{root}/src")
+    source.publish(spark.createDataFrame([(1, "a"), (-1, "bad"), (2, None)], SCHEMA).coalesce(1), "CREATE")
+    source_files = source._data_files(source.manifest()["parts"])
+    branch = source.branch(f"{root}/branch")
+    delete_from(branch, "id <= 0")
+    assert sorted(r["id"] for r in branch.read().collect()) == [1, 2]
+    assert source.read().count() == 3
+    assert source._data_files(source.manifest()["parts"]) == source_files
+    assert all(p.startswith(f"{root}/branch") for p in branch.manifest()["parts"])
