@@ -141,11 +141,12 @@ class VersionedTable:
         return self.read(version)
 
     def history(self) -> DataFrame:
-        """The audit log, one row per committed version."""
+        """The audit log, one row per committed version, oldest first."""
         path = f"{self.root}/_audit"
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
-        return self.spark.read.schema(AUDIT_SCHEMA).json(path)
+        # One small row per version, so ordering it is cheap.
+        return self.spark.read.schema(AUDIT_SCHEMA).json(path).orderBy("version")
 
     # -- constraints -------------------------------------------------------------
     def constraints(self) -> list[Constraint]:
