@@ -41,20 +41,30 @@ def words_are_independent(model: sentencepiece.SentencePieceProcessor) -> bool:
                         for i in range(model.get_piece_size())))
 
 
-class WordTable(dict):
-    """Marked word (without its first marker) -> (ids as int32 bytes, decoded bytes)."""
+class WordTable:
+    """Ids (int32 bytes) and decoded text of each marked word, which is kept without its first marker."""
 
     def __init__(self, model: sentencepiece.SentencePieceProcessor):
-        super().__init__()
         self.model = model
-
-    def __missing__(self, word: str) -> tuple[bytes, bytes]:
-        ids = self.model.encode(word) if word else [self.model.piece_to_id(MARKER)]
-        if len(self) >= TABLE_WORDS:
-            self.clear()
-        entry = self[word] = (np.array(ids, np.int32).tobytes(),
-                              b" " + self.model.decode(ids).encode())
-        return entry
+        self.ids: dict[str, bytes] = {}
+        self.decoded: dict[str, bytes] = {}
+
+    def learn(self, words: set[str]) -> None:
+        """Segment the words that the table lacks; a full table is started anew."""
+        new = words - self.ids.keys()
+        if len(self.ids) + len(new) > TABLE_WORDS:
+            self.ids, self.decoded, new = {}, {}, words
+        new = list(new)
+        marker = [self.model.piece_to_id(MARKER)]        # the library gives '' no ids
+        ids = [found or marker for found in self.model.encode(new, num_threads=1)] if new else []
+        self.ids.update((word, np.array(i, np.int32).tobytes()) for word, i in zip(new, ids))
+        self.decoded.update((word, b" " + text.encode())
+                            for word, text in zip(new, self.model.decode(ids, num_threads=1) if new else []))
+
+    def code(self, words: list[str]) -> tuple[bytes, bytes]:
+        """Ids and decoded text of a text, given as its marked words."""
+        return (b"".join(map(self.ids.__getitem__, words)),
+                b"".join(map(self.decoded.__getitem__, words))[1:])
 
 
 def marked_words(text: str) -> list[str]:
@@ -86,15 +96,17 @@ def encode_and_decode(docs: DataFrame, model_file: str, *, text_col: str = "text
         table = WordTable(model) if words_are_independent(model) else None
         end = np.array([model.eos_id()], np.int32).tobytes()
 
-        def whole(text: str) -> tuple[bytes, bytes]:
+        def code(texts: list[str]) -> list[tuple[bytes, bytes]]:
             if table is None:
-                ids = model.encode(text)
-                return np.array(ids, np.int32).tobytes() + end, model.decode(ids).encode()
-            entries = [table[word] for word in marked_words(text)]
-            return b"".join([e[0] for e in entries]) + end, b"".join([e[1] for e in entries])[1:]
+                ids = model.encode(texts, num_threads=1)
+                return [(np.array(i, np.int32).tobytes(), model.decode(i).encode()) for i in ids]
+            words = [marked_words(text) for text in texts]
+            table.learn(set().union(*words))
+            return [table.code(w) for w in words]
 
         for batch in by_bytes(batches, text_col):
-            coded = [whole(text or "") for text in batch.column(text_col).to_pylist()]
+            coded = [(ids + end, text) for ids, text in
+                     code([text or "" for text in batch.column(text_col).to_pylist()])]
             offsets = np.cumsum([0, *(len(ids) // 4 for ids, _ in coded)], dtype=np.int32)
             flat = np.frombuffer(b"".join([ids for ids, _ in coded]), np.int32)
             yield pa.RecordBatch.from_arrays(
