@@ -1,12 +1,18 @@
-"""Arrow batches of texts, cut so that a task's memory follows bytes, not rows."""
+"""What tasks work on: batches of texts that are bounded in bytes, and values sent along with the job."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+
+Value = TypeVar("Value")
 
 #: Bytes of text that are worked on at once.
 BATCH_BYTES = 4_000_000
@@ -24,3 +30,9 @@ def by_bytes(batches: Iterator[pa.RecordBatch], text_col: str,
             stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+
+
+def shared(spark: SparkSession, value: Value) -> Callable[[], Value]:
+    """Broadcast a small value; tasks call the result once to get it. Its class travels with it."""
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(sent.value)

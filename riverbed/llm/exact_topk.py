@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riverbed.llm.batches import shared
 from riverbed.session import load_table, new_work_dir
 
 #: Queries that are sent to the executors at once, and candidates that a task scores at once.
@@ -71,13 +72,14 @@ class QueryBlock:
 def scored(vectors: DataFrame, blocks: list[QueryBlock], steps: int, schema: str,
            keep: Callable[[QueryBlock, np.ndarray, np.ndarray], dict]) -> DataFrame:
     """Score every vector against the queries and return what ``keep`` makes of each matrix of scores."""
-    shared = vectors.sparkSession.sparkContext.broadcast(blocks)
+    sent = shared(vectors.sparkSession, blocks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_blocks = sent()
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for rows, matrix in steps_of(batch.column(1), steps):
-                for block in shared.value:
+                for block in own_blocks:
                     if block.matrix.shape[1] == matrix.shape[1]:
                         for at in range(0, len(rows), CANDIDATE_BLOCK):
                             own = ids[rows[at:at + CANDIDATE_BLOCK]]

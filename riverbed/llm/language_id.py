@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riverbed.llm.batches import by_bytes
+from riverbed.llm.batches import by_bytes, shared
 from riverbed.session import load_table
 
 UNDETERMINED = "und"
@@ -193,10 +193,10 @@ def identify(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -
     added = {"lang_pred": T.StringType(), "score": T.DoubleType(), "accepted": T.BooleanType()}
     kept = [f for f in docs.schema.fields if f.name not in added]
     schema = T.StructType([*kept, *(T.StructField(name, kind) for name, kind in added.items())])
-    shared = docs.sparkSession.sparkContext.broadcast(model)      # buckets x languages numbers
+    sent = shared(docs.sparkSession, model)      # buckets x languages numbers
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
+        own = sent()
         for batch in by_bytes(batches, text_col, 1_000_000):
             chances = own.probabilities([text or "" for text in batch.column(text_col).to_pylist()])
             known = ~np.isnan(chances[:, 0])

@@ -86,13 +86,13 @@ def encode_and_decode(docs: DataFrame, model_file: str, *, text_col: str = "text
     session = docs.sparkSession
     proto = bytes(session.read.format("binaryFile").load(model_file).head()["content"]) \
         if "://" in model_file else Path(model_file).read_bytes()
-    shared = session.sparkContext.broadcast(proto)      # a vocabulary file: its size is fixed
+    sent = session.sparkContext.broadcast(proto)      # a vocabulary file: its size is fixed
     kept = [f for f in docs.schema.fields if f.name not in ("token_ids", "decoded")]
     schema = T.StructType([*kept, T.StructField("token_ids", T.ArrayType(T.IntegerType(), False)),
                            T.StructField("decoded", T.StringType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
+        model = sentencepiece.SentencePieceProcessor(model_proto=sent.value)
         table = WordTable(model) if words_are_independent(model) else None
         end = np.array([model.eos_id()], np.int32).tobytes()
 

@@ -8,13 +8,14 @@ entry that it passes decides. Host depth counts before path length.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.llm.batches import shared
 from riverbed.session import load_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -106,13 +107,14 @@ def filter_urls(urls: DataFrame, rules: Iterable[UrlRule], *, default: str = "al
     A NULL URL or one without ``://`` has an empty host and path and gets ``default``.
     An empty table gives no rows; other columns, whatever their names, are not read.
     """
-    trie = urls.sparkSession.sparkContext.broadcast(RuleTrie(rules))
+    trie = shared(urls.sparkSession, RuleTrie(rules))
 
     @F.pandas_udf("rule string, verdict string")
-    def judge(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
-        match = trie.value.match
-        return pd.DataFrame([match(h, p) or (None, default) for h, p in zip(hosts, paths)],
-                            columns=["rule", "verdict"])
+    def judge(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        match = trie().match
+        for hosts, paths in batches:
+            yield pd.DataFrame([match(h, p) or (None, default) for h, p in zip(hosts, paths)],
+                               columns=["rule", "verdict"])
 
     parts = urls.select(F.col(id_col), url_host(F.col(url_col)).alias("host"),
                         url_path(F.col(url_col)).alias("path"))
