@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,8 +28,10 @@ from riverbed.session import load_table
 
 UNDETERMINED = "und"
 ORDERS, BUCKETS, DIMENSION = 4, 1 << 16, 16
-#: Labelled rows per language that the model is fitted on, at most; the fit needs no more.
-SAMPLE_PER_LANGUAGE = 800
+#: Labelled rows per language that the model is fitted on, about; the fit needs no more.
+SAMPLE_PER_LANGUAGE = 500
+#: Draws among which a row's hash picks one.
+DRAWS = 1 << 20
 #: Words of the short excerpt that each training text also gives, for the sake of short texts.
 EXCERPT_WORDS = 6
 #: Share of rightly labelled validation texts that the threshold may reject; it never rejects a language
@@ -37,10 +39,8 @@ EXCERPT_WORDS = 6
 LOST_SHARE, MOST_DOUBTFUL = 0.001, 0.5
 
 
-@cache
-def letters() -> np.ndarray:
-    """For every code point, whether it is a letter."""
-    return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
+#: For every code point, whether it is a letter.
+LETTERS = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
 
 
 def subwords(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -52,7 +52,7 @@ def subwords(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
     parts = [(" " + text.lower() + " " * ORDERS).encode("utf-32-le", "replace") for text in texts]
     chars = np.frombuffer(b"".join(parts), np.uint32)
     starts = np.cumsum([0, *(len(part) // 4 for part in parts)])
-    letter = letters()[chars]
+    letter = LETTERS[chars]
     keep = letter.copy()
     keep[1:] |= letter[:-1]                       # one boundary after each word
     keep[starts[:-1]] = True
@@ -105,14 +105,16 @@ def excerpt(text: str) -> str:
 
 
 def labelled_subwords(docs: DataFrame, per_language: int, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    """(lang, buckets, counts) of up to ``per_language`` rows of each language, drawn by a hash of the id.
+    """(lang, buckets, counts) of about ``per_language`` rows of each language, drawn by a hash of the id.
 
     Each row gives its whole text and an excerpt. A row is bounded by the number of buckets.
     """
-    order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    chosen = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, lang_col)
-              .withColumn("drawn", F.row_number().over(order)).where(F.col("drawn") <= per_language)
-              .select(id_col))
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+    sizes = labelled.groupBy(lang_col).count().collect()               # a row for each language
+    drawn = F.pmod(F.xxhash64(id_col), F.lit(DRAWS))
+    chosen = F.lit(False)
+    for language, size in sizes:
+        chosen |= (F.col(lang_col) == language) & (drawn * F.lit(size) < F.lit(per_language * DRAWS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, text_col):
@@ -128,26 +130,29 @@ def labelled_subwords(docs: DataFrame, per_language: int, id_col: str, text_col:
                 schema=pa.schema({"lang": pa.string(), "buckets": pa.list_(pa.int32()),
                                   "counts": pa.list_(pa.int32())}))
 
-    return docs.join(chosen, id_col, "left_semi").select(text_col, lang_col).mapInArrow(
+    return labelled.where(chosen).select(text_col, lang_col).mapInArrow(
         run, "lang string, buckets array<int>, counts array<int>")
 
 
 def fit(docs: DataFrame, *, per_language: int = SAMPLE_PER_LANGUAGE, epochs: int = 4, seed: int = 7,
         id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Train on labelled rows: at most ``per_language`` of each language; a fifth of them calibrates.
+    """Train on labelled rows: about ``per_language`` of each language; a fifth of them calibrates.
 
     Rows with NULL text or language, or without letters, teach nothing. Raises ValueError
     if no row is left.
     """
-    rows = labelled_subwords(docs, per_language, id_col, text_col, lang_col).toPandas()
-    if rows.empty:
+    rows = labelled_subwords(docs, per_language, id_col, text_col, lang_col).toArrow()
+    if not rows.num_rows:
         raise ValueError("no labelled text with letters to learn from")
-    rows = rows.assign(size=rows["counts"].map(sum), first=rows["buckets"].map(lambda b: tuple(b[:8])))
-    rows = rows.sort_values(["lang", "size", "first"], ignore_index=True)      # the same model for any task order
-    languages = tuple(sorted(rows["lang"].unique()))
-    labels = rows["lang"].map(languages.index).to_numpy()
-    examples = [(np.asarray(b), np.asarray(c, np.float32) / np.sum(c))
-                for b, c in zip(rows["buckets"], rows["counts"])]
+    languages = tuple(sorted(rows["lang"].unique().to_pylist()))
+    labels = pc.index_in(rows["lang"], pa.array(languages)).to_numpy()
+    buckets_of, counts = (rows[name].combine_chunks() for name in ("buckets", "counts"))
+    edges = buckets_of.offsets.to_numpy()[1:-1]
+    examples = [(b, c.astype(np.float32) / c.sum()) for b, c in zip(
+        *(np.split(x.flatten().to_numpy(), edges) for x in (buckets_of, counts)))]
+    # In an order of their own, for the same model however the rows arrive.
+    own = np.lexsort(([int(b.sum()) for b, _ in examples], [len(b) for b, _ in examples], labels))
+    examples, labels = [examples[i] for i in own], labels[own]
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(examples))
     apart, taught = order[: len(order) // 5], order[len(order) // 5:]
