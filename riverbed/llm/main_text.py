@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.llm.batches import by_bytes
+from riverbed.llm.components import stored
 from riverbed.llm.url_filter import url_host
-from riverbed.session import load_table
+from riverbed.session import load_table, new_work_dir
 
 #: A subtree belongs to the template if it is on this many pages of its host, and on this share of them.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.2
@@ -210,7 +211,8 @@ def extract_main_text(pages: DataFrame, *, url_col: str = "url", html_col: str =
             yield pa.RecordBatch.from_arrays([*batch.column("page").flatten(), pa.array(texts, pa.string())],
                                              names=schema.names)
 
-    templates = site_templates(row.select("host", "html"))
+    # Written first, so that Spark knows its size before it plans the join and leaves the pages where they are.
+    templates = stored(site_templates(row.select("host", "html")), new_work_dir(pages.sparkSession, "templates"))
     return row.join(templates, "host", "left").select("page", "html", "template").mapInArrow(run, schema)
 
 
