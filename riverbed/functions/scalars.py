@@ -80,6 +80,4 @@ def text_after_first(c: Column | str, sep: str) -> Column:
 
 def email_domain(c: Column | str) -> Column:
     """The part of an e-mail after its first '@' ('' without '@', NULL for NULL)."""
-    s = _c(c)
-    return F.when(s.isNull(), F.lit(None).cast("string")).otherwise(
-        F.coalesce(F.regexp_extract(s, r"^[^@]*@(.*)$", 1), F.lit("")))
+    return text_after_first(c, "@")

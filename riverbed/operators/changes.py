@@ -12,7 +12,8 @@ the first true clause wins, NULL keys never match, and several source rows
 matching one target row with a matched clause is an error.
 
 Scale: a merge is a left join of target to source (matched and untouched
-rows) plus a left anti join of source to the target's distinct keys (inserts).
+rows) plus a left anti join of source to those of its keys that the target has
+(inserts).
 Both joins keep the large target on the streamed side, where adaptive skew
 handling can split a hot key; the key set is pre-aggregated before it is
 shuffled.
@@ -25,6 +26,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riverbed.session import new_work_dir
+
 ACTION = "_rb_action"
 
 
@@ -124,8 +127,7 @@ def _check_unambiguous(target: DataFrame, source: DataFrame,
             f"several source rows match one target row, e.g. key {tuple(example)}")
 
 
-def merge(target: DataFrame, source: DataFrame, spec: MergeSpec,
-          check_ambiguity: bool = True) -> DataFrame:
+def merge(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
     """``MERGE INTO target USING source ON keys WHEN ...``.
 
     Returns the complete new contents with ``_rb_action``; the result has the
@@ -143,8 +145,7 @@ def merge(target: DataFrame, source: DataFrame, spec: MergeSpec,
     parts = []
 
     if spec.matched:
-        if check_ambiguity:
-            _check_unambiguous(target, source, pairs)
+        _check_unambiguous(target, source, pairs)
         marked = s.select(F.lit(True).alias("_rb_src"), *[F.col(f"s.{c}") for c in source.columns]).alias("s")
         joined = t.join(marked, cond, "left")
         is_match = F.col("s._rb_src").isNotNull()
@@ -169,7 +170,10 @@ def merge(target: DataFrame, source: DataFrame, spec: MergeSpec,
         parts.append(t.select(*[F.col(f"t.{c}") for c in tcols], F.lit("keep").alias(ACTION)))
 
     if spec.not_matched:
-        tkeys = target.select(*[F.col(tk) for tk, _ in pairs]).distinct().alias("t")
+        # Only target keys that occur in the source matter; a small source is broadcast to find them.
+        names = [tk for tk, _ in pairs]
+        skeys = source.select(*[F.col(sk).alias(tk) for tk, sk in pairs]).distinct()
+        tkeys = target.select(*names).join(skeys, names, "left_semi").distinct().alias("t")
         unmatched = s.join(tkeys, cond, "left_anti")
         chosen = F.lit(None).cast("int")
         for i, clause in reversed(list(enumerate(spec.not_matched))):
@@ -212,49 +216,42 @@ def apply_changes(df: DataFrame) -> DataFrame:
     return df.filter(F.col(ACTION) != "delete").drop(ACTION)
 
 
-def publish_changes(table, df: DataFrame, operation: str):
+def publish_changes(table, df: DataFrame, operation: str, based_on: int):
     """Commit changed contents to a :class:`VersionedTable`, counting the changes.
 
     The counts are observed over all rows, deleted ones included, while the
-    write itself keeps only the surviving rows.
+    write itself keeps only the surviving rows. ``based_on`` is the version
+    that was changed.
     """
-    return table.publish(df, operation, counts=merge_counts())
+    return table.publish(df, operation, counts=merge_counts(), based_on=based_on)
 
 
 def merge_into(table, source: DataFrame, spec: MergeSpec, operation: str = "MERGE"):
     """Run a merge against the current version of ``table`` and commit the result.
 
-    A merge with only ``WHEN NOT MATCHED`` clauses appends just the inserted
-    rows (the existing data files are reused). Otherwise only the data files
-    holding a target row whose key appears in the source are rewritten, with
-    the inserts, into one new folder; all other files are kept. Every target
-    row that can match lies in a rewritten file, so inserting "source keys not
-    in the target" against those files alone is exact.
+    The source is computed once, into the job's shared folder, which also tells
+    Spark its size. A merge with only ``WHEN NOT MATCHED`` clauses appends just
+    the inserted rows; any other writes the changed table to a new folder.
     """
-    target = table.read()
-    pairs = _key_pairs(spec.on)
+    spark, version = table.spark, table.current_version()
+    folder = new_work_dir(spark, "merge_source")
+    source.write.parquet(folder)
+    source = spark.read.schema(source.schema).parquet(folder)
+    target = table.read(version)
     if not spec.matched:
         inserts = merge(target, source, spec).filter(F.col(ACTION) == "insert")
         return table.append(inserts, operation, counts={
-            "num_inserted": F.count(F.lit(1)), "num_output_rows": F.count(F.lit(1))})
-    _check_unambiguous(target, source, pairs)
-    source_keys = source.select(*[F.col(s).alias(t) for t, s in pairs]).distinct()
-    located = target.select(*[F.col(t) for t, _ in pairs], F.col("_metadata.file_path").alias("_rb_file"))
-    hit = located.join(source_keys, [t for t, _ in pairs], "left_semi")
-    touched = {table._qualified(r["_rb_file"])
-               for r in hit.select("_rb_file").distinct().collect()}
-    return table.rewrite_files(
-        touched, lambda rows: merge(rows, source, spec, check_ambiguity=False), operation,
-        counts=merge_counts())
+            "num_inserted": F.count(F.lit(1)), "num_output_rows": F.count(F.lit(1))}, based_on=version)
+    return publish_changes(table, merge(target, source, spec), operation, version)
 
 
 def delete_from(table, where: Column | str):
-    """``DELETE FROM table WHERE p``, rewriting only the files that hold matching rows."""
-    return table.rewrite_matching(where, lambda rows: delete(rows, where), "DELETE",
-                                  counts=merge_counts())
+    """``DELETE FROM table WHERE p`` as the table's next version."""
+    version = table.current_version()
+    return publish_changes(table, delete(table.read(version), where), "DELETE", version)
 
 
 def update_table(table, assignments: dict[str, Column | str], where: Column | str):
-    """``UPDATE table SET ... WHERE p``, rewriting only the files that hold matching rows."""
-    return table.rewrite_matching(where, lambda rows: update(rows, assignments, where), "UPDATE",
-                                  counts=merge_counts())
+    """``UPDATE table SET ... WHERE p`` as the table's next version."""
+    version = table.current_version()
+    return publish_changes(table, update(table.read(version), assignments, where), "UPDATE", version)

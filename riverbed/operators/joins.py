@@ -1,50 +1,38 @@
-"""Joins against lookup tables with a checked broadcast, and size-checked row
-layout for partitioned writes.
-
-A lookup side is broadcast only when Catalyst's size estimate of it (after
-its filters and projections) is under a limit; otherwise the join is left to
-the planner (sort-merge, with adaptive skew splitting). The estimate comes
-from file sizes and is an upper bound for a plain scan, so a table that grows
-past the limit silently takes the shuffle path instead of exhausting memory.
+"""Joins against lookup tables, and row layout for partitioned writes.
+
+A lookup table is broadcast only if the planner finds it small: from its files
+before the job, or from its measured size while the job runs. Otherwise both
+sides are shuffled, and adaptive execution splits a hot key. Streams have no
+adaptive execution, so for them a hot key is split here.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
-# Salt buckets for stream-static joins whose static side is too big to broadcast.
-STREAM_SALT_BUCKETS = 16
-
 
 def stream_salt(facts: DataFrame) -> int | None:
-    """Salt buckets to use for ``facts``: only streams, which get no adaptive skew handling."""
-    return STREAM_SALT_BUCKETS if facts.isStreaming else None
+    """Parts to split a key of ``facts`` into: the cluster's parallelism for a stream, none for a batch."""
+    return facts.sparkSession.sparkContext.defaultParallelism if facts.isStreaming else None
 
 
-def estimated_size(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` in bytes (no job is run)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def planned_broadcast(lookup: DataFrame) -> bool:
+    """Whether the planner's size estimate of ``lookup`` is under the session's broadcast threshold."""
+    session = lookup.sparkSession._jsparkSession.sessionState().conf()
+    size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= session.autoBroadcastJoinThreshold()
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str] | Column,
-                how: str = "inner", limit_bytes: int = DEFAULT_BROADCAST_LIMIT,
-                salt_buckets: int | None = None) -> DataFrame:
-    """Join ``facts`` to ``lookup``, broadcasting the lookup only if it is proven small.
+def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str],
+                how: str = "inner", salt_buckets: int | None = None) -> DataFrame:
+    """Join ``facts`` to ``lookup``.
 
     When the lookup is too big to broadcast and ``salt_buckets`` is given, a
     hot key on the facts side is split over that many tasks (see
-    :func:`salted_join`). Batch jobs rarely need it, since adaptive execution
-    splits skewed sort-merge partitions; streaming micro-batches do not get
-    adaptive execution.
+    :func:`salted_join`).
     """
-    if how in ("inner", "left", "left_outer", "left_semi", "left_anti") \
-            and estimated_size(lookup) <= limit_bytes:
-        return facts.join(F.broadcast(lookup), on, how)
-    if salt_buckets and salt_buckets > 1 and isinstance(on, (str, list)) \
-            and how in ("inner", "left", "left_outer"):
+    if (salt_buckets or 0) > 1 and how in ("inner", "left", "left_outer") and not planned_broadcast(lookup):
         return salted_join(facts, lookup, [on] if isinstance(on, str) else on, how, salt_buckets)
     return facts.join(lookup, on, how)
 
@@ -68,20 +56,10 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     return salted_facts.join(salted_lookup, keys + [salt], how).drop(salt)
 
 
-SMALL_WRITE_BYTES = 256 * 1024 * 1024
-
-
-def spread_for_partitioned_write(df: DataFrame, partition_cols: list[str],
-                                 small_bytes: int = SMALL_WRITE_BYTES) -> DataFrame:
+def spread_for_partitioned_write(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     """Lay out rows for a write partitioned by ``partition_cols``.
 
-    Large inputs get the ``rebalance`` hint: adaptive execution sizes the
-    write tasks by bytes and splits a hot partition value over several tasks.
-    Inputs whose size estimate is small would be coalesced into one or two
-    tasks that then create every partition's file one after another; they are
-    hash-spread over the cluster's cores instead (no task can be large).
+    With the ``rebalance`` hint, adaptive execution sizes the write tasks by
+    bytes and splits a hot partition value over several of them.
     """
-    if estimated_size(df) <= small_bytes:
-        n = df.sparkSession.sparkContext.defaultParallelism
-        return df.repartition(n, *[F.col(c) for c in partition_cols])
     return df.hint("rebalance", *partition_cols)

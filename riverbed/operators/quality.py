@@ -125,11 +125,6 @@ def guard(df: DataFrame, constraints: list[Constraint]) -> DataFrame:
     return out
 
 
-def not_null(*cols: str) -> list[Constraint]:
-    """``NOT NULL`` constraints for the given columns."""
-    return [Constraint(f"{c}_not_null", f"`{c}` IS NOT NULL") for c in cols]
-
-
 # -- profiling, dedupe and key checks ----------------------------------------------
 
 def profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:

@@ -55,14 +55,6 @@ def conform(df: DataFrame, target: T.StructType, evolve: bool = False) -> DataFr
     return df.select(*cols)
 
 
-def widen(existing: DataFrame, incoming_schema: T.StructType) -> DataFrame:
-    """Existing rows with NULL for every column the incoming schema adds."""
-    have = set(existing.columns)
-    adds = [F.lit(None).cast(f.dataType).alias(f.name)
-            for f in incoming_schema.fields if f.name not in have]
-    return existing.select("*", *adds)
-
-
 def with_generated(df: DataFrame, generated: dict[str, str | Column]) -> DataFrame:
     """Fill generated columns; a supplied value that differs (NULL-safe) aborts the job."""
     out = df

@@ -9,12 +9,14 @@ version number (``v00000001`` ...), so:
 
 * readers only ever see committed versions, never a mix of old and new rows;
 * a failed job never reaches the rename and leaves the previous version current;
-* earlier versions stay readable, by number or by time (``read_as_of``);
+* earlier versions stay readable by number;
 * an append or an insert-only merge writes only the new rows: the new manifest
   lists the old folders plus one new folder;
 * a branch starts as a manifest pointing at its source's folders (no copy);
-* updates, deletes and merges rewrite only the files holding matching rows
-  and list every other file unchanged (copy-on-write at file level).
+* updates, deletes and merges write the changed table to a new folder, and the
+  new version lists that folder alone;
+* a change names the version it was computed from, and is refused if another
+  writer has committed since (``CommitConflict``).
 
 Each commit appends one row to the table's audit log with the operation and
 row counts observed while the data was written (no extra pass over the data).
@@ -29,6 +31,7 @@ import json
 import re
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +40,15 @@ from pyspark.sql import types as T
 from riverbed.operators.changes import ACTION
 from riverbed.operators.quality import Constraint, constraint_violations, guard
 from riverbed.session import (
-    list_dir, path_exists, read_text_file, rename_path, write_text_file,
+    list_dir, path_exists, read_text_file, rename_to_new, write_text_file,
 )
 
 _VERSION_RE = re.compile(r"^v(\d{8})$")
+_WRITTEN_RE = re.compile(r"/data/[0-9a-f]{32}$")        # folders made by _write_part
+
+
+def _quoted(schema: T.StructType) -> list[str]:
+    return [f"`{name}`" for name in schema.names]
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -63,6 +71,10 @@ class PublishRefused(RuntimeError):
     """A write was refused (constraint, schema or expectation); nothing changed."""
 
 
+class CommitConflict(RuntimeError):
+    """Another writer committed since the table was read; run the job again."""
+
+
 class VersionedTable:
     """A table whose versions are immutable manifests over Parquet folders under ``root``.
 
@@ -113,32 +125,15 @@ class VersionedTable:
         """Rows of one version (the current one by default)."""
         m = self.manifest(version)
         schema = T.StructType.fromJson(m["schema"])
-        if not m["parts"]:
+        # Adopted files may be partitioned by folder and need a read of their own.
+        written = [p for p in m["parts"] if _WRITTEN_RE.search(p)]
+        reads = [[p] for p in m["parts"] if p not in written] + ([written] if written else [])
+        if not reads:
             return self.spark.createDataFrame([], schema)
         # A given schema makes folders written before a schema change read
         # back with NULL in the columns they lack.
-        return self.spark.read.schema(schema).parquet(*m["parts"])
-
-    def version_as_of(self, when: _dt.datetime) -> int | None:
-        """The newest version committed at or before ``when`` (timezone-aware), or None."""
-        if when.tzinfo is None:
-            raise ValueError("give a timezone-aware time")
-        best = None
-        for entry in list_dir(self.spark, f"{self.root}/_audit"):
-            text = read_text_file(self.spark, f"{self.root}/_audit/{entry}")
-            if not text:
-                continue
-            row = json.loads(text)
-            if _dt.datetime.fromisoformat(row["committed_at"]) <= when:
-                best = max(best if best is not None else -1, int(row["version"]))
-        return best
-
-    def read_as_of(self, when: _dt.datetime) -> DataFrame:
-        """Rows as they were at ``when``: the newest version committed by then."""
-        version = self.version_as_of(when)
-        if version is None:
-            raise FileNotFoundError(f"{self.root} had no committed version at {when.isoformat()}")
-        return self.read(version)
+        rows = [self.spark.read.schema(schema).parquet(*paths).select(*_quoted(schema)) for paths in reads]
+        return reduce(DataFrame.unionByName, rows)
 
     def history(self) -> DataFrame:
         """The audit log, one row per committed version, oldest first."""
@@ -167,23 +162,29 @@ class VersionedTable:
     # -- writing -------------------------------------------------------------------
     def publish(self, df: DataFrame, operation: str,
                 counts: dict[str, Column] | None = None,
-                fixed: dict[str, int] | None = None) -> Commit:
-        """Replace the contents with ``df`` as the next version."""
+                fixed: dict[str, int] | None = None, based_on: int | None = None) -> Commit:
+        """Replace the contents with ``df`` as the next version.
+
+        ``based_on`` is the version that ``df`` was computed from; the commit is
+        refused if it is no longer the current one.
+        """
         part, schema, metrics = self._write_part(df, counts, fixed)
-        return self._commit([part], schema, operation, metrics)
+        return self._commit([part], schema, operation, metrics, based_on)
 
     def append(self, df: DataFrame, operation: str = "WRITE",
                counts: dict[str, Column] | None = None,
                fixed: dict[str, int] | None = None,
-               schema: T.StructType | None = None) -> Commit:
+               schema: T.StructType | None = None, based_on: int | None = None) -> Commit:
         """Add the rows of ``df``; only the new rows are written.
 
         ``schema`` widens the table's schema (schema evolution); by default the
-        rows must already have the table's schema.
+        rows must already have the table's schema. ``based_on`` is as in :meth:`publish`;
+        by default the table may change until the append starts.
         """
         if not self.exists():
             return self.publish(df, operation, counts, fixed)
-        current = self.manifest()
+        version = self.current_version() if based_on is None else based_on
+        current = self.manifest(version)
         table_schema = schema or T.StructType.fromJson(current["schema"])
         data_cols = [c for c in df.columns if not c.startswith("_rb_")]
         if data_cols != table_schema.fieldNames():
@@ -193,7 +194,7 @@ class VersionedTable:
         counts.setdefault("num_inserted", F.count(F.lit(1)))
         counts.setdefault("num_output_rows", F.count(F.lit(1)))
         part, _, metrics = self._write_part(df, counts, fixed)
-        return self._commit(current["parts"] + [part], table_schema, operation, metrics)
+        return self._commit(current["parts"] + [part], table_schema, operation, metrics, version)
 
     def adopt(self, paths: list[str] | str, operation: str = "CREATE") -> Commit:
         """Make existing Parquet files the next version without copying them.
@@ -208,96 +209,6 @@ class VersionedTable:
         return self._commit(paths, df.schema, operation,
                             {"num_inserted": count, "num_output_rows": count})
 
-    def rewrite_matching(self, predicate, change, operation: str,
-                         counts: dict[str, Column] | None = None) -> Commit:
-        """Apply a row-level change only to the data files holding rows that match ``predicate``.
-
-        ``change`` maps the rows of the touched files to their new rows (it may
-        carry the ``_rb_action`` bookkeeping column). Files with no matching
-        row (row-group statistics let Parquet skip most of them) stay in the
-        new manifest as they are, so a selective update or delete rewrites a
-        few files instead of the table.
-        """
-        cond = F.expr(predicate) if isinstance(predicate, str) else predicate
-        touched = self.files_of(self.read().filter(F.coalesce(cond, F.lit(False))))
-        if not touched:
-            m = self.manifest()
-            return self._commit(list(m["parts"]), T.StructType.fromJson(m["schema"]), operation,
-                                {"num_output_rows": 0})
-        return self.rewrite_files(touched, change, operation, counts)
-
-    def files_of(self, rows: DataFrame) -> set[str]:
-        """Data files (canonical paths) holding the given rows of this table.
-
-        ``rows`` must come from :meth:`read` with filters or semi joins only.
-        Only file names reach the driver.
-        """
-        paths = rows.select(F.col("_metadata.file_path").alias("f")).distinct().collect()
-        return {self._qualified(r["f"]) for r in paths}
-
-    def rewrite_files(self, touched: set[str], change, operation: str,
-                      counts: dict[str, Column] | None = None) -> Commit:
-        """Commit a version where the ``touched`` files are replaced by ``change`` of their rows.
-
-        ``change`` receives the rows of the touched files (empty when none) and
-        may add rows (inserts); every other file is kept as it is.
-        """
-        m = self.manifest()
-        schema = T.StructType.fromJson(m["schema"])
-        files = self._data_files(m["parts"])
-        keep = [f for f in files if self._qualified(f) not in touched]
-        rewrite = [f for f in files if self._qualified(f) in touched]
-        rows_in = (self.spark.read.schema(schema).parquet(*rewrite) if rewrite
-                   else self.spark.createDataFrame([], schema))
-        part, _, metrics = self._write_part(change(rows_in), counts, None)
-        return self._commit(keep + [part], schema, operation, metrics)
-
-    def _data_files(self, parts: list[str]) -> list[str]:
-        """The Parquet data files of the given folders or files (hidden files skipped)."""
-        out = []
-        for part in parts:
-            jpath = self.spark._jvm.org.apache.hadoop.fs.Path(part)
-            fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-            if fs.getFileStatus(jpath).isFile():
-                out.append(part)
-                continue
-            it = fs.listFiles(jpath, True)
-            while it.hasNext():
-                p = it.next().getPath()
-                name = p.getName()
-                if not (name.startswith("_") or name.startswith(".")):
-                    out.append(str(p))
-        return out
-
-    def _qualified(self, path: str) -> str:
-        """One spelling per file: scheme://authority/path (``file:/x`` and ``file:///x`` agree)."""
-        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        uri = fs.makeQualified(jpath).toUri()
-        return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
-
-    def compact(self, target_file_bytes: int = 256 * 1024 * 1024, min_parts: int = 2) -> Commit | None:
-        """Rewrite the current version into one data folder of right-sized files.
-
-        Appends add one folder each; after many of them, listing and planning
-        cost grows with the folder count. Compaction commits the same rows as a
-        new version (operation ``COMPACT``); earlier versions stay readable.
-        Returns None when there are fewer than ``min_parts`` folders.
-        """
-        m = self.manifest()
-        if len(m["parts"]) < min_parts:
-            return None
-        rows = self.read()
-        size = sum(self._folder_bytes(p) for p in m["parts"])
-        files = max(1, -(-size // target_file_bytes))
-        # Adaptive execution sizes the tasks; the hint only bounds the file count.
-        return self.publish(rows.repartition(files), "COMPACT")
-
-    def _folder_bytes(self, path: str) -> int:
-        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return int(fs.getContentSummary(jpath).getLength())
-
     def commit_parts(self, parts: list[str], schema: T.StructType, operation: str,
                      metrics: dict | None = None) -> Commit:
         """Commit a version made of existing data folders (e.g. a zero-copy branch)."""
@@ -321,19 +232,18 @@ class VersionedTable:
         return part, observed.schema, metrics
 
     def _commit(self, parts: list[str], schema: T.StructType, operation: str,
-                metrics: dict) -> Commit:
+                metrics: dict, based_on: int | None = None) -> Commit:
+        current = self.current_version()
+        if based_on is not None and based_on != current:
+            raise CommitConflict(f"{self.root} was at version {based_on} when it was read, now at {current}")
         staging = f"{self.root}/_staging-{uuid.uuid4().hex}"
         manifest = {"parts": parts, "schema": json.loads(schema.json()),
                     "operation": operation}
         write_text_file(self.spark, f"{staging}/manifest.json", json.dumps(manifest))
-        version = (self.current_version() if self.exists() else -1) + 1
-        taken = {int(m.group(1)) for e in list_dir(self.spark, self.root)
-                 if (m := _VERSION_RE.match(e))}
-        while version in taken:
-            version += 1
+        version = 0 if current is None else current + 1
         # The rename is the commit: it fails if another writer took the number.
-        if not rename_path(self.spark, staging, f"{self.root}/v{version:08d}"):
-            raise RuntimeError(f"concurrent commit to {self.root}; rerun the job")
+        if not rename_to_new(self.spark, staging, f"{self.root}/v{version:08d}"):
+            raise CommitConflict(f"version {version} of {self.root} was committed by another writer")
         self._append_audit(version, operation, metrics)
         self._repoint_view()
         return Commit(version, metrics)
@@ -375,7 +285,7 @@ def fingerprint(df: DataFrame) -> tuple:
     combined), so comparing two large tables costs one scan of each. Sums are
     taken as decimals, so they never overflow.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
+    cols = [x for c in df.columns for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]   # the hash skips NULL
     h1 = F.xxhash64(*cols).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("riverbed"), *cols).cast("decimal(38,0)")
     row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h1).alias("a"), F.sum(h2).alias("b")).first()
@@ -393,7 +303,7 @@ def sync_copy(source: DataFrame, target: VersionedTable) -> Commit | None:
     """
     if target.exists():
         current = target.read()
-        if current.schema == source.schema and fingerprint(current) == fingerprint(source):
+        if current.dtypes == source.dtypes and fingerprint(current) == fingerprint(source):
             return None
         return target.publish(source, "COPY")
     return target.publish(source, "CREATE")

@@ -13,6 +13,7 @@ import re
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -100,10 +101,19 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomic rename on file systems that support it (HDFS, local, ABFS)."""
-    fs, jsrc = _fs(spark, src)
-    return bool(fs.rename(jsrc, _jvm_path(spark, dst)))
+def rename_to_new(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename a folder to a name that must be free; False, and nothing moves, if it is taken."""
+    hadoop, jdst = spark._jvm.org.apache.hadoop.fs, _jvm_path(spark, dst)
+    context = hadoop.FileContext.getFileContext(jdst.toUri(), spark._jsc.hadoopConfiguration()) \
+        if jdst.toUri().getScheme() else hadoop.FileContext.getFileContext(spark._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+    try:
+        context.rename(_jvm_path(spark, src), jdst, options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
 
 
 def delete_own_path(spark: SparkSession, path: str) -> None:

@@ -53,7 +53,6 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("user_first_touch_timestamp", T.LongType()),
     T.StructField("user_id", T.StringType())])
 
-CORRUPT = "_corrupt_record"
 CLICKSTREAM_TOPIC = "clickstream"
 
 DECODED_COLUMNS = [
@@ -69,18 +68,23 @@ def payload_text(value: Column | str = "value") -> Column:
     return F.decode(v, "UTF-8")
 
 
-def parse_payload(df: DataFrame, extra_fields: str = "") -> DataFrame:
-    """Add ``payload`` (the parsed struct) and ``is_event`` to bus records."""
-    ddl = EVENT_DDL + (", " + extra_fields if extra_fields else "") + f", {CORRUPT} STRING"
-    text = payload_text("value")
-    parsed = F.from_json(text, ddl, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    out = df.withColumn("payload", parsed)
+def parse_payload(df: DataFrame, fields: str = EVENT_DDL) -> DataFrame:
+    """Add ``payload`` (the parsed struct) and ``is_event`` to bus records.
+
+    ``payload`` is NULL unless the value is one JSON object and nothing else; a
+    field of another type is NULL and does not spoil the others. ``fields`` are
+    the payload fields to read, in DDL; ``is_event`` needs ``user_id`` and
+    ``event_timestamp`` among them.
+    """
+    # In brackets, text after the object makes the whole value invalid. Exploding
+    # the result keeps the optimizer from copying the parser into every filter.
+    parsed = F.from_json(F.concat(F.lit("["), payload_text("value"), F.lit("]")), f"ARRAY<STRUCT<{fields}>>")
+    out = df.select("*", F.explode_outer(F.array(parsed)).alias("payload"))
+    out = out.withColumn("payload", F.when(F.size("payload") == 1, F.col("payload")[0]))
     p = F.col("payload")
     is_event = (F.coalesce(F.col("topic") == F.lit(CLICKSTREAM_TOPIC), F.lit(False))
-                & p.isNotNull()
-                & p.getField(CORRUPT).isNull()
-                & p.getField("user_id").isNotNull()
-                & p.getField("event_timestamp").isNotNull())
+                & F.coalesce(p.getField("user_id").isNotNull() & p.getField("event_timestamp").isNotNull(),
+                             F.lit(False)))
     return out.withColumn("is_event", is_event)
 
 
@@ -134,7 +138,7 @@ def payload_events(records: DataFrame, extra_fields: dict[str, str] | None = Non
     ``extra_fields`` maps payload field names to SQL types, e.g. ``{"app_version": "STRING"}``.
     """
     extra = extra_fields or {}
-    ddl = ", ".join(f"{k} {v}" for k, v in extra.items())
+    ddl = ", ".join([EVENT_DDL, *(f"{k} {v}" for k, v in extra.items())])
     parsed = parse_payload(records, ddl).filter("is_event")
     names = EVENT_SCHEMA.fieldNames() + list(extra)
     return parsed.select(*[F.col("payload").getField(n).alias(n) for n in names])

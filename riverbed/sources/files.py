@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.session import sql_quote
+from riverbed.streaming import writers
 
 
 def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -67,14 +68,7 @@ def load_new_files(spark: SparkSession, source: str, schema: str, target: str,
     no new file adds nothing. Returns the number of rows appended.
     """
     stream = (spark.readStream.format(fmt).schema(schema).options(**(options or {})).load(source))
-    query = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(target))
-    if not query.awaitTermination(timeout_s):
-        query.stop()
-        raise TimeoutError(f"loading {source} took longer than {timeout_s}s")
-    if query.exception():
-        raise query.exception()
-    return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
+    return writers.run(stream, writers.append_to_folder, target, checkpoint, timeout_s=timeout_s)
 
 
 def load_delimited_into(spark: SparkSession, path: str, schema: str, table: str, *,

@@ -20,7 +20,7 @@ same stages continuously instead.
 
 from __future__ import annotations
 
-import json
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,7 @@ from riverbed.operators.tables import VersionedTable
 from riverbed.plans.health import (
     SILVER_RULES, daily_patient_average, joined_readings, silver_columns,
 )
-from riverbed.session import list_dir, path_exists, write_text_file
+from riverbed.session import list_dir, path_exists, unique_name
 from riverbed.sources.ingest import IngestSpec, ingest_stream
 from riverbed.streaming import writers
 
@@ -45,9 +45,6 @@ SILVER_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()), T.StructField("time", T.TimestampType()),
     T.StructField("heartrate", T.DoubleType())])
 
-# Name of the observed rule counts of the silver stage in stream progress reports.
-RULE_METRICS = "silver_rules"
-
 
 @dataclass
 class RefreshReport:
@@ -69,6 +66,7 @@ class HeartRatePipeline:
         self.bronze_path = f"{self.root}/bronze"
         self.silver_path = f"{self.root}/silver"
         self.gold = VersionedTable(spark, f"{self.root}/gold")
+        self.observed = unique_name("silver_rules")     # names this pipeline's counts in batch reports
         self.spec = IngestSpec(fmt=landing_format, schema_dir=f"{self.root}/_schemas/bronze",
                                hints=READING_HINTS, columns=READING_COLUMNS)
 
@@ -89,22 +87,19 @@ class HeartRatePipeline:
         joined = joined_readings(bronze, self.patients)
         counts = [F.count(F.lit(1)).alias("checked")]
         counts += [F.count_if(~r.holds()).alias(f"failed_{r.name}") for r in SILVER_RULES]
-        observed = joined.observe(RULE_METRICS, *counts)
+        observed = joined.observe(self.observed, *counts)
         return silver_columns(enforce(observed, SILVER_RULES))
 
-    def _record_rule_counts(self, progress: list[dict]) -> dict:
-        """Store each batch's rule counts once (keyed by batch id); return this run's totals."""
-        totals: dict[str, int] = {}
-        for p in progress:
-            metrics = (p.get("observedMetrics") or {}).get(RULE_METRICS)
-            if not metrics:
-                continue
-            metrics = metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
-            path = f"{self.root}/_rule_metrics/batch-{int(p['batchId']):012d}.json"
-            write_text_file(self.spark, path, json.dumps({"batch_id": p["batchId"], **metrics}))
-            for k, v in metrics.items():
-                totals[k] = totals.get(k, 0) + int(v)
-        return totals
+    def _rule_reports(self, totals: Counter | None = None) -> writers.BatchReports:
+        """Stores the rule counts of each silver batch as it finishes, and adds them to ``totals``."""
+        store = writers.store_metrics(self.spark, self.observed, f"{self.root}/_rule_metrics")
+
+        def on_batch(progress) -> None:
+            store(progress)
+            if totals is not None and self.observed in (progress.observedMetrics or {}):
+                totals.update(progress.observedMetrics[self.observed].asDict())
+
+        return writers.BatchReports(self.spark, on_batch)
 
     def rule_metrics(self) -> DataFrame:
         """Rule counts over every silver batch so far: rule, action, passed, failed."""
@@ -131,13 +126,13 @@ class HeartRatePipeline:
         bronze_rows = writers.run(self.bronze_stream(max_files_per_trigger), writers.append_to_folder,
                                   self.bronze_path, self._ck("bronze"), trigger=trigger,
                                   timeout_s=timeout_s)
-        silver_rows, progress = writers.run_with_progress(
-            self.silver_stream(), writers.append_to_folder, self.silver_path, self._ck("silver"),
-            trigger=trigger, timeout_s=timeout_s)
-        rule_counts = self._record_rule_counts(progress)
+        rule_counts: Counter = Counter()
+        with self._rule_reports(rule_counts):
+            silver_rows = writers.run(self.silver_stream(), writers.append_to_folder, self.silver_path,
+                                      self._ck("silver"), trigger=trigger, timeout_s=timeout_s)
         writers.run(self.gold_stream(), writers.complete_to_table, self.gold,
                     self._ck("gold"), trigger=trigger, timeout_s=timeout_s)
-        return RefreshReport(bronze_rows, silver_rows, self.gold.current_version(), rule_counts)
+        return RefreshReport(bronze_rows, silver_rows, self.gold.current_version(), dict(rule_counts))
 
     # -- continuous mode -----------------------------------------------------------
     def start(self, trigger: str = "10 seconds") -> list:
@@ -151,6 +146,7 @@ class HeartRatePipeline:
         """
         if not path_exists(self.spark, f"{self.gold.root}/_audit"):
             self.refresh()
+        self._reports = self._rule_reports().__enter__()
         self._running = [
             writers.append_to_folder(self.bronze_stream(), self.bronze_path, self._ck("bronze"),
                                      trigger=trigger),
@@ -168,6 +164,9 @@ class HeartRatePipeline:
     def stop(self) -> None:
         for query in getattr(self, "_running", []):
             query.stop()
+            self._reports.wait_for_last(query)
+        if getattr(self, "_running", []):
+            self._reports.__exit__()
         self._running = []
 
     def bronze(self) -> DataFrame:
@@ -179,12 +178,13 @@ class HeartRatePipeline:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet table file of ``data_dir`` read as a stream (only that file is picked up)."""
+    """A Parquet table of ``data_dir``, a single file or a folder of files, read as a stream."""
     schema = spark.read.parquet(f"{data_dir}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    # A stream takes a single file only by way of a pattern; this one matches the table alone.
+    return reader.parquet(f"{data_dir}/{name}.parque[t]")
 
 
 def count_per_key(stream: DataFrame, key: str, counted: str, alias: str) -> DataFrame:

@@ -13,13 +13,18 @@
 
 from __future__ import annotations
 
+import json
 import threading
+from collections import defaultdict
+from collections.abc import Callable
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from riverbed.operators.tables import VersionedTable
+from riverbed.session import write_text_file
 
 
 @contextmanager
@@ -78,10 +83,60 @@ def complete_to_table(df: DataFrame, table: VersionedTable, checkpoint: str,
         return _trigger(writer, trigger).start()
 
 
-def foreach_batch(df: DataFrame, handler, checkpoint: str,
-                  trigger: str | dict = "availableNow", output_mode: str = "append",
-                  partitions: int | None = None) -> StreamingQuery:
-    writer = (df.writeStream.outputMode(output_mode).foreachBatch(handler)
+class BatchReports(StreamingQueryListener):
+    """Hands each micro-batch's report to ``on_batch`` as the batch finishes.
+
+    A query itself keeps only its latest reports, so counts over a whole run
+    are added up here. Use it as a context around the start of a query; the
+    handler sees the reports of every query of the session.
+    """
+
+    def __init__(self, spark: SparkSession, on_batch: Callable[[StreamingQueryProgress], None]):
+        self.spark, self.on_batch = spark, on_batch
+        self.ended: dict[str, threading.Event] = defaultdict(threading.Event)
+
+    def __enter__(self) -> "BatchReports":
+        self.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.spark.streams.removeListener(self)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.on_batch(event.progress)
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+    def wait_for_last(self, query: StreamingQuery, timeout_s: float = 60) -> None:
+        """Wait until all reports of a query that has stopped have been handed over."""
+        if not self.ended[str(query.runId)].wait(timeout_s):
+            raise TimeoutError(f"the reports of stream {query.id} did not arrive in {timeout_s}s")
+
+
+def store_metrics(spark: SparkSession, name: str, folder: str) -> Callable[[StreamingQueryProgress], None]:
+    """A handler that keeps the observed metrics ``name`` of each batch as a small JSON file in ``folder``.
+
+    Files are named by batch, so a batch that is run again replaces its own counts.
+    """
+    def store(progress: StreamingQueryProgress) -> None:
+        metrics = (progress.observedMetrics or {}).get(name)
+        if metrics is not None:
+            write_text_file(spark, f"{folder}/batch-{progress.batchId:012d}.json",
+                            json.dumps({"batch_id": progress.batchId, **metrics.asDict()}))
+    return store
+
+
+def call_on_new_rows(df: DataFrame, refresh: Callable[[], None], checkpoint: str,
+                     trigger: str | dict = "availableNow", partitions: int | None = None) -> StreamingQuery:
+    """Call ``refresh`` once for each micro-batch of new rows; one that failed is called again."""
+    writer = (df.writeStream.foreachBatch(lambda batch, batch_id: refresh())
               .option("checkpointLocation", checkpoint))
     with shuffle_partitions_at_start(df, partitions):
         return _trigger(writer, trigger).start()
@@ -107,8 +162,8 @@ def drain(query: StreamingQuery, timeout_s: float = 600) -> None:
         raise error[0]
 
 
-def wait(query: StreamingQuery, timeout_s: float = 600, stop_when_idle: bool = False) -> int:
-    """Wait for ``query``; return the rows it read.
+def wait(query: StreamingQuery, timeout_s: float = 600, stop_when_idle: bool = False) -> None:
+    """Wait for ``query`` to finish; raise what it failed with.
 
     A query with ``availableNow``/``once`` stops by itself. For interval
     triggers, ``stop_when_idle`` waits until everything available is
@@ -126,19 +181,18 @@ def wait(query: StreamingQuery, timeout_s: float = 600, stop_when_idle: bool = F
     exc = query.exception()
     if exc is not None:
         raise exc
-    return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
 
 
 def run(df: DataFrame, sink, *args, timeout_s: float = 600, trigger: str | dict = "availableNow",
         **kwargs) -> int:
-    """Start ``sink(df, *args, trigger=...)`` and wait for it (see :func:`wait`)."""
-    return run_with_progress(df, sink, *args, timeout_s=timeout_s, trigger=trigger, **kwargs)[0]
+    """Start ``sink(df, *args, trigger=...)``, wait for it (see :func:`wait`); return the rows it read."""
+    rows: dict[str, int] = defaultdict(int)
 
+    def add(progress: StreamingQueryProgress) -> None:
+        rows[str(progress.runId)] += progress.numInputRows
 
-def run_with_progress(df: DataFrame, sink, *args, timeout_s: float = 600,
-                      trigger: str | dict = "availableNow", **kwargs) -> tuple[int, list[dict]]:
-    """Like :func:`run`, also returning the progress reports of the micro-batches it ran."""
-    query = sink(df, *args, trigger=trigger, **kwargs)
-    idle_stop = trigger not in ("availableNow", "once")
-    rows = wait(query, timeout_s, stop_when_idle=idle_stop)
-    return rows, list(query.recentProgress)
+    with BatchReports(df.sparkSession, add) as listener:
+        query = sink(df, *args, trigger=trigger, **kwargs)
+        wait(query, timeout_s, stop_when_idle=trigger not in ("availableNow", "once"))
+        listener.wait_for_last(query)
+    return rows[str(query.runId)]

@@ -67,3 +67,19 @@ def test_payload_events_carry_extra_fields_on_request(spark):
     ev = bus.payload_events(_records(spark), {"app_version": "STRING"})
     assert ev.columns[-1] == "app_version"
     assert sorted(r["app_version"] or "" for r in ev.collect()) == ["", "", "2"]
+
+
+def test_an_event_is_any_valid_object_with_user_and_time_whatever_its_other_fields(spark):
+    good = _payload()
+    values = {0: _payload(items="bad"), 1: _payload(geo={"city": {"a": 1}, "state": "TX"}), 2: good + b" trailing",
+              3: good + b"}", 4: good + b"  ", 5: good + b"," + good, 6: _payload(event_timestamp="soon")}
+    rows = [(b"k", offset, 0, 1000, "clickstream", value) for offset, value in values.items()]
+    result = decode_bus_dump(spark.createDataFrame(rows, RAW), new_work_dir(spark, "odd_fields"))
+    assert sorted(e["offset"] for e in result.events.collect()) == [0, 1, 4]
+    assert result.quarantined_count == 4
+
+
+def test_a_payload_is_parsed_once(spark, sf001):
+    records = spark.read.parquet(f"{sf001}/bus_records.parquet")
+    for events in (bus.payload_events(records), bus.decode_events(records)):
+        assert events._jdf.queryExecution().executedPlan().toString().count("from_json") == 1

@@ -14,73 +14,69 @@ from riverbed.operators.changes import (
 from riverbed.operators.tables import VersionedTable
 from riverbed.session import new_work_dir
 
-STUDENTS = "id INT, name STRING, value DOUBLE"
+STOCK = "id INT, name STRING, value DOUBLE"
 
 
 def _values(df):
     return {r["id"]: r["value"] for r in df.collect()}
 
 
-def test_student_update_delete_merge(spark):
-    rows = [(1, "Yve", 1.0), (2, "Omar", 2.5), (3, "Elia", 3.3),
-            (4, "Ted", 4.7), (5, "Tiffany", 5.5), (6, "Vini", 6.3)]
-    table = VersionedTable(spark, new_work_dir(spark, "students"))
-    table.publish(spark.createDataFrame(rows, STUDENTS), "CREATE")
+def test_each_change_is_a_version_that_can_be_read_back(spark):
+    table = VersionedTable(spark, new_work_dir(spark, "stock"))
+    table.publish(spark.createDataFrame([(1, "bolt", 10.0), (2, "nut", 20.0), (3, "gear", None)], STOCK), "CREATE")
+    changes.update_table(table, {"value": "value * 2", "name": "concat(name, value)"}, "name = 'nut'")
+    assert {r["name"]: r["value"] for r in table.read().collect()} == {"bolt": 10.0, "nut20.0": 40.0, "gear": None}
+    changes.delete_from(table, "value >= 40")          # NULL is not true, so the gear stays
+    assert _values(table.read()) == {1: 10.0, 3: None}
+    assert table.versions() == [0, 1, 2]
+    assert _values(table.read(0)) == {1: 10.0, 2: 20.0, 3: None}
 
-    changes.publish_changes(table, changes.update(table.read(), {"value": "value + 1"},
-                                                  "name LIKE 'T%'"), "UPDATE")
-    assert _values(table.read()) == {1: 1.0, 2: 2.5, 3: 3.3, 4: 5.7, 5: 6.5, 6: 6.3}
-
-    changes.publish_changes(table, changes.delete(table.read(), "value > 6"), "DELETE")
-    assert _values(table.read()) == {1: 1.0, 2: 2.5, 3: 3.3, 4: 5.7}
 
+def test_tagged_feed_counts_each_action_and_ignores_unmatched_updates(spark):
+    table = VersionedTable(spark, new_work_dir(spark, "feed"))
+    table.publish(spark.createDataFrame([(1, "bolt", 10.0), (2, "nut", 20.0), (3, "gear", 30.0)], STOCK), "CREATE")
     feed = spark.createDataFrame(
-        [(2, "Omar", 15.2, "update"), (3, "", None, "delete"),
-         (7, "Blue", 7.7, "insert"), (11, "Diya", 8.8, "update")],
-        STUDENTS + ", type STRING")
-    spec = MergeSpec(on=["id"],
-                     matched=[WhenMatched("update", "s.type = 'update'", "*"),
-                              WhenMatched("delete", "s.type = 'delete'")],
-                     not_matched=[WhenNotMatched("s.type = 'insert'", "*")])
-    commit = merge_into(table, feed, spec)
-    assert _values(table.read()) == {1: 1.0, 2: 15.2, 4: 5.7, 7: 7.7}
-    assert (commit.metrics["num_updated"], commit.metrics["num_deleted"],
-            commit.metrics["num_inserted"]) == (1, 1, 1)
-    # Every change is a version; the first one is still readable.
-    assert table.versions() == [0, 1, 2, 3]
-    assert _values(table.read(0))[4] == 4.7
-
-
-def test_bean_accumulating_merge_counts(spark):
-    beans = "name STRING, color STRING, grams FLOAT, delicious BOOLEAN"
-    target = spark.createDataFrame(
-        [("black", "black", 500.0, True), ("lentils", "brown", 1000.0, True),
-         ("jelly", "rainbow", 42.5, False), ("pinto", "brown", 1500.0, True),
-         ("green", "green", 178.3, True)], beans)
-    source = spark.createDataFrame(
-        [("black", "black", 60.5, True), ("lentils", "green", 500.0, True),
-         ("kidney", "red", 387.2, True), ("castor", "brown", 25.0, False)], beans)
-    table = VersionedTable(spark, new_work_dir(spark, "beans"))
-    table.publish(target, "CREATE")
-    spec = MergeSpec(on=["name", "color"],
-                     matched=[WhenMatched("update", None, {"grams": "t.grams + s.grams"})],
-                     not_matched=[WhenNotMatched("s.delicious", "*")])
-    commit = merge_into(table, source, spec)
-    got = {(r["name"], r["color"]): round(r["grams"], 1) for r in table.read().collect()}
-    assert got == {("black", "black"): 560.5, ("lentils", "brown"): 1000.0,
-                   ("jelly", "rainbow"): 42.5, ("pinto", "brown"): 1500.0,
-                   ("green", "green"): 178.3, ("lentils", "green"): 500.0,
-                   ("kidney", "red"): 387.2}
-    m = commit.metrics
-    assert (m["num_updated"], m["num_inserted"], m["num_deleted"], m["num_output_rows"]) == (1, 2, 0, 3)
-    hist = {r["version"]: r for r in table.history().collect()}
-    assert hist[1]["operation"] == "MERGE" and hist[1]["num_output_rows"] == 3
+        [(1, "bolt", 11.0, "update"), (2, None, None, "delete"), (4, "cam", 4.0, "insert"), (5, "pin", 5.0, "update")],
+        STOCK + ", op STRING")
+    commit = merge_into(table, feed, MergeSpec(
+        on=["id"], matched=[WhenMatched("update", "s.op = 'update'", "*"), WhenMatched("delete", "s.op = 'delete'")],
+        not_matched=[WhenNotMatched("s.op = 'insert'", "*")]))
+    assert _values(table.read()) == {1: 11.0, 3: 30.0, 4: 4.0}
+    assert commit.metrics == {"num_updated": 1, "num_inserted": 1, "num_deleted": 1, "num_output_rows": 2}
+    last = table.history().collect()[-1]
+    assert (last["operation"], last["num_output_rows"]) == ("MERGE", 2)
+
+
+def test_accumulating_merge_matches_on_two_columns(spark):
+    shelf = "aisle INT, item STRING, units INT"
+    target = spark.createDataFrame([(1, "tea", 5), (2, "tea", 7)], shelf)
+    source = spark.createDataFrame([(2, "tea", 3), (1, "rice", 4), (3, "rice", -1)], shelf)
+    got = apply_changes(merge(target, source, MergeSpec(
+        on=["aisle", "item"], matched=[WhenMatched("update", None, {"units": "t.units + s.units"})],
+        not_matched=[WhenNotMatched("s.units > 0", "*")])))
+    assert sorted(map(tuple, got.collect())) == [(1, "rice", 4), (1, "tea", 5), (2, "tea", 10)]
+
+
+def test_a_merge_computes_its_source_once(spark):
+    table = VersionedTable(spark, new_work_dir(spark, "once"))
+    table.publish(spark.createDataFrame([(i, "x", 0.0) for i in range(5)], STOCK), "CREATE")
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    source = spark.range(3, 8).selectExpr("cast(id AS INT) AS id", "'y' AS name", "1D AS value").mapInArrow(count, STOCK)
+    merge_into(table, source, MergeSpec(on=["id"], matched=[WhenMatched()], not_matched=[WhenNotMatched()]))
+    assert computed.value == 5
+    assert _values(table.read()) == {0: 0.0, 1: 0.0, 2: 0.0, 3: 1.0, 4: 1.0, 5: 1.0, 6: 1.0, 7: 1.0}
 
 
 def test_ambiguous_merge_fails_and_leaves_table(spark):
     table = VersionedTable(spark, new_work_dir(spark, "ambiguous"))
-    table.publish(spark.createDataFrame([(1, "a", 1.0)], STUDENTS), "CREATE")
-    source = spark.createDataFrame([(1, "b", 2.0), (1, "c", 3.0)], STUDENTS)
+    table.publish(spark.createDataFrame([(1, "a", 1.0)], STOCK), "CREATE")
+    source = spark.createDataFrame([(1, "b", 2.0), (1, "c", 3.0)], STOCK)
     spec = MergeSpec(on=["id"], matched=[WhenMatched("update", None, "*")])
     with pytest.raises(AmbiguousMerge):
         merge_into(table, source, spec)
@@ -89,8 +85,8 @@ def test_ambiguous_merge_fails_and_leaves_table(spark):
 
 
 def test_null_keys_never_match_and_null_predicates_leave_rows(spark):
-    target = spark.createDataFrame([(None, "n", 1.0), (2, None, 2.0)], STUDENTS)
-    source = spark.createDataFrame([(None, "n", 9.0)], STUDENTS)
+    target = spark.createDataFrame([(None, "n", 1.0), (2, None, 2.0)], STOCK)
+    source = spark.createDataFrame([(None, "n", 9.0)], STOCK)
     out = apply_changes(merge(target, source, MergeSpec(
         on=["id"], matched=[WhenMatched("update", None, "*")],
         not_matched=[WhenNotMatched(None, "*")])))
@@ -104,8 +100,8 @@ def test_null_keys_never_match_and_null_predicates_leave_rows(spark):
 
 def test_insert_only_merge_writes_only_new_rows_and_is_idempotent(spark):
     table = VersionedTable(spark, new_work_dir(spark, "insert_only"))
-    table.publish(spark.createDataFrame([(1, "a", 1.0), (1, "a", 1.0)], STUDENTS), "CREATE")
-    source = spark.createDataFrame([(1, "x", 5.0), (2, "b", 2.0), (2, "b", 2.0)], STUDENTS)
+    table.publish(spark.createDataFrame([(1, "a", 1.0), (1, "a", 1.0)], STOCK), "CREATE")
+    source = spark.createDataFrame([(1, "x", 5.0), (2, "b", 2.0), (2, "b", 2.0)], STOCK)
     spec = MergeSpec(on=["id"], not_matched=[WhenNotMatched(None, "*")])
     first = merge_into(table, source, spec)
     assert first.metrics["num_inserted"] == 2        # the source is not deduplicated
@@ -153,21 +149,3 @@ def test_merge_matches_row_model(spark, target, source):
     got = apply_changes(merge(spark.createDataFrame(target, schema),
                               spark.createDataFrame(source, schema), spec))
     assert sorted(((r["k"], r["v"]) for r in got.collect()), key=repr) == _model_merge(target, source)
-
-
-def test_merge_rewrites_only_files_with_matching_keys(spark):
-    table = VersionedTable(spark, new_work_dir(spark, "merge_cow"))
-    table.publish(spark.createDataFrame([(1, "a", 1.0), (2, "b", 2.0)], STUDENTS).coalesce(1), "CREATE")
-    table.append(spark.createDataFrame([(3, "c", 3.0), (None, "n", 0.0)], STUDENTS).coalesce(1))
-    table.append(spark.createDataFrame([(5, "e", 5.0)], STUDENTS).coalesce(1))
-    files_before = table._data_files(table.manifest()["parts"])
-    feed = spark.createDataFrame([(3, "c", 30.0, "update"), (9, "z", 9.0, "insert"), (None, "q", 1.0, "insert")],
-                                 STUDENTS + ", type STRING")
-    spec = MergeSpec(on=["id"], matched=[WhenMatched("update", "s.type = 'update'", "*")],
-                     not_matched=[WhenNotMatched("s.type = 'insert'", "*")])
-    expected = apply_changes(merge(table.read(), feed, spec)).collect()
-    commit = merge_into(table, feed, spec)
-    kept = [p for p in table.manifest()["parts"] if p in files_before]
-    assert len(kept) == 2                                   # files of ids 1, 2 and 5 untouched
-    assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(map(tuple, expected), key=repr)
-    assert (commit.metrics["num_updated"], commit.metrics["num_inserted"]) == (1, 2)

@@ -31,9 +31,9 @@ def test_no_python_or_cartesian_nodes(spark, sf001, job):
 
 def test_merge_plan_has_no_cartesian_product(spark, sf001):
     t = load_table(spark, sf001, "shoppers")
-    s = load_table(spark, sf001, "shopper_updates")
+    s = load_table(spark, sf001, "shopper_updates").dropDuplicates(["user_id"])
     out = merge(t, s, MergeSpec(on=["user_id"], matched=[WhenMatched("update", None, "*")],
-                                not_matched=[WhenNotMatched(None, "*")]), check_ambiguity=False)
+                                not_matched=[WhenNotMatched(None, "*")]))
     plan = _plan(out)
     assert not any(bad in plan for bad in FORBIDDEN)
 
@@ -52,23 +52,30 @@ def test_filters_reach_the_parquet_scan_and_columns_are_pruned(spark, sf001):
     assert "ReadSchema: struct<customer_id:string,customer_name:string,city:string>" in text
 
 
-def test_lookup_broadcast_only_under_the_limit(spark, sf001):
-    from riverbed.operators.joins import estimated_size, join_lookup
+@pytest.fixture
+def nothing_is_small(spark):
+    """Keeps the planner from broadcasting any table."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_lookup_broadcast_only_if_the_planner_finds_it_small(spark, sf001):
+    from riverbed.operators.joins import join_lookup
 
     facts = load_table(spark, sf001, "heart_recordings")
     patients = load_table(spark, sf001, "patients").select("mrn", "name")
-    assert estimated_size(patients) > 0
     small = _plan(join_lookup(facts, patients, "mrn"))
     assert "BroadcastHashJoin" in small
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        big = _plan(join_lookup(facts, patients, "mrn", limit_bytes=1))
+        big = _plan(join_lookup(facts, patients, "mrn"))
         assert "BroadcastHashJoin" not in big and "SortMergeJoin" in big
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_salted_join_equals_plain_join_and_spreads_a_hot_key(spark):
+def test_salted_join_equals_plain_join_and_spreads_a_hot_key(spark, nothing_is_small):
     from riverbed.operators.joins import join_lookup
 
     # Made-up readings: key 1 holds most rows; key 3 has no lookup row; one NULL key.
@@ -76,8 +83,8 @@ def test_salted_join_equals_plain_join_and_spreads_a_hot_key(spark):
     lookup = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2")], "k INT, name STRING")
     for how in ("inner", "left"):
         plain = facts.join(lookup, "k", how)
-        salted = join_lookup(facts, lookup, "k", how, limit_bytes=0, salt_buckets=4)
+        salted = join_lookup(facts, lookup, "k", how, salt_buckets=4)
         assert salted.columns == plain.columns
         assert salted.exceptAll(plain).isEmpty() and plain.exceptAll(salted).isEmpty()
-    hot = join_lookup(facts, lookup, "k", "inner", limit_bytes=0, salt_buckets=4)
+    hot = join_lookup(facts, lookup, "k", "inner", salt_buckets=4)
     assert "_rb_salt" in _plan(hot)

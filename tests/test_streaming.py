@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.plans.health import daily_patient_average, enrich_readings
+from riverbed.plans.retail import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, clean_orders
 from riverbed.session import new_work_dir
 from riverbed.sources.files import load_new_files
 from riverbed.sources.ingest import IngestSpec, ingest_batch, rescue_json_lines
-from riverbed.streaming.medallion import HeartRatePipeline
-from riverbed.streaming.retail_flow import ingest_raw
+from riverbed.streaming import writers
+from riverbed.streaming.jobs import orders_to_silver
+from riverbed.streaming.medallion import HeartRatePipeline, stream_table
+from riverbed.streaming.retail_flow import RetailOrderFlow, ingest_raw
 
 READINGS = "device_id INT, mrn BIGINT, time DOUBLE, heartrate DOUBLE, landing_file STRING"
 
@@ -101,7 +105,11 @@ def test_salted_stream_static_join_equals_batch_join(spark):
     _land(spark, rows, f"{root}/landing")
     patients = spark.createDataFrame([(10, "Ana"), (11, "Bo")], "mrn BIGINT, name STRING")
     stream = spark.readStream.schema(READINGS).json(f"{root}/landing")
-    joined = join_lookup(stream, patients, "mrn", "inner", limit_bytes=0, salt_buckets=4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_lookup(stream, patients, "mrn", "inner", salt_buckets=4)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     writers.run(joined, writers.append_to_folder, f"{root}/out", f"{root}/ck")
     got = spark.read.parquet(f"{root}/out")
     expected = spark.createDataFrame(rows, READINGS).join(patients, "mrn")
@@ -162,3 +170,75 @@ def test_rescue_keeps_lines_the_parser_cannot_split(spark):
     assert got == {"1": None, "2": "2,Bo,Elko,EXTRA", "3": "3,Cy"}
     n = ingest_raw(spark, f"{root}/landing", spec, f"{root}/raw", f"{root}/ck")
     assert n == 3 and spark.read.parquet(f"{root}/raw").columns == ["id", "name", "city", "_rescued_data"]
+
+
+def _orders(spark, numbers):
+    """Made-up orders of one customer in Los Angeles."""
+    return spark.createDataFrame([(7, "Ann", "1", "1690000000", n, [("USD", "p", "thing", 5, 2, "pcs")]) for n in numbers],
+                                 "customer_id BIGINT, customer_name STRING, number_of_line_items STRING, "
+                                 "order_datetime STRING, order_number BIGINT, ordered_products "
+                                 "ARRAY<STRUCT<curr STRING, id STRING, name STRING, price BIGINT, qty BIGINT, unit STRING>>")
+
+
+def test_table_streams_read_a_folder_of_files_like_a_single_file(spark, sf001):
+    root = new_work_dir(spark, "folders")
+    table = spark.read.parquet(f"{sf001}/heart_recordings.parquet")
+    table.repartition(5).write.parquet(f"{root}/heart_recordings.parquet")
+    table.limit(3).write.parquet(f"{root}/heart_recordings_old.parquet")           # another table beside it
+    counts = {}
+    for data_dir in (sf001, root):
+        writers.run(stream_table(spark, data_dir, "heart_recordings"), writers.append_to_folder,
+                    f"{root}/out-{len(counts)}", f"{root}/ck-{len(counts)}")
+        counts[data_dir] = spark.read.parquet(f"{root}/out-{len(counts)}").groupBy("device_id").count()
+    assert counts[sf001].exceptAll(counts[root]).isEmpty() and counts[root].exceptAll(counts[sf001]).isEmpty()
+
+
+def test_counts_are_whole_with_more_batches_than_spark_keeps_reports_of(spark):
+    root = new_work_dir(spark, "many_batches")
+    for i in range(6):
+        _orders(spark, [i, None]).write.json(f"{root}/landing/{i}")
+    schema = _orders(spark, []).schema
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").json(f"{root}/landing/*")
+              .observe("seen_orders", F.count(F.lit(1)).alias("orders")))
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        with writers.BatchReports(spark, writers.store_metrics(spark, "seen_orders", f"{root}/counts")):
+            rows = writers.run(stream, writers.append_to_folder, f"{root}/out", f"{root}/ck")
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert rows == 12
+    assert spark.read.json(f"{root}/counts").agg(F.sum("orders")).first()[0] == 12
+
+
+def test_retail_refresh_completes_gold_after_a_stop_between_silver_and_gold(spark):
+    root = new_work_dir(spark, "stopped_flow")
+    customers = spark.createDataFrame([("7", "Ann")], "customer_id STRING, customer_name STRING").select(
+        "*", *(F.lit("Los Angeles" if c == "city" else "x").alias(c) for c in CUSTOMER_ATTRIBUTES))
+    _orders(spark, [1]).write.json(f"{root}/landing")
+    flow = RetailOrderFlow(spark, f"{root}/landing", customers, root, cities=["Los Angeles"])
+    flow.refresh()
+    _orders(spark, [2, 3]).write.mode("append").json(f"{root}/landing")
+    writers.run(clean_orders(flow.orders_stream(), customers), writers.append_to_folder, flow.silver_path,
+                f"{root}/_checkpoints/silver")                                      # and then it stops
+    assert flow.gold().first()["product_count"] == 1
+    flow.refresh()
+    assert flow.gold().first()["product_count"] == 3
+
+
+def test_dropped_orders_are_counted(spark):
+    root = new_work_dir(spark, "dropped")
+    _orders(spark, [1, None, 3]).write.parquet(f"{root}/retail_sales_orders.parquet")
+    spark.createDataFrame([], ", ".join(f"{c} STRING" for c in CUSTOMER_COLUMNS)).write.parquet(
+        f"{root}/retail_customers.parquet")
+    assert spark.read.parquet(orders_to_silver(spark, root, f"{root}/run")).count() == 2
+    stored = spark.read.json(f"{root}/run/counts").first()
+    assert (stored["orders"], stored["dropped"]) == (3, 1)
+
+
+def test_rescue_keeps_misfits_inside_nested_fields(spark):
+    schema = _orders(spark, []).schema
+    line = ('{"order_number": 1, "ordered_products": [{"id": "a", "price": "cheap"}, {"id": "b", "price": 2, "colour": "red"}]}')
+    row = rescue_json_lines(spark.createDataFrame([(line,)], "value STRING"), schema).first()
+    assert [p["price"] for p in row["ordered_products"]] == [None, 2]
+    lost = json.loads(json.loads(row["_rescued_data"])["ordered_products"])
+    assert {at: json.loads(part) for at, part in lost.items()} == {"0": {"price": "cheap"}, "1": {"colour": "red"}}

@@ -5,9 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from riverbed.operators.changes import (
+    MergeSpec, WhenMatched, WhenNotMatched, delete_from, merge_into, update_table,
+)
 from riverbed.operators.quality import Constraint
-from riverbed.operators.tables import PublishRefused, VersionedTable, sync_copy
-from riverbed.session import new_work_dir
+from riverbed.operators.tables import CommitConflict, PublishRefused, VersionedTable, sync_copy
+from riverbed.session import new_work_dir, rename_to_new, write_text_file
 
 SCHEMA = "id INT, v STRING"
 
@@ -72,20 +75,6 @@ def test_append_widens_schema_on_request(spark):
     assert rows == [(1, "a", None), (2, "b", "x")]
 
 
-def test_compact_keeps_rows_and_history(spark):
-    table = VersionedTable(spark, new_work_dir(spark, "compact"))
-    table.publish(spark.createDataFrame([(1, "a")], SCHEMA), "CREATE")
-    for i in range(2, 5):
-        table.append(spark.createDataFrame([(i, "x"), (i, "x")], SCHEMA))
-    before = sorted(map(tuple, table.read().collect()))
-    assert len(table.manifest()["parts"]) == 4
-    commit = table.compact()
-    assert commit is not None and len(table.manifest()["parts"]) == 1
-    assert sorted(map(tuple, table.read().collect())) == before
-    assert sorted(map(tuple, table.read(commit.version - 1).collect())) == before
-    assert table.compact() is None
-
-
 def test_fingerprint_is_order_free_and_sees_swapped_values(spark):
     from riverbed.operators.tables import fingerprint
 
@@ -98,56 +87,61 @@ def test_fingerprint_is_order_free_and_sees_swapped_values(spark):
     assert fingerprint(a) != fingerprint(with_null)
 
 
-def test_read_as_of_a_time(spark):
-    import datetime as dt
-    import time
-
-    table = VersionedTable(spark, new_work_dir(spark, "as_of"))
-    before = dt.datetime.now(dt.timezone.utc)
-    time.sleep(0.05)
-    table.publish(spark.createDataFrame([(1, "a")], SCHEMA), "CREATE")
-    between = dt.datetime.now(dt.timezone.utc)
-    time.sleep(0.05)
-    table.append(spark.createDataFrame([(2, "b")], SCHEMA))
-    assert table.version_as_of(before) is None
-    assert table.version_as_of(between) == 0
-    assert [tuple(r) for r in table.read_as_of(between).collect()] == [(1, "a")]
-    assert table.read_as_of(dt.datetime.now(dt.timezone.utc)).count() == 2
-    with pytest.raises(ValueError):
-        table.version_as_of(dt.datetime.now())
-
-
-def test_selective_delete_and_update_rewrite_only_touched_files(spark):
-    from riverbed.operators.changes import delete_from, update_table
-
-    table = VersionedTable(spark, new_work_dir(spark, "cow"))
-    table.publish(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA).coalesce(1), "CREATE")
-    table.append(spark.createDataFrame([(10, "x"), (11, "y")], SCHEMA).coalesce(1))
-    table.append(spark.createDataFrame([(20, "p"), (21, None)], SCHEMA).coalesce(1))
-    before_files = table._data_files(table.manifest()["parts"])
-    commit = delete_from(table, "id >= 10 AND id < 20")
-    assert commit.metrics["num_deleted"] == 2
-    after = table.manifest()["parts"]
-    # The two untouched files are kept as they are; one new folder holds the rewrite.
-    assert len([p for p in after if p in before_files]) == 2
-    assert sorted(r["id"] for r in table.read().collect()) == [1, 2, 20, 21]
-    commit = update_table(table, {"v": "upper(v)"}, "v = 'p'")
-    assert commit.metrics["num_updated"] == 1
-    assert sorted(tuple(r) for r in table.read().collect()) == [(1, "a"), (2, "b"), (20, "P"), (21, None)]
-    assert delete_from(table, "id > 100").metrics["num_output_rows"] == 0
-    assert table.read().count() == 4 and table.read(0).count() == 2
-
-
-def test_delete_on_a_branch_leaves_the_source_files_and_rows(spark):
-    from riverbed.operators.changes import delete_from
-
-    root = new_work_dir(spark, "branch_cow")
+def test_copy_sees_a_value_move_between_columns_and_ignores_nullability(spark):
+    pair = "a STRING, b STRING"
+    copy = VersionedTable(spark, new_work_dir(spark, "moved"))
+    assert sync_copy(spark.createDataFrame([("x", None)], pair), copy) is not None
+    assert sync_copy(spark.createDataFrame([(None, "x")], pair), copy) is not None
+    ids = VersionedTable(spark, new_work_dir(spark, "not_nullable"))
+    source = spark.range(3)                                   # its column cannot be NULL
+    assert not source.schema["id"].nullable
+    assert sync_copy(source, ids) is not None
+    assert sync_copy(source, ids) is None
+
+
+def test_changes_under_a_path_with_a_space(spark):
+    table = VersionedTable(spark, new_work_dir(spark, "spaced") + "/a b")
+    table.publish(spark.createDataFrame([(i, "v") for i in range(10)], SCHEMA), "CREATE")
+    assert delete_from(table, "id < 5").metrics["num_deleted"] == 5
+    assert update_table(table, {"v": "upper(v)"}, "id = 7").metrics["num_updated"] == 1
+    source = spark.createDataFrame([(8, "new"), (20, "new")], SCHEMA)
+    merge_into(table, source, MergeSpec(["id"], [WhenMatched()], [WhenNotMatched()]))
+    assert sorted(map(tuple, table.read().collect())) == [
+        (5, "v"), (6, "v"), (7, "V"), (8, "new"), (9, "v"), (20, "new")]
+
+
+def test_adopted_partitioned_files_can_be_changed_and_appended_to(spark):
+    root = new_work_dir(spark, "partitioned")
+    spark.createDataFrame([(1, "a"), (2, "b"), (3, "b")], SCHEMA).write.partitionBy("v").parquet(f"{root}/files")
+    table = VersionedTable(spark, f"{root}/table")
+    table.adopt(f"{root}/files")
+    table.append(spark.createDataFrame([(4, "c")], SCHEMA))
+    assert sorted(map(tuple, table.read().collect())) == [(1, "a"), (2, "b"), (3, "b"), (4, "c")]
+    delete_from(table, "id = 2")
+    assert sorted(map(tuple, table.read().collect())) == [(1, "a"), (3, "b"), (4, "c")]
+
+
+def test_a_change_is_refused_if_another_writer_came_first(spark):
+    table = VersionedTable(spark, new_work_dir(spark, "two_writers"))
+    table.publish(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA), "CREATE")
+    seen = table.current_version()
+    remaining = table.read(seen).filter("id <> 1")
+    table.append(spark.createDataFrame([(3, "c")], SCHEMA))            # the other writer
+    with pytest.raises(CommitConflict):
+        table.publish(remaining, "DELETE", based_on=seen)
+    assert table.read().count() == 3
+    # A version that exists is never replaced or written into.
+    write_text_file(spark, f"{table.root}/staged/manifest.json", "{}")
+    assert not rename_to_new(spark, f"{table.root}/staged", f"{table.root}/v00000001")
+    assert table.read().count() == 3
+
+
+def test_delete_on_a_branch_leaves_the_source(spark):
+    root = new_work_dir(spark, "branch_delete")
     source = VersionedTable(spark, f"{root}/src")
-    source.publish(spark.createDataFrame([(1, "a"), (-1, "bad"), (2, None)], SCHEMA).coalesce(1), "CREATE")
-    source_files = source._data_files(source.manifest()["parts"])
+    source.publish(spark.createDataFrame([(1, "a"), (-1, "bad"), (2, None)], SCHEMA), "CREATE")
     branch = source.branch(f"{root}/branch")
     delete_from(branch, "id <= 0")
     assert sorted(r["id"] for r in branch.read().collect()) == [1, 2]
     assert source.read().count() == 3
-    assert source._data_files(source.manifest()["parts"]) == source_files
     assert all(p.startswith(f"{root}/branch") for p in branch.manifest()["parts"])
