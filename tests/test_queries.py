@@ -5,13 +5,16 @@ from __future__ import annotations
 import pytest
 
 from riverbed.plans import (
-    clickstream, dashboard, event_history, health, orders, pings, products, retail, shoppers,
+    accounts, clickstream, dashboard, event_history, health, orders, pings, products, retail, shoppers, visits,
 )
 from riverbed.streaming import jobs
 
 from oracle import assert_same_rows, duck
 
 CASES = [
+    (visits.shopper_sessions, visits.VISITS_SQL),
+    (visits.order_source_attribution, visits.LAST_TOUCHES_SQL),
+    (accounts.shoppers_scd2_history, accounts.ACCOUNT_VERSIONS_SQL),
     (clickstream.bus_events_extract_load, clickstream.RAW_BUS_SQL),
     (clickstream.bus_events_decode, clickstream.DECODED_EVENTS_SQL),
     (clickstream.bus_decode_expectations, clickstream.BUS_RULE_COUNTS_SQL),
