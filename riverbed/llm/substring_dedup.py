@@ -32,7 +32,7 @@ MINIMIZER_WORDS = 5
 #: Bytes of text whose edges meet in one group, and the least number of groups.
 GROUP_BYTES, LEAST_GROUPS = 4_000_000, 512
 #: Bytes of text among which edges are settled before they are sent.
-TASK_BYTES = 8_000_000
+TASK_BYTES = 4_000_000
 
 EDGES = "part int, hashes binary, doc array<bigint>, start array<int>, size array<int>"
 PATHS = "id bigint, start int, size int, source_id bigint, source_start int"
