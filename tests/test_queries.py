@@ -5,13 +5,15 @@ from __future__ import annotations
 import pytest
 
 from riverbed.plans import (
-    accounts, clickstream, dashboard, event_history, health, orders, pings, products, retail, shoppers, visits,
+    accounts, clickstream, dashboard, event_history, health, late_readings, orders, pings, products, retail, shoppers,
+    visits,
 )
 from riverbed.streaming import jobs
 
 from oracle import assert_same_rows, duck
 
 CASES = [
+    (late_readings.recordings_late_files, late_readings.LATE_CORRECTIONS_SQL),
     (visits.shopper_sessions, visits.VISITS_SQL),
     (visits.order_source_attribution, visits.LAST_TOUCHES_SQL),
     (accounts.shoppers_scd2_history, accounts.ACCOUNT_VERSIONS_SQL),
