@@ -108,8 +108,11 @@ def fit(labelled: DataFrame, *, trees: int = 20, depth: int = 6, rows: int = TRA
     drawn = stored(drawn, f"{folder}/labelled")
     dictionary = stored(dictionary_of(drawn), f"{folder}/dictionary")
     ready = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(drawn, dictionary))
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, subsamplingRate=0.8)
-    return SecretModel(dictionary, forest.fit(ready.select("features", F.col("label").cast("double").alias("label"))))
+    trainer = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, subsamplingRate=0.8)
+    forest = trainer.fit(ready.select("features", F.col("label").cast("double").alias("label")))
+    # A fitted model holds its training session, which may be unfit to be sent to tasks; a stored one doesn't.
+    forest.save(f"{folder}/forest")
+    return SecretModel(dictionary, RandomForestClassificationModel.load(f"{folder}/forest"))
 
 
 def scan(findings: DataFrame, model: SecretModel, *, threshold: float = 0.5) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from riverbed.llm import exact_topk, secret_scan
@@ -69,6 +70,9 @@ def test_index_finds_every_occurrence(size, symbols):
 
 
 def test_forest_tells_secrets_from_false_positives(spark):
+    seen = Observation("rows")                # a session that has observed rows cannot be sent to tasks
+    spark.range(1).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 1}
     rng = random.Random(5)
     prose = "the weather in these parts is understandably unpredictable and interchangeably characteristically mild".split()
     rows = []
