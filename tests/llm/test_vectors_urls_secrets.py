@@ -21,7 +21,8 @@ def test_nearest_equal_sorting_all_scores(spark, monkeypatch, block):
     vectors = {i: rng.normal(size=4).round(2).tolist() for i in range(0, 60)}
     vectors |= {i: [0.5, 0.5, 0.5, 0.5] for i in range(60, 90)}                    # ties
     odd = [(90, None, 1), (91, [1.0, None, 0.0, 0.0], 1), (92, [float("nan")] * 4, 1), (93, [1.0, 2.0], 1), (None, [1.0] * 4, 1)]
-    table = spark.createDataFrame([(i, v, 0) for i, v in vectors.items()] + odd, "vec_id BIGINT, embedding ARRAY<FLOAT>, score INT")
+    table = spark.createDataFrame([(i, v, 0) for i, v in vectors.items()] + odd,
+                                  "vec_id BIGINT, embedding ARRAY<FLOAT>, score INT")
     got = {}
     for r in exact_topk.nearest(table.repartition(4), F.col("vec_id") % 10 == 0, 3).collect():
         got.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"], r["score"]))
