@@ -1,10 +1,10 @@
 """Remove passages of several lines that occur elsewhere in the corpus.
 
-Documents are cut into chunks of lines where a rolling hash over the last lines' hashes has
-a given remainder. The boundaries depend on nearby lines only, so a repeated passage is cut
-alike wherever it stands. Chunk hashes are counted over the corpus; the texts behind a
-repeated hash are then compared byte by byte, and only chunks with the same bytes count as
-copies. The copy in the document with the smallest id stays, all others go.
+Each line and the next one form a chunk, so chunks overlap, and a passage of any length is
+made up of the same chunks wherever it stands. Chunk hashes are counted over the corpus; the
+texts behind a repeated hash are then compared byte by byte, and only chunks with the same
+bytes count as copies. Together the copied chunks cover a shared passage from its first line
+to its last. The copy in the document with the smallest id stays, all others go.
 """
 
 from __future__ import annotations
@@ -21,72 +21,74 @@ from riverbed.llm.batches import by_bytes
 from riverbed.llm.components import stored
 from riverbed.session import load_table, new_work_dir
 
-#: Lines in the rolling hash, least lines of a chunk, and one boundary in so many places.
-WINDOW, LEAST_LINES, SPACING = 2, 2, 2
-WORD = (1 << 64) - 1
-
 
 def chunks(text: str) -> list[list[str]]:
-    """Cut a text's lines into chunks of at least ``LEAST_LINES``, if it has as many."""
-    found: list[list[str]] = [[]]
-    recent: list[int] = []
-    for line in text.split("\n"):
-        found[-1].append(line)
-        recent = [*recent[1 - WINDOW:], xxhash.xxh64_intdigest(line)]
-        rolling = 0
-        for value in recent:
-            rolling = (rolling * 0x9E3779B97F4A7C15 + value) & WORD
-        if len(found[-1]) >= LEAST_LINES and (rolling >> 32) % SPACING == 0:
-            found.append([])
-    if len(found) > 1 and len(found[-1]) < LEAST_LINES:
-        last = found.pop()
-        found[-1] += last
-    return found
-
-
-def chunk_hash(lines: list[str]) -> int | None:
-    """Signed hash of a chunk's bytes; None for a single line or one that is blank throughout."""
-    joined = "\n".join(lines)
-    return xxhash.xxh64_intdigest(joined) - (1 << 63) if len(lines) >= LEAST_LINES and joined.strip() else None
-
-
-def chunk_rows(docs: DataFrame, with_text: bool) -> DataFrame:
-    """(id, hash[, chunk]) of every chunk that may be removed."""
-    names = ["id", "hash", "chunk"][: 2 + with_text]
+    """Every line that is not blank with the next such line, and the blank ones between them."""
+    lines = text.split("\n")
+    full = [at for at, line in enumerate(lines) if line.strip()]
+    return [lines[at:after + 1] for at, after in zip(full, full[1:])]
+
+
+def chunk_hash(lines: list[str]) -> int:
+    """Signed hash of a chunk's bytes."""
+    return xxhash.xxh64_intdigest("\n".join(lines)) - (1 << 63)
 
+
+def chunk_places(docs: DataFrame) -> DataFrame:
+    """(id, hash) of every chunk."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text"):
-            rows = [(i, value, "\n".join(lines) if with_text else None)
-                    for i, text in zip(*(batch.column(c).to_pylist() for c in ("id", "text")))
-                    for lines in chunks(text) if (value := chunk_hash(lines)) is not None]
-            columns = zip(*rows) if rows else ((), (), ())
-            kinds = (batch.column("id").type, pa.int64(), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)][: len(names)], names)
+            found = [[chunk_hash(chunk) for chunk in chunks(text)] for text in batch.column("text").to_pylist()]
+            hashes = pa.array(found, pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(hashes.value_parent_indices()), hashes.flatten()],
+                                             names=["id", "hash"])
 
-    fields = [T.StructField("id", docs.schema["id"].dataType), T.StructField("hash", T.LongType()),
-              T.StructField("chunk", T.StringType())]
-    return docs.mapInArrow(run, T.StructType(fields[: len(names)]))
+    return docs.mapInArrow(run, T.StructType([T.StructField("id", docs.schema["id"].dataType),
+                                              T.StructField("hash", T.LongType())]))
 
 
-def remove_repeated_chunks(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every document without the multi-line chunks that an earlier document, or an earlier place in it, has.
+def repeated_texts(docs: DataFrame) -> DataFrame:
+    """(hash, chunk) of the chunks whose hashes are in the document's ``copies``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "text"):
+            found = {(value, "\n".join(chunk))
+                     for text, copies in zip(*(batch.column(c).to_pylist() for c in ("text", "copies")))
+                     for wanted in [{c["hash"] for c in copies}]
+                     for chunk in chunks(text) if (value := chunk_hash(chunk)) in wanted}
+            hashes, texts = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(texts, pa.string())],
+                                             names=["hash", "chunk"])
+
+    return docs.mapInArrow(run, "hash bigint, chunk string")
+
 
-    Adds ``n_lines`` and ``n_removed`` (lines). No row is dropped: a document of which nothing
-    is left has an empty text. Single lines and blank chunks stay, as do chunks whose hash is
-    shared by different texts. NULL texts stay NULL, with no lines. Rows with one id count as
-    one document. Other columns are kept, but for those with the two added names.
+def by_document(repeats: DataFrame) -> DataFrame:
+    """(id, copies) from (id, hash, first)."""
+    return repeats.groupBy("id").agg(F.collect_list(F.struct("hash", "first")).alias("copies"))
+
+
+def remove_repeated_chunks(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every document without the passages of lines that an earlier document, or an earlier place in it, has.
+
+    Adds ``n_lines`` and ``n_removed`` (lines). A passage has two lines or more, not counting
+    blank ones. Passages are judged on the input; the first copy of every line stays. No row is
+    dropped: a document of which nothing is left has an empty text. Single lines stay, as do
+    blank lines around a passage and chunks whose hash is shared by different texts. NULL texts
+    stay NULL, with no lines. Rows with one id count as one document. Other columns are kept,
+    but for those with the two added names.
     """
     folder = new_work_dir(docs.sparkSession, "line_dedup")
     kept = [f for f in docs.schema.fields if f.name not in ("n_lines", "n_removed")]
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
-    places = stored(chunk_rows(rows, with_text=False), f"{folder}/places")
-    repeated = places.groupBy("hash").count().where("count > 1").select("hash")
-    compared = (chunk_rows(rows, with_text=True).join(repeated, "hash", "left_semi")
-                .groupBy("hash", "chunk").agg(F.min("id").alias("first_id"))
-                .groupBy("hash").agg(F.min("first_id").alias("first_id"), F.count("*").alias("texts"))
-                .where("texts = 1").select("hash", "first_id"))
-    copies = (places.distinct().join(compared, "hash").groupBy("id")
-              .agg(F.collect_list(F.struct("hash", (F.col("id") == F.col("first_id")).alias("first"))).alias("copies")))
+    places = stored(chunk_places(rows), f"{folder}/places")
+    repeated = (places.groupBy("hash").agg(F.count("*").alias("places"), F.min("id").alias("first_id"))
+                .where("places > 1").select("hash", "first_id"))
+    repeats = stored(places.distinct().join(repeated, "hash")
+                     .select("id", "hash", (F.col("id") == F.col("first_id")).alias("first")), f"{folder}/repeats")
+    # Only different texts with one 64-bit hash are left here, so this table is tiny.
+    clashes = (repeated_texts(rows.join(by_document(repeats), "id").select("text", "copies")).distinct()
+               .groupBy("hash").count().where("count > 1").select("hash"))
+    copies = by_document(repeats.join(F.broadcast(clashes), "hash", "left_anti"))
     schema = T.StructType([*kept, T.StructField("n_lines", T.LongType()), T.StructField("n_removed", T.LongType())])
     at = [f.name for f in kept].index(text_col)
 
@@ -112,14 +114,17 @@ def without(text: str | None, copies: dict[int, bool]) -> tuple[str | None, int,
         return None, 0, 0
     if not copies:
         return text, text.count("\n") + 1, 0
-    left, lines, stay = [], 0, {value for value, first in copies.items() if first}
+    lines, first = text.split("\n"), {}
+    gone = [False] * len(lines)
+    at = next((i for i, line in enumerate(lines) if line.strip()), 0)
     for chunk in chunks(text):
-        lines += len(chunk)
-        value = chunk_hash(chunk)
-        if value not in copies or value in stay:
-            stay.discard(value)
-            left += chunk
-    return "\n".join(left), lines, lines - len(left)
+        value, end = chunk_hash(chunk), at + len(chunk)
+        if copies.get(value) and value not in first:
+            first[value] = end
+        elif value in copies and at >= first.get(value, 0):       # a copy that overlaps the first one stays
+            gone[at:end] = [True] * len(chunk)
+        at = end - 1                                              # the next chunk starts with this one's last line
+    return "\n".join([line for line, out in zip(lines, gone) if not out]), len(lines), sum(gone)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

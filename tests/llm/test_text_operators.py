@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import html
+import random
 import re
 
 import pytest
@@ -104,25 +105,45 @@ def test_copied_passages_equal_a_search_of_every_run(spark, monkeypatch):
     assert substring_dedup.remove_repeated_words(documents(spark, [])).count() == 0
 
 
-def test_repeated_chunks_go_from_all_but_the_first_document(spark):
+def without_shared_runs(texts):
+    """Compare every run of two or more lines with every earlier place."""
+    split, left = [None if text is None else text.split("\n") for text in texts], []
+    for doc, own in enumerate(split):
+        gone = set()
+        for i in range(len(own or ())):
+            for other, lines in enumerate(split[:doc + 1]):
+                for j in range(len(lines or ()) if other < doc else i):
+                    most = min(len(own) - i, len(lines) - j if other < doc else i - j)
+                    size = next((n for n in range(most) if own[i + n] != lines[j + n]), most)
+                    if sum(map(bool, own[i:i + size])) > 1:
+                        while not own[i + size - 1]:
+                            size -= 1
+                        gone.update(range(i + (not own[i]), i + size))
+        left.append(None if own is None else "\n".join(line for i, line in enumerate(own) if i not in gone))
+    return left
+
+
+def test_repeated_passages_go_from_all_but_the_first_document(spark):
     passage = "\n".join(f"line {i} of the passage" for i in range(12))
     texts = [f"intro\n{passage}\nend", None, "", "one line", "one line", f"other\nwords\n{passage}", passage, passage,
-             "\n\n\n\n", "\n\n\n\n", f"{passage}\n{passage}"]
-    seen, expected = set(), []
-    for text in texts:
-        left = []
-        for chunk in line_dedup.chunks(text or ""):
-            joined = "\n".join(chunk)
-            if len(chunk) < 2 or not joined.strip() or joined not in seen:
-                left += chunk
-            seen.add(joined)
-        expected.append(None if text is None else "\n".join(left))
+             "\n\n\n\n", "\n\n\n\n", f"{passage}\n{passage}", "new\nalso new\n\n\n\nlast\nnew\nalso new",
+             "one line\n\nalso new\n\n\n\nlast\n", "z\nz\nz", "z\nz"]
     got = {r["doc_id"]: r for r in line_dedup.remove_repeated_chunks(documents(spark, texts)).collect()}
-    assert [got[i]["text"] for i in range(len(texts))] == expected
+    assert [got[i]["text"] for i in range(len(texts))] == without_shared_runs(texts)
     assert got[6]["n_removed"] > 0 and got[7]["text"] == "" and got[4]["text"] == "one line" and got[0]["text"] == texts[0]
     assert line_dedup.remove_repeated_chunks(documents(spark, [])).count() == 0
 
 
+def test_short_passages_go_whatever_stands_around_them(spark):
+    draw = random.Random(5)
+    passages = [[f"passage {n} line {i}" for i in range(n % 4 + 2)] for n in range(40)]
+    texts = ["\n".join(line for n in draw.sample(range(40), 4)
+                       for line in [*(f"own {doc} {n} {i}" for i in range(draw.randrange(4))), *passages[n]])
+             for doc in range(40)]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_chunks(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == without_shared_runs(texts)
+
+
 def test_chunk_boundaries_resist_shifts():
     lines = [f"line {i}" for i in range(60)]
     plain = {"\n".join(c) for c in line_dedup.chunks("\n".join(lines))}
