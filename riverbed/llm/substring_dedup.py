@@ -9,7 +9,9 @@ paths of a document together; where they cover a word, it is removed.
 
 An edge that occurs many times in one task's documents is sent once, for the smallest of
 them; the others are settled on the spot. A passage that a third of all documents share is
-therefore no heavier than any other.
+therefore no heavier than any other. A short phrase in ever new surroundings gives ever new
+edges with one smallest hash, so edges are counted first, and those of a group that would be
+too large are dealt out by their own hashes over several.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ EDGE_WORDS = 13
 MINIMIZER_WORDS = 5
 #: Bytes of text whose edges meet in one group, and the least number of groups.
 GROUP_BYTES, LEAST_GROUPS = 4_000_000, 512
+#: Edges from which a group is divided.
+GROUP_EDGES = 2_000_000
 #: Bytes of text among which edges are settled before they are sent.
 TASK_BYTES = 4_000_000
 
@@ -101,19 +105,48 @@ def paths(ids: np.ndarray, doc: np.ndarray, start: np.ndarray, first: np.ndarray
         "source_id": ids[doc[theirs]], "source_start": start[theirs].astype(np.int32)})
 
 
-def task_edges(docs: DataFrame, k: int, groups: int, settled: bool) -> DataFrame:
+def task_sends(batches: Iterator[pa.RecordBatch], k: int, most: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per ``most`` bytes of text: ids, the edges of all documents, each one's first occurrence, and which are sent."""
+    for batch in by_bytes(batches, "text", most):
+        batch = batch.sort_by("id")
+        ids = batch.column("id").to_numpy()
+        hashes, smallest, doc, start = edges_of(ids.tolist(), batch.column("text").to_pylist(), k)
+        first = first_of_each(hashes, doc, start)
+        yield ids, hashes, smallest, doc, start, first, np.flatnonzero(ids[doc] == ids[doc[first]])
+
+
+def divided_groups(docs: DataFrame, k: int, groups: int) -> np.ndarray:
+    """Rows (group, first of its new groups, number of them) for the groups with too many edges, in order."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, smallest, _, _, _, sent in task_sends(batches, k, TASK_BYTES):
+            part, edges = np.unique((smallest[sent] % np.uint64(groups)).astype(np.int32), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"part": part, "edges": edges.astype(np.int64)})
+
+    large = (docs.mapInArrow(run, "part int, edges bigint").groupBy("part").agg(F.sum("edges").alias("edges"))
+             .where(F.col("edges") > GROUP_EDGES).orderBy("part").collect())
+    pieces = np.array([-(-row["edges"] // GROUP_EDGES) for row in large], np.int64)
+    return np.stack([np.array([row["part"] for row in large], np.int64), groups + np.cumsum(pieces) - pieces, pieces], 1)
+
+
+def group_of(hashes: np.ndarray, smallest: np.ndarray, groups: int, divided: np.ndarray) -> np.ndarray:
+    """Each edge's group; equal edges have the same."""
+    part = (smallest % np.uint64(groups)).astype(np.int32)
+    if len(divided):
+        row = np.minimum(np.searchsorted(divided[:, 0], part), len(divided) - 1)
+        large = np.flatnonzero(divided[row, 0] == part)
+        _, begin, pieces = divided[row[large]].T
+        part[large] = begin + (hashes[large] % pieces.astype(np.uint64)).astype(np.int64)
+    return part
+
+
+def task_edges(docs: DataFrame, k: int, groups: int, divided: np.ndarray, settled: bool) -> DataFrame:
     """Per task: the paths that are settled on the spot, or the packed edges to send to the groups."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", TASK_BYTES):
-            batch = batch.sort_by("id")
-            ids = batch.column("id").to_numpy()
-            hashes, smallest, doc, start = edges_of(ids.tolist(), batch.column("text").to_pylist(), k)
-            first = first_of_each(hashes, doc, start)
+        for ids, hashes, smallest, doc, start, first, sent in task_sends(batches, k, TASK_BYTES):
             if settled:
                 yield paths(ids, doc, start, first)
                 continue
-            sent = np.flatnonzero(ids[doc] == ids[doc[first]])
-            part = (smallest[sent] % np.uint64(groups)).astype(np.int32)
+            part = group_of(hashes[sent], smallest[sent], groups, divided)
             order = np.argsort(part, kind="stable")
             sent, part = sent[order], part[order]
             begin, size = runs(part.astype(np.int64) * (1 << 48) + sent, doc[sent] * (1 << 32) + start[sent])
@@ -148,8 +181,9 @@ def repeated_paths(docs: DataFrame, k: int = EDGE_WORDS) -> DataFrame:
     """
     amount = docs.agg(F.sum(F.octet_length("text"))).head()[0] or 0
     groups = max(LEAST_GROUPS, -(-amount // GROUP_BYTES))
-    sent = task_edges(docs, k, groups, settled=False).groupBy("part").applyInArrow(group_paths, PATHS)
-    return sent.union(task_edges(docs, k, groups, settled=True))
+    divided = divided_groups(docs, k, groups)
+    sent = task_edges(docs, k, groups, divided, settled=False).groupBy("part").applyInArrow(group_paths, PATHS)
+    return sent.union(task_edges(docs, k, groups, divided, settled=True))
 
 
 def remove_repeated_words(docs: DataFrame, *, k: int = EDGE_WORDS, id_col: str = "doc_id",

@@ -6,7 +6,9 @@ import hashlib
 import html
 import random
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 import xxhash
@@ -85,7 +87,9 @@ def test_chains_of_close_codes_form_one_group(spark):
 
 # -- substring and line dedup --------------------------------------------------------------
 
-def test_copied_passages_equal_a_search_of_every_run(spark, monkeypatch):
+@pytest.mark.parametrize("most", [substring_dedup.GROUP_EDGES, 3])
+def test_copied_passages_equal_a_search_of_every_run(spark, monkeypatch, most):
+    monkeypatch.setattr(substring_dedup, "GROUP_EDGES", most)     # 3: most groups are divided
     monkeypatch.setattr(substring_dedup, "TASK_BYTES", 60)        # several batches a task
     monkeypatch.setattr(substring_dedup, "LEAST_GROUPS", 7)
     shared = "a b c d e f g h"
@@ -105,6 +109,23 @@ def test_copied_passages_equal_a_search_of_every_run(spark, monkeypatch):
     assert substring_dedup.remove_repeated_words(documents(spark, [])).count() == 0
 
 
+def test_edges_around_a_common_phrase_are_dealt_over_several_groups(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "GROUP_EDGES", 200)
+    phrase = min((f"phrase {n} of five words" for n in range(500)), key=lambda text: substring_dedup.run_hashes(
+        np.array([xxhash.xxh64_intdigest(word) for word in text.split()], np.uint64), 5)[0])
+    docs = documents(spark, [" ".join([*(f"a{doc}_{i}" for i in range(8)), phrase,
+                                       *(f"b{doc}_{i}" for i in range(8))]) for doc in range(300)])
+    rows = docs.select(F.col("doc_id").alias("id"), "text")
+    largest = []
+    for divided in (np.empty((0, 3), np.int64), substring_dedup.divided_groups(rows, 13, 512)):
+        edges = Counter()
+        for sent in substring_dedup.task_edges(rows, 13, 512, divided, settled=False).collect():
+            edges[sent["part"]] += len(sent["hashes"]) // 8
+        assert edges.total() == 300 * 9
+        largest.append(max(edges.values()))
+    assert largest[0] > 600 and largest[1] < 300
+
+
 def without_shared_runs(texts):
     """Compare every run of two or more lines with every earlier place."""
     split, left = [None if text is None else text.split("\n") for text in texts], []
