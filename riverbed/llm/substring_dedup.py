@@ -4,8 +4,9 @@ Every run of ``k`` words is an edge of the graph. Edges are dealt out by the sma
 among the shorter runs inside them, so neighbouring edges mostly meet in one group, and so do
 all occurrences of an edge. There each edge gets its source: the place in the document with
 the smallest id. Occurrences that go on together with their source form a path without
-branches and are compacted to one row with both places. A join with the documents glues the
-paths of a document together; where they cover a word, it is removed.
+branches and are compacted to one row with both places. The paths of a document are glued
+together to spans. The words at each span's source are then fetched and compared with its own,
+and only where at least ``k`` words in a row are the same, they are removed.
 
 An edge that occurs many times in one task's documents is sent once, for the smallest of
 them; the others are settled on the spot. A passage that a third of all documents share is
@@ -17,6 +18,7 @@ too large are dealt out by their own hashes over several.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.llm.batches import by_bytes
-from riverbed.session import load_table
+from riverbed.llm.components import stored
+from riverbed.session import load_table, new_work_dir
 
 EDGE_WORDS = 13
 #: Words of the runs whose smallest hash chooses an edge's group.
@@ -186,12 +189,66 @@ def repeated_paths(docs: DataFrame, k: int = EDGE_WORDS) -> DataFrame:
     return sent.union(task_edges(docs, k, groups, divided, settled=True))
 
 
+def glued(found: DataFrame) -> DataFrame:
+    """Join the paths of each document that go on in step with one source; columns as before."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("paths")
+            start, size, source_id, source_start = (column.to_numpy() for column in lists.flatten().flatten())
+            row = lists.value_parent_indices().to_numpy()
+            ahead = start.astype(np.int64) - source_start
+            order = np.lexsort((start, ahead, source_id, row))
+            row, start, size, source_id, source_start, ahead = (
+                values[order] for values in (row, start, size, source_id, source_start, ahead))
+            new = np.ones(len(row), bool)
+            new[1:] = ((np.diff(row) != 0) | (np.diff(source_id) != 0) | (np.diff(ahead) != 0)
+                       | (start[1:] != start[:-1] + size[:-1]))
+            at = np.flatnonzero(new)
+            whole = np.add.reduceat(size, at) if len(at) else size
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(row[at])), pa.array(start[at]), pa.array(whole.astype(np.int32)),
+                 pa.array(source_id[at]), pa.array(source_start[at])],
+                names=["id", "start", "size", "source_id", "source_start"])
+
+    return (found.groupBy("id").agg(F.collect_list(F.struct("start", "size", "source_id", "source_start")).alias("paths"))
+            .mapInArrow(run, PATHS))
+
+
+def source_words(whole: DataFrame, spans: DataFrame, k: int, text_col: str) -> DataFrame:
+    """(source_id, source_start, size, words) of every place that a span names as its source."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in with_text(batches, text_col):
+            batch = batch.filter(batch.column("wanted").is_valid())
+            found = [(i, place["source_start"], place["size"],
+                      b" ".join(words[place["source_start"]:place["source_start"] + place["size"] + k - 1]))
+                     for i, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "wanted")))
+                     for words in [(text or "").encode().split()] for place in wanted]
+            columns = zip(*found) if found else ((), (), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
+                names=["source_id", "source_start", "size", "words"])
+
+    wanted = (spans.select("source_id", "source_start", "size").distinct().groupBy(F.col("source_id").alias("id"))
+              .agg(F.collect_list(F.struct("source_start", "size")).alias("wanted")))
+    # A left join reads the documents just as the last step does, so that they are shuffled once for both.
+    return (whole.join(wanted, "id", "left").select("row", "id", "wanted")
+            .mapInArrow(run, "source_id bigint, source_start int, size int, words binary"))
+
+
+def with_text(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
+    """Slices of rows with the text inside ``row`` as a column of its own."""
+    for batch in batches:
+        at = batch.schema.field("row").type.get_field_index(text_col)
+        yield from by_bytes([batch.append_column("text", batch.column("row").flatten()[at])], "text")
+
+
 def remove_repeated_words(docs: DataFrame, *, k: int = EDGE_WORDS, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """Every document without the words in runs of ``k`` that also start in a document with a smaller id.
 
     Adds ``n_words``, ``n_removed`` and ``kept`` (the words left, joined by one space). Runs are
-    judged on the input. A document with nothing to remove keeps all its words; a NULL or empty
+    judged on the input, and their words are compared with the source's; a run whose hash stands for
+    different words may stay. A document with nothing to remove keeps all its words; a NULL or empty
     text has none. Rows with a NULL id are left out; rows with one id count as one document,
     none of which is the other's source. Ids are whole numbers. An empty table gives no rows.
     """
@@ -200,32 +257,41 @@ def remove_repeated_words(docs: DataFrame, *, k: int = EDGE_WORDS, id_col: str =
     schema = T.StructType([*fields, *(T.StructField(name, kind) for name, kind in added.items())])
     docs = docs.where(F.col(id_col).isNotNull())
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    covered = repeated_paths(rows, k).groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("paths"))
+    folder = new_work_dir(docs.sparkSession, "substring_dedup")
+    spans = stored(glued(repeated_paths(rows, k)), f"{folder}/spans")
+    whole = docs.select(F.struct(*(F.col(f"`{f.name}`") for f in fields)).alias("row"),
+                        F.col(id_col).cast("long").alias("id"))
+    copies = (spans.join(source_words(whole, spans, k, text_col), ["source_id", "source_start", "size"])
+              .groupBy("id").agg(F.collect_list(F.struct("start", "words")).alias("copies")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text"):
+        for batch in with_text(batches, text_col):
             results = [left_over((text or "").encode().split(), found, k)
-                       for text, found in zip(*(batch.column(c).to_pylist() for c in ("text", "paths")))]
+                       for text, found in zip(*(batch.column(c).to_pylist() for c in ("text", "copies")))]
             counts, removed, kept = zip(*results)
             yield pa.RecordBatch.from_arrays(
                 [*batch.column("row").flatten(), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(kept, pa.binary()).cast(pa.string())], names=schema.names)
 
-    whole = docs.select(F.struct(*(F.col(f"`{f.name}`") for f in fields)).alias("row"),
-                        F.col(id_col).cast("long").alias("id"))
-    return (whole.join(covered, "id", "left").select("row", F.col(f"row.`{text_col}`").alias("text"), "paths")
-            .mapInArrow(run, schema))
+    return whole.join(copies, "id", "left").select("row", "id", "copies").mapInArrow(run, schema)
 
 
 def left_over(words: list[bytes], found: list[dict] | None, k: int) -> tuple[int, int, bytes]:
-    """(number of words, number removed, the others joined by a space)."""
+    """(number of words, number removed, the others joined by a space); ``found``: places and their sources' words."""
     if not found:
         return len(words), 0, b" ".join(words)
-    edge = np.zeros(len(words) + 1, np.int64)
-    for path in found:
-        edge[path["start"]] += 1
-        edge[path["start"] + path["size"] + k - 1] -= 1
-    stay = np.flatnonzero(np.cumsum(edge)[:-1] == 0).tolist()
+    gone = np.zeros(len(words), bool)
+    for copy in found:
+        at, source = copy["start"], copy["words"].split(b" ")
+        own = words[at:at + len(source)]
+        if own == source:
+            gone[at:at + len(own)] = True
+            continue
+        for same, places in groupby(range(min(len(own), len(source))), lambda i: own[i] == source[i]):
+            places = list(places)
+            if same and len(places) >= k:
+                gone[at + places[0]:at + places[-1] + 1] = True
+    stay = np.flatnonzero(~gone).tolist()
     return len(words), len(words) - len(stay), b" ".join([words[i] for i in stay])
 
 

@@ -109,6 +109,19 @@ def test_copied_passages_equal_a_search_of_every_run(spark, monkeypatch, most):
     assert substring_dedup.remove_repeated_words(documents(spark, [])).count() == 0
 
 
+def test_words_stay_whose_hash_alone_equals_that_of_an_earlier_run(spark, monkeypatch):
+    exact = substring_dedup.edges_of
+
+    def few_hashes(ids, texts, k):
+        hashes, smallest, doc, start = exact(ids, texts, k)
+        return hashes % 5, smallest % 1, doc, start
+
+    monkeypatch.setattr(substring_dedup, "edges_of", few_hashes)
+    texts = [" ".join(f"w{doc}_{i}" for i in range(30)) for doc in range(20)]
+    got = substring_dedup.remove_repeated_words(documents(spark, texts), k=4).collect()
+    assert {r["doc_id"]: r["kept"] for r in got} == dict(enumerate(texts))
+
+
 def test_edges_around_a_common_phrase_are_dealt_over_several_groups(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "GROUP_EDGES", 200)
     phrase = min((f"phrase {n} of five words" for n in range(500)), key=lambda text: substring_dedup.run_hashes(
