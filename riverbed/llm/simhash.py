@@ -1,9 +1,8 @@
 """Near-duplicate documents by SimHash fingerprints within a few bits of each other.
 
-Links are found by multi-index hashing. A 64-bit fingerprint is cut into segments, and
-each fingerprint enumerates the small Hamming ball within each segment: itself, and
-itself with one bit of one segment flipped. Two fingerprints that differ in up to two
-bits meet in at least one such code, so one shuffle on the codes fetches all matches.
+Each 64-bit fingerprint enumerates the Hamming ball of radius one around it: itself, and
+itself with any one bit flipped. Two fingerprints that differ in up to two bits meet in at
+least one such code, so one shuffle on the codes fetches all matches.
 A code has few members however many documents there are, because fingerprints are made
 distinct first, and each member is linked to the code's smallest one after their full
 distance has been checked. No pairs of copies are ever written.
@@ -68,7 +67,7 @@ def fingerprints(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
 def linked_codes(codes: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links (code, near) that connect all distinct codes within ``max_bits`` (0, 1 or 2) of each other.
 
-    Each segment's ball has radius one, so both codes of a pair reach a common code by one
+    Each code's ball has radius one, so both codes of a pair reach a common code by one
     flip each. At most 65 codes can meet there, all within two bits.
     """
     if max_bits not in (0, 1, 2):
