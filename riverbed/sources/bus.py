@@ -63,9 +63,9 @@ DECODED_COLUMNS = [
 
 
 def payload_text(value: Column | str = "value") -> Column:
-    """The value bytes as UTF-8 text."""
+    """The value bytes as UTF-8 text, NULL where they are not (a payload may be cut inside a letter)."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.decode(v, "UTF-8")
+    return F.try_validate_utf8(v.cast("string"))
 
 
 def parse_payload(df: DataFrame, fields: str = EVENT_DDL) -> DataFrame:
@@ -144,9 +144,22 @@ def payload_events(records: DataFrame, extra_fields: dict[str, str] | None = Non
     return parsed.select(*[F.col("payload").getField(n).alias(n) for n in names])
 
 
-def json_path(text: Column, path: str) -> Column:
-    """Text at a JSON path, NULL when the text is not valid JSON.
+# Strings of a JSON text are skipped, and each number between them is captured.
+_BARE_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
-    Strings come back unquoted and numbers exactly as written.
+
+def exact_json(text: Column) -> Column:
+    """JSON text whose numbers are written as strings, so that no parser rewrites them; NULL if it isn't valid."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1      # nothing follows the value
+    return F.when(alone & F.try_parse_json(text).isNotNull(), F.regexp_replace(text, _BARE_NUMBER, '$1"$2"'))
+
+
+def json_paths(text: Column, **paths: str) -> Column:
+    """A struct with the text at each JSON path, NULL when the text is not valid JSON or has no such value.
+
+    Strings come back unquoted and numbers exactly as written (``10.50``, ``1e3``). An object or
+    array comes back as JSON whose numbers are strings.
     """
-    return F.when(F.try_parse_json(text).isNotNull(), F.get_json_object(text, path))
+    # A lambda computes the text once for all paths.
+    return F.transform(F.array(exact_json(text)), lambda json: F.struct(
+        *(F.get_json_object(json, path).alias(name) for name, path in paths.items())))[0]

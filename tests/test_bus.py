@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from riverbed.plans.clickstream import decode_bus_dump
+from riverbed.plans.clickstream import bus_rules, decode_bus_dump, write_with_expectations
 from riverbed.session import new_work_dir
 from riverbed.sources import bus
 
@@ -54,10 +54,9 @@ def test_decode_counts_each_record_once_and_quarantines_the_rest(spark):
 
 def test_json_paths_are_null_for_invalid_text(spark):
     df = _records(spark).filter(F.col("value").isNotNull())
-    text = bus.payload_text("value")
-    got = df.select("offset", bus.json_path(text, "$.event_name").alias("e"),
-                    bus.json_path(text, "$.ecommerce.purchase_revenue_in_usd").alias("r"),
-                    bus.json_path(text, "$.items[0].item_id").alias("i")).orderBy("offset").collect()
+    found = bus.json_paths(bus.payload_text("value"), e="$.event_name", r="$.ecommerce.purchase_revenue_in_usd",
+                           i="$.items[0].item_id")
+    got = df.select("offset", F.inline(F.array(found))).collect()
     by = {r["offset"]: r for r in got}
     assert (by[1]["e"], by[1]["r"], by[1]["i"]) == ("finalize", "12.5", None)
     assert (by[2]["e"], by[2]["r"]) == (None, None)
@@ -83,3 +82,27 @@ def test_a_payload_is_parsed_once(spark, sf001):
     records = spark.read.parquet(f"{sf001}/bus_records.parquet")
     for events in (bus.payload_events(records), bus.decode_events(records)):
         assert events._jdf.queryExecution().executedPlan().toString().count("from_json") == 1
+
+
+def test_numbers_by_path_are_as_written(spark):
+    texts = [r'{"a": 10.50, "b": [1e3, {"c": -2.00}], "10": "7.10", "q": "say \"1.0\" \\", "n": 1E+2, "t": true, "z": null}',
+             '{"a": [[], -0.0]}', '{"a": 1.50} x', '3.10', "", '{"a": "' + 'x1"'.replace('"', '\\"') * 20000 + '", "n": 2.0}']
+    found = bus.json_paths(F.col("text"), a="$.a", b="$.b[0]", c="$.b[1].c", ten="$.10", q="$.q", n="$.n", t="$.t", z="$.z")
+    rows = [tuple(r[0]) for r in spark.createDataFrame([(t,) for t in texts], "text STRING").select(found).collect()]
+    assert rows[0] == ("10.50", "1e3", "-2.00", "7.10", 'say "1.0" \\', "1E+2", "true", None)
+    assert rows[1][0] == '[[],"-0.0"]' and set(rows[2]) == set(rows[3]) == set(rows[4]) == {None}
+    assert len(rows[5][0]) == 60000 and rows[5][5] == "2.0"
+
+
+def test_payloads_that_are_not_utf8_are_quarantined_and_counted(spark):
+    cut = json.dumps({"user_id": "Zoé"}, ensure_ascii=False).encode()[:-3]           # ends inside the é
+    rows = [(b"k", 0, 0, 1000, "clickstream", _payload()), (b"k", 1, 0, 1000, "clickstream", cut),
+            (b"k", 2, 0, 1000, "clickstream", b"\xff\xfe")]
+    records = spark.createDataFrame(rows, RAW)
+    result = decode_bus_dump(records, new_work_dir(spark, "not_utf8"))
+    assert (result.events_count, result.quarantined_count) == (1, 2)
+    assert {bytes(r["value"]) for r in result.quarantine.collect()} == {cut, b"\xff\xfe"}
+    counts = write_with_expectations(bus.parse_payload(records), bus_rules(), new_work_dir(spark, "not_utf8_rules"))
+    assert {r["rule"]: r["failed"] for r in counts.collect()}["valid_payload"] == 2
+    paths = records.select(bus.json_paths(bus.payload_text("value"), e="$.event_name")["e"].alias("e"))
+    assert [r["e"] for r in paths.collect()] == ["finalize", None, None]
