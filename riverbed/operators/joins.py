@@ -1,59 +1,13 @@
-"""Joins against lookup tables, and row layout for partitioned writes.
+"""Row layout for partitioned writes.
 
-A lookup table is broadcast only if the planner finds it small: from its files
-before the job, or from its measured size while the job runs. Otherwise both
-sides are shuffled, and adaptive execution splits a hot key. Streams have no
-adaptive execution, so for them a hot key is split here.
+Lookups need no helper: a plain join broadcasts a lookup table that is small, by its files
+before the job or by its measured size while the job runs. Otherwise both sides are shuffled, and
+adaptive execution splits a hot key, in batches and in streams without state alike.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def stream_salt(facts: DataFrame) -> int | None:
-    """Parts to split a key of ``facts`` into: the cluster's parallelism for a stream, none for a batch."""
-    return facts.sparkSession.sparkContext.defaultParallelism if facts.isStreaming else None
-
-
-def planned_broadcast(lookup: DataFrame) -> bool:
-    """Whether the planner's size estimate of ``lookup`` is under the session's broadcast threshold."""
-    session = lookup.sparkSession._jsparkSession.sessionState().conf()
-    size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= session.autoBroadcastJoinThreshold()
-
-
-def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str],
-                how: str = "inner", salt_buckets: int | None = None) -> DataFrame:
-    """Join ``facts`` to ``lookup``.
-
-    When the lookup is too big to broadcast and ``salt_buckets`` is given, a
-    hot key on the facts side is split over that many tasks (see
-    :func:`salted_join`).
-    """
-    if (salt_buckets or 0) > 1 and how in ("inner", "left", "left_outer") and not planned_broadcast(lookup):
-        return salted_join(facts, lookup, [on] if isinstance(on, str) else on, how, salt_buckets)
-    return facts.join(lookup, on, how)
-
-
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str,
-                buckets: int) -> DataFrame:
-    """Equi-join with each key split into ``buckets`` salted sub-keys.
-
-    Each fact row gets a salt from a hash of the whole row (deterministic, so
-    a recomputed task yields the same rows); each lookup row is repeated once
-    per salt. Every fact row still meets exactly the lookup rows of its key,
-    so the result equals the plain join, while a key holding a third of all
-    facts is spread over ``buckets`` tasks. The lookup side grows by the same
-    factor, which is why this is only worth it for a lookup much smaller than
-    the facts.
-    """
-    salt = "_rb_salt"
-    salted_facts = facts.withColumn(salt, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns]),
-                                                 F.lit(buckets)).cast("int"))
-    salted_lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted_facts.join(salted_lookup, keys + [salt], how).drop(salt)
 
 
 def spread_for_partitioned_write(df: DataFrame, partition_cols: list[str]) -> DataFrame:

@@ -18,8 +18,14 @@ version number (``v00000001`` ...), so:
 * a change names the version it was computed from, and is refused if another
   writer has committed since (``CommitConflict``).
 
-Each commit appends one row to the table's audit log with the operation and
-row counts observed while the data was written (no extra pass over the data).
+Each manifest also holds the version's row of the audit log: the operation and
+the row counts observed while the data was written (no extra pass over the
+data). So no version can be without one.
+
+Earlier versions can be retired, for instance because people whose rows they hold
+asked to be erased. They can't be read any more, and data folders that no other
+version or branch needs are removed, or named for removal if an earlier run made them.
+
 Constraints stored with the table are checked inside every write; a violating
 row aborts the job before the commit.
 """
@@ -40,11 +46,12 @@ from pyspark.sql import types as T
 from riverbed.operators.changes import ACTION
 from riverbed.operators.quality import Constraint, constraint_violations, guard
 from riverbed.session import (
-    list_dir, path_exists, read_text_file, rename_to_new, write_text_file,
+    delete_own_path, list_dir, path_exists, read_text_file, rename_to_new, write_text_file,
 )
 
 _VERSION_RE = re.compile(r"^v(\d{8})$")
 _WRITTEN_RE = re.compile(r"/data/[0-9a-f]{32}$")        # folders made by _write_part
+_written_here: set[str] = set()                          # those of them that this process made
 
 
 def _quoted(schema: T.StructType) -> list[str]:
@@ -75,6 +82,10 @@ class CommitConflict(RuntimeError):
     """Another writer committed since the table was read; run the job again."""
 
 
+class VersionRetired(LookupError):
+    """The version was retired and can't be read any more."""
+
+
 class VersionedTable:
     """A table whose versions are immutable manifests over Parquet folders under ``root``.
 
@@ -89,10 +100,11 @@ class VersionedTable:
 
     # -- versions and manifests ---------------------------------------------
     def versions(self) -> list[int]:
+        """Versions that can be read: all but the retired ones."""
         out = []
         for entry in list_dir(self.spark, self.root):
             m = _VERSION_RE.match(entry)
-            if m and path_exists(self.spark, f"{self.root}/{entry}/manifest.json"):
+            if m and "manifest.json" in (files := list_dir(self.spark, f"{self.root}/{entry}")) and "retired" not in files:
                 out.append(int(m.group(1)))
         return sorted(out)
 
@@ -116,6 +128,8 @@ class VersionedTable:
         text = read_text_file(self.spark, f"{self.root}/v{version:08d}/manifest.json")
         if text is None:
             raise FileNotFoundError(f"version {version} of {self.root} does not exist")
+        if path_exists(self.spark, f"{self.root}/v{version:08d}/retired"):
+            raise VersionRetired(f"version {version} of {self.root} was retired")
         return json.loads(text)
 
     def schema(self, version: int | None = None) -> T.StructType:
@@ -136,12 +150,12 @@ class VersionedTable:
         return reduce(DataFrame.unionByName, rows)
 
     def history(self) -> DataFrame:
-        """The audit log, one row per committed version, oldest first."""
-        path = f"{self.root}/_audit"
-        if not path_exists(self.spark, path):
+        """The audit log, one row per committed version, oldest first; retired versions keep theirs."""
+        if self.current_version() is None:
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
         # One small row per version, so ordering it is cheap.
-        return self.spark.read.schema(AUDIT_SCHEMA).json(path).orderBy("version")
+        return (self.spark.read.schema(T.StructType([T.StructField("audit", AUDIT_SCHEMA)]))
+                .json(f"{self.root}/v*/manifest.json").select("audit.*").orderBy("version"))
 
     # -- constraints -------------------------------------------------------------
     def constraints(self) -> list[Constraint]:
@@ -226,6 +240,7 @@ class VersionedTable:
         observed = observed.drop(*[c for c in df.columns if c.startswith("_rb_")])
         observed = guard(observed, self.constraints())
         part = f"{self.root}/data/{uuid.uuid4().hex}"
+        _written_here.add(part)
         observed.write.mode("errorifexists").parquet(part)
         metrics = {k: int(v or 0) for k, v in obs.get.items()}
         metrics.update(fixed or {})
@@ -237,27 +252,22 @@ class VersionedTable:
         if based_on is not None and based_on != current:
             raise CommitConflict(f"{self.root} was at version {based_on} when it was read, now at {current}")
         staging = f"{self.root}/_staging-{uuid.uuid4().hex}"
-        manifest = {"parts": parts, "schema": json.loads(schema.json()),
-                    "operation": operation}
-        write_text_file(self.spark, f"{staging}/manifest.json", json.dumps(manifest))
         version = 0 if current is None else current + 1
+        manifest = {"parts": parts, "schema": json.loads(schema.json()), "audit": self._audit_row(version, operation, metrics)}
+        write_text_file(self.spark, f"{staging}/manifest.json", json.dumps(manifest))
         # The rename is the commit: it fails if another writer took the number.
         if not rename_to_new(self.spark, staging, f"{self.root}/v{version:08d}"):
             raise CommitConflict(f"version {version} of {self.root} was committed by another writer")
-        self._append_audit(version, operation, metrics)
         self._repoint_view()
         return Commit(version, metrics)
 
-    def _append_audit(self, version: int, operation: str, metrics: dict) -> None:
-        """One small JSON file per commit, written through the file system (no Spark job)."""
-        updated = metrics.get("num_updated", 0)
-        inserted = metrics.get("num_inserted", 0)
-        deleted = metrics.get("num_deleted", 0)
-        row = {"version": version, "operation": operation, "num_updated": updated,
-               "num_inserted": inserted, "num_deleted": deleted,
-               "num_output_rows": metrics.get("num_output_rows", updated + inserted),
-               "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat()}
-        write_text_file(self.spark, f"{self.root}/_audit/v{version:08d}.json", json.dumps(row))
+    @staticmethod
+    def _audit_row(version: int, operation: str, metrics: dict) -> dict:
+        updated, inserted = metrics.get("num_updated", 0), metrics.get("num_inserted", 0)
+        return {"version": version, "operation": operation, "num_updated": updated, "num_inserted": inserted,
+                "num_deleted": metrics.get("num_deleted", 0),
+                "num_output_rows": metrics.get("num_output_rows", updated + inserted),
+                "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat()}
 
     def _repoint_view(self) -> None:
         """Point the session view ``name`` at the current version."""
@@ -273,10 +283,59 @@ class VersionedTable:
         never sees them.
         """
         target = VersionedTable(self.spark, root, name)
+        # Noted first, so that this table never retires folders that a branch is about to list.
+        write_text_file(self.spark, f"{self.root}/_branches/{uuid.uuid4().hex}", target.root)
         m = self.manifest()
         target.commit_parts(list(m["parts"]), T.StructType.fromJson(m["schema"]), "BRANCH")
         return target
 
+    def branches(self) -> list["VersionedTable"]:
+        """The branches that were started from this table."""
+        notes = list_dir(self.spark, f"{self.root}/_branches")
+        roots = {read_text_file(self.spark, f"{self.root}/_branches/{note}") for note in notes if not note.startswith(".")}
+        return [VersionedTable(self.spark, root) for root in sorted(roots)]
+
+    # -- retiring versions ------------------------------------------------------------
+    def needed_folders(self) -> set[str]:
+        """Data folders that a readable version of this table or of its branches is made of."""
+        own = {part for version in self.versions() for part in self.manifest(version)["parts"]}
+        return own.union(*(branch.needed_folders() for branch in self.branches()))
+
+    def retire(self, before: int | None = None) -> "Retired":
+        """Make the versions below ``before`` (by default the current one) unreadable, and drop data only they have.
+
+        Folders that this process wrote are removed. Folders of earlier runs and adopted files are
+        returned in ``left``, for whoever looks after the storage to remove, and those that a
+        branch still reads in ``held``. Calling it again after a stop finishes the work.
+        """
+        before = self.current_version() if before is None else before
+        if before is None or before > self.current_version():
+            raise ValueError(f"{self.root} has no version {before} to keep")
+        closed = []
+        for version in self.versions():
+            if version < before:
+                write_text_file(self.spark, f"{self.root}/v{version:08d}/retired", "")
+                closed.append(version)
+        retired_parts = set()
+        for version in range(before):
+            text = read_text_file(self.spark, f"{self.root}/v{version:08d}/manifest.json")
+            retired_parts.update(json.loads(text)["parts"] if text else [])
+        own = {part for version in self.versions() for part in self.manifest(version)["parts"]}
+        held = (retired_parts & self.needed_folders()) - own
+        unused = {part for part in retired_parts - own - held if path_exists(self.spark, part)}
+        for part in unused & _written_here:
+            delete_own_path(self.spark, part)
+        return Retired(closed, sorted(unused - _written_here), sorted(held))
+
+
+@dataclass
+class Retired:
+    """Versions that were closed, folders left for others to remove, and folders that branches still need."""
+
+    versions: list[int]
+    left: list[str]
+    held: list[str]
+
 
 def fingerprint(df: DataFrame) -> tuple:
     """Order-independent fingerprint of a bag of rows: count and two 64-bit hash sums.

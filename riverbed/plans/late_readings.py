@@ -1,9 +1,11 @@
 """Daily heart-rate means that stay right when readings arrive in a later month's file.
 
-Each refresh adds the new files' sums per patient and day to a table and publishes the means
+Each refresh adds the new files' sums per patient and day to a ledger and publishes the means
 anew. A file may change days from the start of the month that lies ``reach`` months before
-its own; older readings are set aside in a table of their own. What a late file changed is
-read off the sums, file by file, so it makes no difference how files are spread over refreshes.
+its own; older readings are set aside in the same ledger. One commit takes in a file whole, and a
+file that the ledger has is not taken in again, so a refresh can be repeated after a stop at any
+point. What a late file changed is read off the sums, file by file, so it makes no difference
+how files are spread over refreshes.
 """
 
 from __future__ import annotations
@@ -20,14 +22,24 @@ DAY = ["mrn", "name", "day"]
 
 
 class DailyMeans:
-    """``means`` is the published table, ``aside`` what came too late for it; both are kept under ``root``."""
+    """``means`` is the published table; ``ledger`` holds the files' sums, and readings too late for them."""
 
     def __init__(self, spark: SparkSession, root: str, patients: DataFrame, reach: int = 1):
         self.patients, self.reach = patients, reach
-        self.sums, self.means, self.aside = (VersionedTable(spark, f"{root}/{name}") for name in ("sums", "means", "aside"))
+        self.ledger, self.means = (VersionedTable(spark, f"{root}/{name}") for name in ("ledger", "means"))
+
+    def sums(self) -> DataFrame:
+        return self.ledger.read().where("NOT late").drop("late")
+
+    def set_aside(self) -> DataFrame:
+        """Readings that came too late to change a mean."""
+        return self.ledger.read().where("late").select("landing_file", *DAY, F.col("total").alias("heartrate"))
 
     def refresh(self, readings: DataFrame) -> Commit:
-        """Take in the readings of new files; the commit to ``aside`` counts the readings set aside."""
+        """Take in the readings of new files, which have to come whole; the ledger's commit counts ``num_late`` ones."""
+        seen = self.ledger.current_version()
+        if seen is not None:
+            readings = readings.join(self.ledger.read(seen).select("landing_file").distinct(), "landing_file", "left_anti")
         month = F.regexp_extract("landing_file", r"([^/]*)$", 1)
         month = F.nullif(F.regexp_extract(month, r"^(\d{4}-(0[1-9]|1[0-2]))", 1), F.lit(""))
         first = F.to_date(F.concat(month, F.lit("-01")))
@@ -35,16 +47,19 @@ class DailyMeans:
             "landing_file", "mrn", "name", F.floor(F.floor("time") / SECONDS_PER_DAY).alias("day"), "heartrate",
             F.unix_date(first).alias("month_day"), F.unix_date(F.add_months(first, -self.reach)).alias("oldest"))
         late = F.col("month_day").isNull() | F.coalesce(F.col("day") < F.col("oldest"), F.lit(False))
-        self.sums.append(rows.where(~late).groupBy("landing_file", "month_day", *DAY)
-                         .agg(F.count("*").alias("readings"), F.sum("heartrate").alias("total")))
-        commit = self.aside.append(rows.where(late).select("landing_file", *DAY, "heartrate"))
-        self.means.publish(self.sums.read().groupBy(*DAY).agg((F.sum("total") / F.sum("readings")).alias("avg_heartrate")),
+        columns = ["landing_file", "month_day", *DAY]
+        taken = (rows.where(~late).groupBy(*columns).agg(F.count("*").alias("readings"), F.sum("heartrate").alias("total"))
+                 .withColumn("late", F.lit(False))
+                 .unionByName(rows.where(late).select(*columns, F.lit(1).cast("bigint").alias("readings"),
+                                                      F.col("heartrate").alias("total"), F.lit(True).alias("late"))))
+        commit = self.ledger.append(taken, counts={"num_late": F.count_if("late")}, based_on=seen)
+        self.means.publish(self.sums().groupBy(*DAY).agg((F.sum("total") / F.sum("readings")).alias("avg_heartrate")),
                            "REFRESH")
         return commit
 
     def corrections(self) -> DataFrame:
         """One row per file and patient's day before the file's month: the mean without and with that file."""
-        files = self.sums.read().groupBy("landing_file", "month_day", *DAY).agg(
+        files = self.sums().groupBy("landing_file", "month_day", *DAY).agg(
             F.sum("readings").alias("readings"), F.sum("total").alias("total"))
         order = Window.partitionBy(*DAY).orderBy("landing_file")
         earlier, so_far = (order.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))

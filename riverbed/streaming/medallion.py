@@ -144,7 +144,7 @@ class HeartRatePipeline:
         Stop with :meth:`stop`; :meth:`wait_until_current` waits until what
         has landed so far has reached gold.
         """
-        if not path_exists(self.spark, f"{self.gold.root}/_audit"):
+        if not self.gold.exists():
             self.refresh()
         self._reports = self._rule_reports().__enter__()
         self._running = [

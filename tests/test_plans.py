@@ -52,39 +52,14 @@ def test_filters_reach_the_parquet_scan_and_columns_are_pruned(spark, sf001):
     assert "ReadSchema: struct<customer_id:string,customer_name:string,city:string>" in text
 
 
-@pytest.fixture
-def nothing_is_small(spark):
-    """Keeps the planner from broadcasting any table."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_lookup_broadcast_only_if_the_planner_finds_it_small(spark, sf001):
-    from riverbed.operators.joins import join_lookup
-
     facts = load_table(spark, sf001, "heart_recordings")
     patients = load_table(spark, sf001, "patients").select("mrn", "name")
-    small = _plan(join_lookup(facts, patients, "mrn"))
+    small = _plan(health.joined_readings(facts, patients))
     assert "BroadcastHashJoin" in small
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        big = _plan(join_lookup(facts, patients, "mrn"))
+        big = _plan(health.joined_readings(facts, patients))
         assert "BroadcastHashJoin" not in big and "SortMergeJoin" in big
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-def test_salted_join_equals_plain_join_and_spreads_a_hot_key(spark, nothing_is_small):
-    from riverbed.operators.joins import join_lookup
-
-    # Made-up readings: key 1 holds most rows; key 3 has no lookup row; one NULL key.
-    facts = spark.createDataFrame([(1, i) for i in range(60)] + [(2, 1), (3, 2), (None, 3)], "k INT, v INT")
-    lookup = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2")], "k INT, name STRING")
-    for how in ("inner", "left"):
-        plain = facts.join(lookup, "k", how)
-        salted = join_lookup(facts, lookup, "k", how, salt_buckets=4)
-        assert salted.columns == plain.columns
-        assert salted.exceptAll(plain).isEmpty() and plain.exceptAll(salted).isEmpty()
-    hot = join_lookup(facts, lookup, "k", "inner", salt_buckets=4)
-    assert "_rb_salt" in _plan(hot)

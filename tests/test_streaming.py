@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riverbed.plans.health import daily_patient_average, enrich_readings
+from riverbed.plans.health import daily_patient_average, enrich_readings, joined_readings
 from riverbed.plans.retail import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, clean_orders
 from riverbed.session import new_work_dir
 from riverbed.sources.files import load_new_files
@@ -96,25 +96,28 @@ def test_rescue_json_lines(spark):
     assert got[3][2] == '{"id": 3'
 
 
-def test_salted_stream_static_join_equals_batch_join(spark):
-    from riverbed.operators.joins import join_lookup
-    from riverbed.streaming import writers
-
-    root = new_work_dir(spark, "salted_stream")
-    rows = _wave("2023-01.json", 1672531200.0) * 3
-    _land(spark, rows, f"{root}/landing")
-    patients = spark.createDataFrame([(10, "Ana"), (11, "Bo")], "mrn BIGINT, name STRING")
-    stream = spark.readStream.schema(READINGS).json(f"{root}/landing")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_hot_patient_in_a_stream_is_split_over_tasks(spark):
+    root = new_work_dir(spark, "hot_patient")
+    # Made-up readings, nearly all of one patient; one patient has no name.
+    rows = spark.range(40000).select(
+        F.lit(1).alias("device_id"), F.when(F.col("id") % 100 < 95, 10).otherwise(F.col("id") % 7 + 11).alias("mrn"),
+        F.rand(1).alias("time"), F.rand(2).alias("heartrate"), F.lit("2023-01.json").alias("landing_file"))
+    rows.repartition(8).write.json(f"{root}/landing")
+    patients = spark.createDataFrame([(i, f"P{i}") for i in range(10, 17)] + [(10, "Second name")], "mrn BIGINT, name STRING")
+    small = {"autoBroadcastJoinThreshold": "-1", "adaptive.advisoryPartitionSizeInBytes": "50kb",
+             "adaptive.skewJoin.skewedPartitionThresholdInBytes": "60kb"}
+    for name, value in small.items():
+        spark.conf.set(f"spark.sql.{name}", value)
     try:
-        joined = join_lookup(stream, patients, "mrn", "inner", salt_buckets=4)
+        joined = joined_readings(spark.readStream.schema(READINGS).json(f"{root}/landing"), patients)
+        query = writers.append_to_folder(joined, f"{root}/out", f"{root}/ck")
+        writers.wait(query)
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    writers.run(joined, writers.append_to_folder, f"{root}/out", f"{root}/ck")
-    got = spark.read.parquet(f"{root}/out")
-    expected = spark.createDataFrame(rows, READINGS).join(patients, "mrn")
-    assert got.exceptAll(expected.select(got.columns)).isEmpty()
-    assert expected.select(got.columns).exceptAll(got).isEmpty()
+        for name in small:
+            spark.conf.unset(f"spark.sql.{name}")
+    assert "skew=true" in query._jsq.explainInternal(False)
+    got, expected = spark.read.parquet(f"{root}/out"), joined_readings(spark.read.schema(READINGS).json(f"{root}/landing"), patients)
+    assert got.count() == expected.count() > 70000 and got.exceptAll(expected).isEmpty()
 
 
 def test_new_columns_join_the_schema_only_on_request(spark):

@@ -9,8 +9,9 @@ from riverbed.operators.changes import (
     MergeSpec, WhenMatched, WhenNotMatched, delete_from, merge_into, update_table,
 )
 from riverbed.operators.quality import Constraint
-from riverbed.operators.tables import CommitConflict, PublishRefused, VersionedTable, sync_copy
-from riverbed.session import new_work_dir, rename_to_new, write_text_file
+from riverbed.operators import tables
+from riverbed.operators.tables import CommitConflict, PublishRefused, VersionedTable, VersionRetired, sync_copy
+from riverbed.session import new_work_dir, path_exists, rename_to_new, write_text_file
 
 SCHEMA = "id INT, v STRING"
 
@@ -145,3 +146,48 @@ def test_delete_on_a_branch_leaves_the_source(spark):
     assert sorted(r["id"] for r in branch.read().collect()) == [1, 2]
     assert source.read().count() == 3
     assert all(p.startswith(f"{root}/branch") for p in branch.manifest()["parts"])
+
+
+def test_retired_versions_cannot_be_read_and_their_data_is_removed(spark):
+    root = new_work_dir(spark, "retired")
+    spark.createDataFrame([(1, "a")], SCHEMA).write.parquet(f"{root}/given")
+    table = VersionedTable(spark, f"{root}/table")
+    table.adopt(f"{root}/given")
+    table.append(spark.createDataFrame([(2, "b")], SCHEMA))
+    appended = table.manifest()["parts"][1]
+    branch = table.branch(f"{root}/branch")
+    delete_from(table, "id = 2")
+    retired = table.retire()
+    assert (retired.versions, retired.left, retired.held) == ([0, 1], [], sorted([f"{root}/given", appended]))
+    assert table.versions() == [2] and [r["id"] for r in table.read().collect()] == [1]
+    for version in (0, 1):
+        with pytest.raises(VersionRetired):
+            table.read(version)
+    assert branch.read().count() == 2                                # its folders were kept
+    delete_from(branch, "id = 2")
+    assert branch.retire().versions == [0]
+    assert not path_exists(spark, appended) and path_exists(spark, f"{root}/given")       # given files are not ours
+    again = table.retire()
+    assert (again.versions, again.left, again.held) == ([], [f"{root}/given"], [])
+    assert [r["version"] for r in table.history().collect()] == [0, 1, 2]
+
+
+def test_folders_of_earlier_runs_are_named_and_not_removed(spark, monkeypatch):
+    table = VersionedTable(spark, new_work_dir(spark, "earlier_run"))
+    table.publish(spark.createDataFrame([(1, "a")], SCHEMA), "CREATE")
+    first = table.manifest()["parts"][0]
+    monkeypatch.setattr(tables, "_written_here", set())
+    table.publish(spark.createDataFrame([(2, "b")], SCHEMA), "REPLACE")
+    assert table.retire().left == [first] and path_exists(spark, first)
+    with pytest.raises(ValueError):
+        table.retire(7)
+
+
+def test_every_version_has_its_audit_row(spark, monkeypatch):
+    table = VersionedTable(spark, new_work_dir(spark, "audited"))
+    table.publish(spark.createDataFrame([(1, "a")], SCHEMA), "CREATE")
+    monkeypatch.setattr(table, "_repoint_view", lambda: 1 / 0)       # a stop right after the commit
+    with pytest.raises(ZeroDivisionError):
+        table.append(spark.createDataFrame([(2, "b")], SCHEMA))
+    rows = table.history().collect()
+    assert [(r["version"], r["operation"], r["num_output_rows"]) for r in rows] == [(0, "CREATE", 1), (1, "WRITE", 1)]
