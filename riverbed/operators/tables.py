@@ -306,7 +306,8 @@ class VersionedTable:
 
         Folders that this process wrote are removed. Folders of earlier runs and adopted files are
         returned in ``left``, for whoever looks after the storage to remove, and those that a
-        branch still reads in ``held``. Calling it again after a stop finishes the work.
+        branch still reads in ``held``. What a branch took over from its source is the source's to
+        retire, after the branch. Calling it again, also after a stop, finishes the work.
         """
         before = self.current_version() if before is None else before
         if before is None or before > self.current_version():
@@ -316,10 +317,14 @@ class VersionedTable:
             if version < before:
                 write_text_file(self.spark, f"{self.root}/v{version:08d}/retired", "")
                 closed.append(version)
-        retired_parts = set()
+        retired_parts, inherited = set(), set()
         for version in range(before):
             text = read_text_file(self.spark, f"{self.root}/v{version:08d}/manifest.json")
-            retired_parts.update(json.loads(text)["parts"] if text else [])
+            if text:
+                manifest = json.loads(text)
+                retired_parts.update(manifest["parts"])
+                inherited.update(manifest["parts"] if manifest["audit"]["operation"] == "BRANCH" else [])
+        retired_parts -= inherited
         own = {part for version in self.versions() for part in self.manifest(version)["parts"]}
         held = (retired_parts & self.needed_folders()) - own
         unused = {part for part in retired_parts - own - held if path_exists(self.spark, part)}

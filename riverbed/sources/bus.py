@@ -68,20 +68,25 @@ def payload_text(value: Column | str = "value") -> Column:
     return F.try_validate_utf8(v.cast("string"))
 
 
-def parse_payload(df: DataFrame, fields: str = EVENT_DDL) -> DataFrame:
-    """Add ``payload`` (the parsed struct) and ``is_event`` to bus records.
+def with_payload(df: DataFrame, fields: str, name: str = "payload") -> DataFrame:
+    """Add the value parsed to a struct of ``fields`` (in DDL).
 
-    ``payload`` is NULL unless the value is one JSON object and nothing else; a
-    field of another type is NULL and does not spoil the others. ``fields`` are
-    the payload fields to read, in DDL; ``is_event`` needs ``user_id`` and
-    ``event_timestamp`` among them.
+    It is NULL unless the value is one JSON object and nothing else; a field of
+    another type is NULL and does not spoil the others.
     """
     # In brackets, text after the object makes the whole value invalid. Exploding
     # the result keeps the optimizer from copying the parser into every filter.
     parsed = F.from_json(F.concat(F.lit("["), payload_text("value"), F.lit("]")), f"ARRAY<STRUCT<{fields}>>")
-    out = df.select("*", F.explode_outer(F.array(parsed)).alias("payload"))
-    out = out.withColumn("payload", F.when(F.size("payload") == 1, F.col("payload")[0]))
-    p = F.col("payload")
+    out = df.select("*", F.explode_outer(F.array(parsed)).alias(name))
+    return out.withColumn(name, F.when(F.size(name) == 1, F.col(name)[0]))
+
+
+def parse_payload(df: DataFrame, fields: str = EVENT_DDL) -> DataFrame:
+    """Add ``payload`` (see :func:`with_payload`) and ``is_event`` to bus records.
+
+    ``is_event`` needs ``user_id`` and ``event_timestamp`` among the ``fields``.
+    """
+    out, p = with_payload(df, fields), F.col("payload")
     is_event = (F.coalesce(F.col("topic") == F.lit(CLICKSTREAM_TOPIC), F.lit(False))
                 & F.coalesce(p.getField("user_id").isNotNull() & p.getField("event_timestamp").isNotNull(),
                              F.lit(False)))

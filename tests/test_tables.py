@@ -165,9 +165,10 @@ def test_retired_versions_cannot_be_read_and_their_data_is_removed(spark):
             table.read(version)
     assert branch.read().count() == 2                                # its folders were kept
     delete_from(branch, "id = 2")
-    assert branch.retire().versions == [0]
-    assert not path_exists(spark, appended) and path_exists(spark, f"{root}/given")       # given files are not ours
+    assert branch.retire() == tables.Retired([0], [], [])           # the source's folders are the source's to remove
+    assert path_exists(spark, appended)
     again = table.retire()
+    assert not path_exists(spark, appended) and path_exists(spark, f"{root}/given")       # given files are not ours
     assert (again.versions, again.left, again.held) == ([], [f"{root}/given"], [])
     assert [r["version"] for r in table.history().collect()] == [0, 1, 2]
 
