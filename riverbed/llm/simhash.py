@@ -1,21 +1,24 @@
-"""Near-duplicate documents by SimHash fingerprints within a few bits of each other.
-
-Each 64-bit fingerprint enumerates the Hamming ball of radius one around it: itself, and
-itself with any one bit flipped. Two fingerprints that differ in up to two bits meet in at
-least one such code, so one shuffle on the codes fetches all matches.
-A code has few members however many documents there are, because fingerprints are made
-distinct first, and each member is linked to the code's smallest one after their full
-distance has been checked. No pairs of copies are ever written.
+"""Near-duplicate documents by SimHash fingerprints, found with multi-index hashing.
+
+A fingerprint is cut into segments, and a table for each segment lists the fingerprints by
+their value there. Two fingerprints that differ in few bits differ in still fewer within some
+segment. So each one looks up a small Hamming ball around each of its segments' values, and the
+complete distance is checked for what it finds.
+Fingerprints are made distinct first. Where very many still share a segment, as those of a large family
+of near copies do, they are not compared with each other. They meet instead in balls around
+whole fingerprints, and each is linked to one centre.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +29,8 @@ from riverbed.session import load_table, new_work_dir
 HASH_SEED, BITS = 42, 64
 #: Shingles whose bits are counted at once.
 COUNTED = 1 << 16
+#: Fingerprints with one value in a segment up to which they are compared with each other.
+CROWD = 32
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -64,24 +69,58 @@ def fingerprints(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     return docs.select(id_col, text_col).mapInArrow(run, schema)
 
 
-def linked_codes(codes: DataFrame, max_bits: int = 2) -> DataFrame:
-    """Links (code, near) that connect all distinct codes within ``max_bits`` (0, 1 or 2) of each other.
+def segment_bounds(codes: int, max_bits: int) -> list[int]:
+    """Where to cut fingerprints: the number of segments with the fewest look-ups and expected matches."""
+    def work(number: int) -> float:
+        width, radius = BITS // number, max_bits // number
+        return number * sum(comb(width, flips) for flips in range(radius + 1)) * (1 + codes / 2 ** width)
+
+    number = min(range(1, max_bits + 2), key=work)
+    return [BITS * i // number for i in range(number + 1)]
+
 
-    Each code's ball has radius one, so both codes of a pair reach a common code by one
-    flip each. At most 65 codes can meet there, all within two bits.
+def ball(low: int, high: int, radius: int) -> Column:
+    """An array of all masks that flip up to ``radius`` of the bits from ``low`` to below ``high``."""
+    masks = [sum(1 << bit for bit in bits) for flips in range(radius + 1) for bits in combinations(range(low, high), flips)]
+    return F.array(*(F.lit(mask - (1 << BITS) if mask >> BITS - 1 else mask) for mask in masks)).cast("array<bigint>")
+
+
+def linked_codes(codes: DataFrame, max_bits: int = 2) -> DataFrame:
+    """Links (code, near) between distinct codes within ``max_bits`` of each other, enough to connect all such."""
+    bounds = segment_bounds(codes.count(), max_bits)
+    radius = max_bits // (len(bounds) - 1)
+    parts = list(zip(bounds, bounds[1:]))
+
+    def value(low: int, high: int) -> Column:
+        mask = (1 << high) - (1 << low)
+        return F.col("code").bitwiseAND(F.lit(mask - (1 << BITS) if high == BITS else mask).cast("bigint"))
+
+    table = codes.select("code", F.explode(F.array(*(
+        F.struct(F.lit(i).alias("part"), value(*part).alias("value")) for i, part in enumerate(parts)))).alias("at")).select(
+            "code", "at.part", "at.value")
+    masks = F.element_at(F.array(*(ball(*part, radius) for part in parts)), F.col("part") + 1)
+    lookups = table.select("code", "part", F.explode(masks).alias("mask"), "value").select(
+        F.col("code").alias("near"), "part", F.col("value").bitwiseXOR(F.col("mask")).alias("value")) if radius \
+        else table.withColumnRenamed("code", "near")
+    crowds = table.groupBy("part", "value").count().where(F.col("count") > CROWD).drop("count")
+    matches = (table.join(crowds, ["part", "value"], "left_anti").join(lookups, ["part", "value"])
+               .where(F.col("near") < F.col("code")) if max_bits else codes.select("code", F.col("code").alias("near")).limit(0))
+    close = matches.where(F.bit_count(F.col("code").bitwiseXOR(F.col("near"))) <= max_bits).select("code", "near")
+    crowded = lookups.join(crowds, ["part", "value"], "left_semi").select(F.col("near").alias("code")).distinct()
+    return close.union(links_to_centres(crowded, max_bits)).distinct() if max_bits else close
+
+
+def links_to_centres(codes: DataFrame, max_bits: int) -> DataFrame:
+    """The same links without comparing codes in pairs, for codes that are too many for that.
+
+    Two codes within ``max_bits`` have a point between them that is at most half of these bits away from
+    one and at most half, rounded up, from the other. Every code goes to all points as near as that, and
+    is linked there to the smallest code of the nearer kind.
     """
-    if max_bits not in (0, 1, 2):
-        raise ValueError("max_bits must be 0, 1 or 2")
-    flips = [0, *((1 << bit) - (1 << BITS if bit == BITS - 1 else 0) for bit in range(BITS))]
-    masks = F.array(*map(F.lit, flips if max_bits else flips[:1])).cast("array<bigint>")
-    probes = codes.select("code", F.explode(masks).alias("mask")).select(
-        "code", F.col("code").bitwiseXOR(F.col("mask")).alias("met"))
-    at_code = Window.partitionBy("met")
-    # With one bit allowed, codes must meet at a code that exists: the other one of the pair.
-    centre = F.min("code") if max_bits != 1 else F.max(F.when(F.col("code") == F.col("met"), F.col("code")))
-    return (probes.withColumn("near", centre.over(at_code))
-            .where("code <> near").where(F.bit_count(F.col("code").bitwiseXOR(F.col("near"))) <= max_bits)
-            .select("code", "near").distinct())
+    met = (codes.select("code", F.explode(ball(0, BITS, (max_bits + 1) // 2)).alias("mask"))
+           .select("code", F.bit_count("mask").alias("far"), F.col("code").bitwiseXOR(F.col("mask")).alias("met")))
+    centre = F.min(F.when(F.col("far") <= max_bits // 2, F.col("code"))).over(Window.partitionBy("met"))
+    return met.select("code", centre.alias("near")).where("code <> near")
 
 
 def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 3, max_bits: int = 2,

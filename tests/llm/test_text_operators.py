@@ -75,6 +75,33 @@ def test_near_duplicate_groups_equal_comparing_all_pairs(spark, bits):
     assert [groups[i]["component_id"] for i in range(len(texts))] == components(codes, bits)
 
 
+@pytest.mark.parametrize(("bits", "crowd"), [(0, 32), (1, 32), (2, 32), (3, 32), (4, 32), (6, 32), (1, 1), (2, 1), (3, 2), (4, 1)])
+def test_links_connect_the_same_codes_as_comparing_all_pairs(spark, monkeypatch, bits, crowd):
+    monkeypatch.setattr(simhash, "CROWD", crowd)                  # 1: most codes share a segment with too many others
+    draw = random.Random(bits)
+    codes = {0, 2 ** 64 - 1, 1 << 63}
+    for _ in range(8):
+        code = draw.getrandbits(64)
+        for _ in range(7):
+            codes.add(code)
+            for _ in range(draw.randrange(1, bits + 3)):
+                code ^= 1 << draw.randrange(64)
+    codes = sorted(codes)
+    signed = [c - (1 << 64) if c >> 63 else c for c in codes]
+    links = simhash.linked_codes(spark.createDataFrame([(c,) for c in signed], "code BIGINT"), bits).collect()
+    label = list(range(len(codes)))
+    at = {c: i for i, c in enumerate(signed)}
+    for link in links:
+        a, b = label[at[link["code"]]], label[at[link["near"]]]
+        assert (codes[at[link["code"]]] ^ codes[at[link["near"]]]).bit_count() <= bits
+        label = [min(a, b) if own in (a, b) else own for own in label]
+    assert label == components(codes, bits)
+
+
+def test_segments_follow_the_number_of_codes():
+    assert simhash.segment_bounds(10 ** 5, 2) == [0, 21, 42, 64] and simhash.segment_bounds(10 ** 10, 2) == [0, 32, 64]
+
+
 def test_chains_of_close_codes_form_one_group(spark):
     chain = [0, 0b11, 0b1111, 0b111111, 1 << 63, (1 << 63) | (1 << 40)]
     signed = [c - (1 << 64) if c >> 63 else c for c in chain]
