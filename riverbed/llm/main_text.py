@@ -44,6 +44,11 @@ SET_ASIDE = RAW | frozenset("head nav footer aside form button select svg dialog
 ASIDE_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
                         "cookie cookies footer menu nav navbar navigation newsletter notice notices popup promo related "
                         "share sharing sidebar social sponsor sponsored subscribe".split())
+#: Words that may stand beside them, as in ``cookie-notice-box``. With any other (``share-price``, ``has-sidebar``), a name
+#: says something else.
+BESIDE_WORDS = frozenset("area bar block bottom box button buttons container content footer form global header inner item "
+                         "items links list main mobile outer page post posts primary section secondary signup site slot top "
+                         "widget wrapper".split())
 #: A start tag that ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -53,12 +58,36 @@ SCOPES = frozenset("ul ol dl table article section main div body html".split())
 
 @dataclass
 class Element:
+    """``hidden``: it lies in an element that is set aside."""
+
     name: str
     start: int
     aside: bool = False
+    hidden: bool = False
     end: int = 0
 
 
+class Spans:
+    """Stretches of a page that don't overlap, in order."""
+
+    def __init__(self, elements: list[Element]):
+        self.starts, self.ends = [e.start for e in elements], [e.end for e in elements]
+
+    def __contains__(self, place: int) -> bool:
+        at = bisect_right(self.starts, place)
+        return at > 0 and place < self.ends[at - 1]
+
+    def touch(self, element: Element) -> bool:
+        """Whether a stretch overlaps the element."""
+        at = bisect_right(self.ends, element.start)
+        return at < len(self.starts) and self.starts[at] < element.end
+
+    def within(self, element: Element) -> bool:
+        """Whether a whole stretch lies inside the element, behind its start tag."""
+        at = bisect_right(self.starts, element.start)
+        return at < len(self.starts) and self.ends[at] <= element.end
+
+
 @dataclass
 class Page:
     """Elements in the order of their start tags, and text pieces with their places; None is a block's edge."""
@@ -68,11 +97,11 @@ class Page:
     pieces: list[tuple[int, str | None]] = field(default_factory=list)
 
     def content(self) -> list[Element]:
-        """The outermost articles, or else main elements."""
+        """The outermost articles outside of what is set aside (comments and teasers may be articles too), or else main elements."""
         for name in ("article", "main"):
             found: list[Element] = []
             for e in self.elements:
-                if e.name == name and not e.aside and not (found and e.start < found[-1].end):
+                if e.name == name and not e.aside and not e.hidden and not (found and e.start < found[-1].end):
                     found.append(e)
             if found:
                 return found
@@ -80,13 +109,22 @@ class Page:
 
     def candidates(self) -> list[Element]:
         """Elements that may belong to the template: those that neither hold the content nor lie in it."""
-        content = self.content()
-        return [e for e in self.elements if all(e.end <= c.start or e.start >= c.end for c in content)]
+        content = Spans(self.content())
+        return [e for e in self.elements if not content.touch(e)]
 
     def subtree_hash(self, element: Element) -> int:
         return xxhash.xxh64_intdigest(self.source[element.start:element.end].encode()) - (1 << 63)
 
 
+def says_aside(names: str) -> bool:
+    """Whether one of the names in a class, id or role is that of something beside the content."""
+    for name in names.lower().split():
+        words = [word for word in re.split(r"[\W\d_]+", name) if word]
+        if not ASIDE_WORDS.isdisjoint(words) and BESIDE_WORDS.union(ASIDE_WORDS).issuperset(words):
+            return True
+    return False
+
+
 def parse(source: str) -> Page:
     """Read the markup leniently: missing end tags are implied, stray ones ignored."""
     page, open_, at, find = Page(source), [], 0, TAG.search
@@ -122,8 +160,8 @@ def parse(source: str) -> Page:
         if name in VOID:
             continue
         named = " ".join(filter(None, (x for found in NAMED.findall(rest) for x in found))) if "=" in rest else ""
-        aside = name in SET_ASIDE or bool(named) and not ASIDE_WORDS.isdisjoint(re.split(r"[\W_]+", named.lower()))
-        element = Element(name, match.start(), aside)
+        aside = name in SET_ASIDE or bool(named) and name not in ("html", "body") and says_aside(named)
+        element = Element(name, match.start(), aside, bool(open_) and (open_[-1].aside or open_[-1].hidden))
         page.elements.append(element)
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}[^>]*>", re.I).search(source, at)
@@ -143,11 +181,10 @@ def main_text(source: str, template: frozenset[int] = frozenset()) -> str:
     blocks are joined by one space.
     """
     page = parse(source)
-    content = page.content()
-    holds = [(c.start, c.end) for c in content]
+    marked = page.content()
+    content = Spans(marked)
     gone = [(e.start, e.end) for e in page.elements
-            if (e.aside or e.name == "header" and not any(a <= e.start < b for a, b in holds))
-            and not any(e.start < a and b <= e.end for a, b in holds)]
+            if (e.aside or e.name == "header" and e.start not in content) and not content.within(e)]
     if template:
         gone += [(e.start, e.end) for e in page.candidates() if page.subtree_hash(e) in template]
     gone.sort()
@@ -160,7 +197,7 @@ def main_text(source: str, template: frozenset[int] = frozenset()) -> str:
     for place, piece in page.pieces:
         if piece is None:
             blocks.append([])
-        elif not holds or any(a <= place < b for a, b in holds):
+        elif not marked or place in content:
             before = bisect_right(starts, place)
             if not before or ends[before - 1] <= place:
                 blocks[-1].append(piece)

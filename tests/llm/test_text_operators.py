@@ -6,6 +6,7 @@ import hashlib
 import html
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -278,6 +279,38 @@ def test_main_text_of_marked_articles():
     assert main_text.main_text("") == "" and main_text.main_text("plain < text") == "plain < text"
 
 
+def test_comments_sidebars_and_layout_names():
+    # Made-up pages.
+    story = "<article>Story</article>"
+    for beside in ('<section id="comments"><article>Nice post!</article></section>', "<aside><article>Teaser</article></aside>",
+                   '<div class="related-posts"><main>More</main></div>', "<nav><article>Menu</article></nav>"):
+        assert main_text.main_text(f"<body>{story}{beside}</body>") == main_text.main_text(f"{beside}{story}") == "Story"
+    for names in ("single has-sidebar", "nav-fixed", "menu", "share-price", "no-ads"):
+        assert main_text.main_text(f"<body class='{names}'><p class='share-price'>Up 3 %</p></body>") == "Up 3 %"
+    for name in ("cookie-notice", "site-footer", "comments", "x sidebar", "newsletter_signup", "main-menu-2"):
+        assert main_text.main_text(f"<body><div class='{name}'>beside</div><p>Text</p></body>") == "Text"
+
+
+def test_pages_of_many_articles_take_little_time():
+    source = "<body>" + "<article><p>one</p></article><div class='menu'>m</div>" * 16000 + "</body>"
+    begin = time.process_time()
+    assert main_text.main_text(source, frozenset({1})) == " ".join(["one"] * 16000)
+    assert time.process_time() - begin < 5
+
+
+def test_templates_equal_a_count_of_all_blocks(spark):
+    draw = random.Random(6)
+    blocks = [f"<div><p>block {i}</p></div>" for i in range(30)]
+    pages = [(i, draw.choice(["a.org", "b.org", "c.org"]), draw.sample(range(30), 6)) for i in range(60)]
+    table = spark.createDataFrame([(i, f"http://{host}/{i}", "<body>" + "".join(blocks[b] for b in own) + f"<p>own {i}</p></body>")
+                                   for i, host, own in pages], "page_id BIGINT, url STRING, html STRING")
+    found = {r["page_id"]: r["text"] for r in main_text.extract_main_text(table).collect()}
+    sizes, counts = Counter(h for _, h, _ in pages), Counter((h, b) for _, h, own in pages for b in own)
+    for i, host, own in pages:
+        kept = [f"block {b}" for b in own if counts[host, b] < max(5, 0.2 * sizes[host])]
+        assert found[i] == " ".join([*kept, f"own {i}"])
+
+
 def test_subtrees_that_recur_on_a_host_are_removed(spark):
     box = "<div><p>Subscribe to our letter</p></div>"
     pages = [(i, f"http://site.org/{i}", PAGE.format(f"<div><p>story {i}</p></div>{box}"), "own") for i in range(8)]
