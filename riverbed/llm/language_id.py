@@ -4,8 +4,10 @@ A text is lower-cased, everything but letters becomes a word boundary, and all r
 one to four characters are hashed to buckets. Each bucket has an embedding; the mean over
 a whole text goes through a linear softmax. Embeddings and softmax are trained together
 by stochastic gradient descent on a bounded sample of labelled rows. A temperature fitted
-on rows kept apart turns the softmax into calibrated probabilities, and texts below a
-threshold read off the same rows are rejected.
+on rows kept apart turns the softmax into calibrated probabilities. Some language is always the
+likeliest, though, even for a text in none of those learnt. So the mean log frequency of a text's runs
+in the sample also counts: texts are rejected that are less probable or less familiar than all but a
+few of the rows kept apart.
 
 The model is linear in the mean, so for prediction embeddings and softmax are multiplied
 once into a small table of bucket scores, and a text costs a few lookups per character.
@@ -34,9 +36,8 @@ SAMPLE_PER_LANGUAGE = 500
 DRAWS = 1 << 20
 #: Words of the short excerpt that each training text also gives, for the sake of short texts.
 EXCERPT_WORDS = 6
-#: Share of rightly labelled validation texts that the threshold may reject; it never rejects a language
-#: that is likelier than all others together.
-LOST_SHARE, MOST_DOUBTFUL = 0.001, 0.5
+#: Share of rightly labelled validation texts that each threshold may reject.
+LOST_SHARE = 0.001
 
 
 #: For every code point, whether it is a letter.
@@ -69,27 +70,28 @@ def subwords(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``scores`` has a row for each language and a column for each bucket."""
+    """``scores`` has a row for each language, and one for familiarity, and a column for each bucket."""
 
     languages: tuple[str, ...]
     scores: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
     threshold: float = 0.0
+    least_familiar: float = -np.inf
 
-    def probabilities(self, texts: list[str]) -> np.ndarray:
-        """A row for each text; NaN where the text has no letter."""
+    def judge(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Probabilities of the languages, a row for each text, and its familiarity; NaN where it has no letter."""
         runs, starts = subwords(texts)
-        sums = np.zeros((len(texts), len(self.languages)))
+        sums = np.zeros((len(texts), len(self.scores)))
         for language, of_bucket in enumerate(self.scores):
             each = of_bucket[runs[0]]
             for run in runs[1:]:
                 each += of_bucket[run]
             sums[:, language] = np.add.reduceat(each, starts[:-1], dtype=np.float64)
         sizes = np.diff(starts)[:, None]
-        out = softmax((sums / (sizes * ORDERS) + self.bias) / self.temperature)
-        out[sizes[:, 0] <= 1] = np.nan            # the leading boundary alone
-        return out
+        means = sums / (sizes * ORDERS)
+        means[sizes[:, 0] <= 1] = np.nan          # the leading boundary alone
+        return softmax((means[:, :-1] + self.bias) / self.temperature), means[:, -1]
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -171,22 +173,33 @@ def fit(docs: DataFrame, *, per_language: int = SAMPLE_PER_LANGUAGE, epochs: int
             weights -= rate * np.outer(mean, error)
             bias -= 0.01 * rate * error
             embeddings[buckets] -= (20 * rate) * np.outer(share, back)
-    scores = (embeddings @ weights).T.copy()
-    model = LanguageModel(languages, scores, bias)
+    scores = np.vstack([(embeddings @ weights).T, familiarity([examples[i] for i in taught], labels[taught])])
+    model = LanguageModel(languages, scores.astype(np.float32), bias)
     held = apart if len(apart) else taught
-    logits = np.array([scores[:, b] @ s for b, s in (examples[i] for i in held)]) + bias
-    return calibrated(model, logits, labels[held])
+    means = np.array([scores[:, b] @ s for b, s in (examples[i] for i in held)])
+    return calibrated(model, means[:, :-1] + bias, means[:, -1], labels[held])
 
 
-def calibrated(model: LanguageModel, logits: np.ndarray, labels: np.ndarray) -> LanguageModel:
-    """Choose the temperature of least log loss, and the threshold that loses ``LOST_SHARE`` of right answers."""
+def familiarity(examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> np.ndarray:
+    """For each bucket, the log of its greatest share in the texts of one language."""
+    shares = np.zeros((labels.max() + 1, BUCKETS))
+    for (buckets, share), label in zip(examples, labels):
+        shares[label, buckets] += share
+    shares /= np.maximum(1, np.bincount(labels))[:, None]
+    return np.log(shares.max(axis=0) + 0.01 / BUCKETS)
+
+
+def calibrated(model: LanguageModel, logits: np.ndarray, familiar: np.ndarray, labels: np.ndarray) -> LanguageModel:
+    """Choose the temperature of least log loss, and thresholds that lose ``LOST_SHARE`` of right answers each."""
     picks = np.arange(len(labels))
     loss = {t: -np.log(softmax(logits / t)[picks, labels] + 1e-12).mean() for t in np.geomspace(0.25, 20, 60)}
     temperature = float(min(loss, key=loss.get))
     chances = softmax(logits / temperature)
     right = chances.argmax(axis=1) == labels
-    threshold = np.quantile(chances.max(axis=1)[right], LOST_SHARE) if right.any() else 0.0
-    return replace(model, temperature=temperature, threshold=min(float(threshold), MOST_DOUBTFUL))
+    if not right.any():
+        return replace(model, temperature=temperature)
+    return replace(model, temperature=temperature, threshold=float(np.quantile(chances.max(axis=1)[right], LOST_SHARE)),
+                   least_familiar=float(np.quantile(familiar[right], LOST_SHARE)))
 
 
 def identify(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
@@ -203,14 +216,14 @@ def identify(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = sent()
         for batch in by_bytes(batches, text_col, 1_000_000):
-            chances = own.probabilities([text or "" for text in batch.column(text_col).to_pylist()])
+            chances, familiar = own.judge([text or "" for text in batch.column(text_col).to_pylist()])
             known = ~np.isnan(chances[:, 0])
             best = np.where(known, np.nan_to_num(chances).argmax(axis=1), len(own.languages))
             score = np.where(known, np.nan_to_num(chances).max(axis=1), 0.0)
             names = np.array([*own.languages, UNDETERMINED], object)[best]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(f.name) for f in kept), pa.array(names, pa.string()), pa.array(score),
-                 pa.array(known & (score >= own.threshold))], names=schema.names)
+                 pa.array(known & (score >= own.threshold) & (familiar >= own.least_familiar))], names=schema.names)
 
     return docs.select(*(F.col(f"`{f.name}`") for f in kept)).mapInArrow(run, schema)
 

@@ -262,6 +262,12 @@ def test_languages_of_unseen_texts(spark, sf001):
     odd = {r["doc_id"]: r for r in language_id.identify(documents(spark, [None, "", "123 ...", "é" * 40000]), model).collect()}
     assert [(odd[i]["lang_pred"], odd[i]["score"], odd[i]["accepted"]) for i in range(3)] == [("und", 0.0, False)] * 3
     assert odd[3]["lang_pred"] in model.languages and 0 <= odd[3]["score"] <= 1
+    # Sentences made up in languages that the table lacks.
+    foreign = ["Bugün hava çok güzel, arkadaşlarımla parkta uzun bir yürüyüş yaptık.",
+               "Wczoraj wieczorem poszliśmy do kina, ponieważ chcieliśmy zobaczyć nowy film.",
+               "Tegnap este moziba mentünk, mert meg akartuk nézni az új filmet.", "昨日の夜、私たちは映画館に行きました。",
+               "Eilen illalla menimme elokuviin, koska halusimme nähdä uuden elokuvan.", "Вчера вечером мы пошли в кино."]
+    assert language_id.identify(documents(spark, foreign), model).where("accepted").count() == 0
     with pytest.raises(ValueError):
         language_id.fit(docs.limit(0))
 
