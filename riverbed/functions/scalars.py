@@ -58,10 +58,10 @@ def readable_date(d: Column | str) -> Column:
     return F.date_format(_c(d), "MMM d, yyyy")
 
 
-def integer_text(c: Column | str) -> Column:
-    """Integer value of text written in decimal digits only, else NULL."""
+def integer_text(c: Column | str, kind: str = "bigint") -> Column:
+    """Integer value of text written in decimal digits only, else NULL; ``kind`` may be a wider decimal."""
     s = _c(c)
-    return F.when(s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
+    return F.when(s.rlike(r"^[0-9]+\z"), s.try_cast(kind))
 
 
 def signed_integer_text(c: Column | str) -> Column:

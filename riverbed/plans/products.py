@@ -58,7 +58,7 @@ def insert_literal_rows(spark: SparkSession, table: str, rows: list[tuple]) -> N
         if v is None:
             return "NULL"
         if isinstance(v, str):
-            return "'" + v.replace("'", "''") + "'"
+            return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
         return repr(v)
     values = ", ".join("(" + ", ".join(lit(v) for v in r) + ")" for r in rows)
     spark.sql(f"INSERT INTO {table} VALUES {values}")

@@ -1,9 +1,9 @@
 """Visits of shoppers, and the traffic source behind each order.
 
 A few shoppers (scrapers, test accounts) send a large part of all events, so no step puts
-a shopper's whole history in order at once. Rows are ordered within one shopper's day;
-what a day hands on to the next one (the visit still open, the latest touch) is one row a
-day or a visit, and only those are ordered over a shopper's days.
+a shopper's whole history in order at once. Rows are reduced within one shopper's minute first;
+what a minute hands on to the next ones (the visit still open, the latest touch) is one row,
+and only those are ordered over a shopper's minutes. Their number doesn't grow with the events.
 """
 
 from __future__ import annotations
@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 from riverbed.session import load_table
 
 DAY_MICROS = 86_400_000_000
+SLICE_MICROS = 60 * 1_000_000
 #: A visit ends when no event follows for this long.
 VISIT_GAP_MICROS = 30 * 60 * 1_000_000
 
 
-def _day(micros: str) -> Column:
-    return F.floor(F.col(micros) / DAY_MICROS).alias("day")
+def _slice(micros: str, width: int = SLICE_MICROS) -> Column:
+    return F.floor(F.col(micros) / width).alias("slice")
+
+
+def _utc_week(micros: str) -> Column:
+    """The Monday of the week of an epoch-microsecond number, in UTC."""
+    day = F.floor(F.col(micros) / DAY_MICROS)
+    return F.date_from_unix_date((day - F.pmod(day + 3, F.lit(7))).cast("int"))        # day 0 was a Thursday
 
 
 def _numbered_runs(rows: DataFrame, keys: list[str], start: str, end: str, gap: int) -> DataFrame:
@@ -33,14 +40,12 @@ def _numbered_runs(rows: DataFrame, keys: list[str], start: str, end: str, gap:
 def visits(events: DataFrame, gap: int = VISIT_GAP_MICROS) -> DataFrame:
     """One row per visit: a longest run of a user's events less than ``gap`` microseconds apart."""
     sold = F.col("event_name") == "finalize"
-    rows = events.distinct().select("user_id", _day("event_timestamp"), "event_timestamp", sold.alias("sold"),
-                                    F.when(sold, F.col("ecommerce.purchase_revenue_in_usd")).alias("paid"))
-    in_day = (_numbered_runs(rows, ["user_id", "day"], "event_timestamp", "event_timestamp", gap)
-              .groupBy("user_id", "day", "run")
-              .agg(F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"),
-                   F.count("*").alias("events"), F.count_if("sold").alias("purchases"), F.sum("paid").alias("revenue"))
-              .drop("run"))
-    return (_numbered_runs(in_day, ["user_id"], "first", "last", gap).groupBy("user_id", "run")
+    # A slice is no longer than the gap, so all events in it belong to one visit.
+    in_slice = (events.distinct().groupBy("user_id", _slice("event_timestamp", min(SLICE_MICROS, gap)))
+                .agg(F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"),
+                     F.count("*").alias("events"), F.count_if(sold).alias("purchases"),
+                     F.sum(F.when(sold, F.col("ecommerce.purchase_revenue_in_usd"))).alias("revenue")))
+    return (_numbered_runs(in_slice, ["user_id"], "first", "last", gap).groupBy("user_id", "run")
             .agg(F.timestamp_micros(F.min("first")).alias("visit_start"), F.timestamp_micros(F.max("last")).alias("visit_end"),
                  F.sum("events").alias("events"), F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue"))
             .drop("run"))
@@ -56,19 +61,38 @@ def last_touches(orders: DataFrame, accounts: DataFrame, events: DataFrame) -> D
     touch = F.struct(F.col("event_timestamp").alias("at"), "traffic_source")
     touches = events.join(users.select("user_id").distinct(), "user_id", "left_semi").select(
         "user_id", F.lit(None).cast("bigint").alias("order_id"), F.col("event_timestamp").alias("at"), touch.alias("touch"))
-    rows = touches.unionByName(asked, allowMissingColumns=True).withColumn("day", _day("at"))
-    # Within the day: a range up to the order's time takes in all events of that moment.
-    so_far = Window.partitionBy("user_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
-    earlier_days = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (rows.groupBy("user_id", "day").agg(F.max("touch").alias("touch"))
-               .select("user_id", "day", F.max("touch").over(earlier_days).alias("carried")))
+    rows = touches.unionByName(asked, allowMissingColumns=True).withColumn("slice", _slice("at"))
+    # Within the slice: a range up to the order's time takes in all events of that moment.
+    so_far = Window.partitionBy("user_id", "slice").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("user_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy("user_id", "slice").agg(F.max("touch").alias("touch"))
+               .select("user_id", "slice", F.max("touch").over(earlier).alias("carried")))
     found = (rows.withColumn("touch", F.max("touch").over(so_far)).where("order_id IS NOT NULL")
-             .join(carried, ["user_id", "day"])
+             .join(carried, ["user_id", "slice"])
              .groupBy("order_id").agg(F.max(F.coalesce("touch", "carried")).alias("touch")))
     return orders.join(found, "order_id", "left").select(
         "order_id", "revenue", "touch.traffic_source", F.col("touch.at").alias("touch_timestamp"))
 
 
+def source_margins(orders: DataFrame, touches: DataFrame, returns: DataFrame) -> DataFrame:
+    """Revenue and refunds per week and traffic source, by the week of the order.
+
+    ``touches`` are the orders' sources (see :func:`last_touches`). Goods are refunded at the price paid,
+    up to the quantity bought.
+    """
+    once = orders.groupBy("order_id").agg(F.min("transaction_timestamp").alias("at"), F.first("items").alias("items"))
+    lines = (once.select("order_id", F.inline("items")).groupBy("order_id", "item_id")
+             .agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("bought"),
+                  F.sum(F.coalesce("item_revenue_in_usd", F.lit(0.0))).alias("paid")))
+    back = returns.distinct().where("quantity > 0").groupBy("order_id", "item_id").agg(F.sum("quantity").alias("returned"))
+    refunds = (lines.where("bought > 0").join(back, ["order_id", "item_id"]).groupBy("order_id")
+               .agg(F.sum(F.col("paid") * F.least("returned", "bought") / F.col("bought")).alias("refund")))
+    return (touches.join(once.select("order_id", _utc_week("at").alias("week")), "order_id").join(refunds, "order_id", "left")
+            .groupBy("week", "traffic_source")
+            .agg(F.sum("revenue").alias("revenue"), F.sum(F.coalesce("refund", F.lit(0.0))).alias("refunds"))
+            .withColumn("net_revenue", F.col("revenue") - F.col("refunds")))
+
+
 def shopper_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits in the event history: how long they lasted and what was bought."""
     return visits(load_table(spark, data_dir, "web_events"))
@@ -79,6 +103,12 @@ def order_source_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_touches(*(load_table(spark, data_dir, name) for name in ("web_orders", "shoppers", "web_events")))
 
 
+def order_margin_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each traffic source's orders earned per week, less what was refunded for returned goods."""
+    orders = load_table(spark, data_dir, "web_orders")
+    return source_margins(orders, order_source_attribution(spark, data_dir), load_table(spark, data_dir, "returns"))
+
+
 # -- result SQL (DuckDB dialect) describing the results above --------------------
 
 VISITS_SQL = """
@@ -103,3 +133,18 @@ t AS (SELECT o.order_id, e.traffic_source, e.event_timestamp,
 SELECT o.order_id, o.revenue, t.traffic_source, t.event_timestamp AS touch_timestamp
 FROM o LEFT JOIN t ON t.order_id = o.order_id AND t.n = 1
 """
+
+SOURCE_MARGINS_SQL = f"""
+WITH a AS ({LAST_TOUCHES_SQL}),
+o AS (SELECT DISTINCT order_id, transaction_timestamp, items FROM web_orders),
+i AS (SELECT order_id, unnest(items) AS item FROM o),
+l AS (SELECT order_id, item.item_id AS item_id, sum(coalesce(item.quantity, 0)) AS bought,
+             sum(coalesce(item.item_revenue_in_usd, 0)) AS paid FROM i GROUP BY ALL),
+b AS (SELECT order_id, item_id, sum(quantity) AS returned FROM (SELECT DISTINCT * FROM returns) WHERE quantity > 0 GROUP BY ALL),
+r AS (SELECT order_id, sum(paid * least(returned, bought) / bought) AS refund
+      FROM l JOIN b USING (order_id, item_id) WHERE bought > 0 GROUP BY ALL),
+w AS (SELECT date_trunc('week', make_timestamp(o.transaction_timestamp))::DATE AS week, a.traffic_source,
+             sum(a.revenue) AS revenue, sum(coalesce(r.refund, 0)) AS refunds
+      FROM a JOIN o USING (order_id) LEFT JOIN r USING (order_id) GROUP BY ALL)
+SELECT *, revenue - refunds AS net_revenue FROM w
+"""
