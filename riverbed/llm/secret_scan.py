@@ -1,7 +1,7 @@
 """Find secrets in texts and remove false positives with a random forest.
 
 A pattern finds every long run of key-like characters, most of which are long words, file
-names or numbers. A forest trained on labelled findings then judges each by its length, the
+names or numbers, and whatever is assigned to a word like "password", however short. A forest trained on labelled findings then judges each by its length, the
 changes between kinds of characters, how much of it reads like dictionary words, its path
 and the words around it. Everything runs as DataFrame expressions and Spark ML.
 """
@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from riverbed.llm.components import stored
 from riverbed.session import new_work_dir
 
+#: What follows a credential word and = or : in any characters; a glance at the sign before it saves most positions the search.
+ASSIGNED = (r"""(?<=[=:"'\x20])(?<=(?i:password|passwd|passphrase|pwd|token|secret|key|auth)["']?\x20{0,2}[=:]\x20{0,2}["']?)"""
+            r"""(?![=:"'\x20])[^\s"'<>,;]{6,}+""")
 #: Key-like runs: letters, digits and the signs of base64 and of identifiers.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
+CANDIDATE = r"(?:" + ASSIGNED + r"|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2})"
 #: Marks the edges of a candidate while a text is taken apart.
 OPEN, CLOSE = "\u0001", "\u0002"
 #: Characters of text kept on each side of a candidate.
@@ -57,9 +60,12 @@ def find_candidates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
 
 def trigrams(text: Column) -> Column:
-    """All runs of three characters."""
-    return F.when(F.length(text) >= 3, F.transform(
-        F.sequence(F.lit(1), F.length(text) - 2), lambda at: F.substring(text, at, F.lit(3))))
+    """All runs of three characters, in time that grows with the length alone."""
+    chars = F.split(text, "")
+    joined = chars
+    for ahead in (2, 3):
+        joined = F.zip_with(joined, F.slice(chars, ahead, F.greatest(F.size(chars), F.lit(0))), lambda a, b: F.concat(a, b))
+    return F.filter(joined, lambda piece: F.length(piece) == 3)
 
 
 def dictionary_of(findings: DataFrame) -> DataFrame:
@@ -72,15 +78,16 @@ def dictionary_of(findings: DataFrame) -> DataFrame:
 
 def with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add the forest's inputs to findings; ``dictionary`` has the pieces of known words."""
-    keys = ["id", "finding"]
+    keys = [F.col("id").alias("own_id"), F.col("finding").alias("own_finding")]
     pieces = findings.select(*keys, F.explode(trigrams(F.lower("value"))).alias("piece"))
     known = F.broadcast(dictionary.select("piece", F.lit(1.0).alias("known")))          # at most 26 ** 3 rows
-    covered = (pieces.join(known, "piece", "left").groupBy(*keys)
+    covered = (pieces.join(known, "piece", "left").groupBy("own_id", "own_finding")
                .agg(F.avg(F.coalesce("known", F.lit(0.0))).alias("covered")))
     value, length = F.col("value"), F.length("value")
     flag = lambda text, pattern: F.col(text).rlike(pattern).cast("double")
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / length
-    return findings.join(covered, keys).withColumns({
+    own = F.col("id").eqNullSafe(F.col("own_id")) & (F.col("finding") == F.col("own_finding"))      # an id may be NULL
+    return findings.join(covered, own).drop("own_id", "own_finding").withColumns({
         "length": F.least(length, F.lit(200)).cast("double"),
         "changes": share("(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])|(?<=[+/_-])(?=[^+/_-])"),
         "digits": share("[0-9]"), "uppers": share("[A-Z]"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -94,3 +95,19 @@ def test_forest_tells_secrets_from_false_positives(spark):
     assert [(r["id"], len(r["value"]), r["path"]) for r in found] == [(3, 36000, "")]
     assert secret_scan.scan(secret_scan.find_candidates(odd), model).count() <= 1
     assert secret_scan.scan(findings.limit(0), model).count() == 0
+
+
+def test_short_passwords_with_signs_and_very_long_runs_are_candidates(spark):
+    # Made-up credentials for the test.
+    texts = ['db: {password: "p@ss!w0"} done', "PWD=a$b%c^d and more", "token : x!y!z!1", "the password is long forgotten",
+             "secret = ab, key==", "see https://example.org/a?key=Ab!12345&x=1", "passwords: none", "x" * 1_000_000]
+    docs = spark.createDataFrame([(None if i == 1 else i, t, "src") for i, t in enumerate(texts)],
+                                 "doc_id BIGINT, text STRING, source STRING")
+    begin = time.monotonic()
+    findings = secret_scan.find_candidates(docs)
+    found = {r["id"]: r["value"] for r in findings.collect()}
+    assert found.pop(7) == texts[7]
+    assert found == {0: "p@ss!w0", None: "a$b%c^d", 2: "x!y!z!1", 5: "Ab!12345&x=1"}
+    ready = secret_scan.with_features(findings, spark.createDataFrame([("xxx",)], "piece STRING"))
+    assert {r["id"]: r["covered"] for r in ready.collect()} == {0: 0.0, None: 0.0, 2: 0.0, 5: 0.0, 7: 1.0}
+    assert time.monotonic() - begin < 30
