@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from riverbed.plans import (
-    accounts, clickstream, dashboard, event_history, health, late_readings, orders, pings, products, retail, shoppers,
-    visits,
+    accounts, baskets, clickstream, dashboard, event_history, health, late_readings, orders, pings, products, reconcile,
+    retail, shoppers, visits,
 )
 from riverbed.streaming import jobs
 
@@ -16,6 +16,9 @@ CASES = [
     (late_readings.recordings_late_files, late_readings.LATE_CORRECTIONS_SQL),
     (visits.shopper_sessions, visits.VISITS_SQL),
     (visits.order_source_attribution, visits.LAST_TOUCHES_SQL),
+    (visits.order_margin_by_source, visits.SOURCE_MARGINS_SQL),
+    (baskets.items_bought_together, baskets.BOUGHT_TOGETHER_SQL),
+    (reconcile.event_history_reconcile, reconcile.RECONCILED_DAYS_SQL),
     (accounts.shoppers_scd2_history, accounts.ACCOUNT_VERSIONS_SQL),
     (clickstream.bus_events_extract_load, clickstream.RAW_BUS_SQL),
     (clickstream.bus_events_decode, clickstream.DECODED_EVENTS_SQL),
