@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from riverbed.plans import (
-    accounts, baskets, clickstream, dashboard, event_history, health, late_readings, orders, pings, products, reconcile,
-    retail, shoppers, visits,
+    accounts, baskets, clickstream, dashboard, event_history, health, identities, late_readings, orders, pings, products,
+    reconcile, reissues, retail, shoppers, visits,
 )
 from riverbed.streaming import jobs
 
@@ -19,6 +19,8 @@ CASES = [
     (visits.order_margin_by_source, visits.SOURCE_MARGINS_SQL),
     (baskets.items_bought_together, baskets.BOUGHT_TOGETHER_SQL),
     (reconcile.event_history_reconcile, reconcile.RECONCILED_DAYS_SQL),
+    (identities.shopper_identities, identities.PEOPLE_SQL),
+    (reissues.recordings_reissue, reissues.REVISED_MEANS_SQL),
     (accounts.shoppers_scd2_history, accounts.ACCOUNT_VERSIONS_SQL),
     (clickstream.bus_events_extract_load, clickstream.RAW_BUS_SQL),
     (clickstream.bus_events_decode, clickstream.DECODED_EVENTS_SQL),
