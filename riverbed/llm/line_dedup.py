@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.llm.batches import by_bytes
-from riverbed.llm.components import stored
+from riverbed.operators.components import stored
 from riverbed.session import load_table, new_work_dir
 
 

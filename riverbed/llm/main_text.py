@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.llm.batches import by_bytes
-from riverbed.llm.components import stored
 from riverbed.llm.url_filter import url_host
+from riverbed.operators.components import stored
 from riverbed.session import load_table, new_work_dir
 
 #: A subtree belongs to the template if it is on this many pages of its host, and on this share of them.

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.llm.components import stored
+from riverbed.operators.components import stored
 from riverbed.session import new_work_dir
 
 #: What follows a credential word and = or : in any characters; a glance at the sign before it saves most positions the search.

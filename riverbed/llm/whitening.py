@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.llm.batches import shared
-from riverbed.llm.components import stored
+from riverbed.operators.components import stored
 from riverbed.session import load_table, new_work_dir
 
 #: Residual of a component, relative to the largest deviation, at which it counts as found.

@@ -107,7 +107,7 @@ def test_chains_of_close_codes_form_one_group(spark):
     chain = [0, 0b11, 0b1111, 0b111111, 1 << 63, (1 << 63) | (1 << 40)]
     signed = [c - (1 << 64) if c >> 63 else c for c in chain]
     links = simhash.linked_codes(spark.createDataFrame([(c,) for c in signed], "code BIGINT"))
-    from riverbed.llm.components import connected_components
+    from riverbed.operators.components import connected_components
     found = {r["node"]: r["component"] for r in connected_components(links, "code", "near").collect()}
     assert set(found) == set(signed) and len(set(found.values())) == 1      # 0 and the top bit differ in one bit
     assert simhash.near_duplicate_groups(documents(spark, [])).count() == 0
