@@ -210,6 +210,24 @@ class VersionedTable:
         part, _, metrics = self._write_part(df, counts, fixed)
         return self._commit(current["parts"] + [part], table_schema, operation, metrics, version)
 
+    def rewrite(self, df: DataFrame, operation: str, based_on: int) -> Commit:
+        """Replace the files of version ``based_on`` by new ones with ``df``, which holds the same rows.
+
+        Rows that were appended meanwhile stay; after any other change the commit is refused.
+        """
+        part, _, metrics = self._write_part(df, None, None)
+        old = self.manifest(based_on)["parts"]
+        while True:
+            version = self.current_version()
+            now = self.manifest(version)
+            if now["parts"][:len(old)] != old:
+                raise CommitConflict(f"the files of version {based_on} of {self.root} were replaced by another writer")
+            try:
+                return self._commit([part, *now["parts"][len(old):]], T.StructType.fromJson(now["schema"]), operation,
+                                    metrics, version)
+            except CommitConflict:                              # another append came first
+                continue
+
     def adopt(self, paths: list[str] | str, operation: str = "CREATE") -> Commit:
         """Make existing Parquet files the next version without copying them.
 
