@@ -24,13 +24,16 @@ from pyspark.sql import types as T
 
 from riverbed.llm.batches import by_bytes, shared
 from riverbed.llm.fm_index import FMIndex
-from riverbed.session import load_table
+from riverbed.operators.components import stored
+from riverbed.session import load_table, new_work_dir
 
 PHRASE_WORDS = 13
 #: A document is contaminated if at least one in this many of its words is covered.
 COVERED_ONE_IN = 20
 #: Bytes of benchmark text that are sent to the executors at once; more text takes more passes.
 BENCHMARK_BYTES = 32_000_000
+#: Phrases that a task searches at once.
+PHRASE_BLOCK = 1 << 17
 #: Words are ASCII letters and digits and everything beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Lower-cases ASCII letters and blanks what is no part of a word, byte by byte.
@@ -47,24 +50,52 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(FOLDED).split()
 
 
+def numbered_runs(words: np.ndarray, length: int) -> np.ndarray:
+    """A number for the run of ``length`` words at each position, equal for equal runs, by doubling."""
+    runs, done = words.astype(np.int64), 1
+    while done < length:
+        step = min(done, length - done)
+        runs = np.unique(runs[:-step] * (int(runs.max()) + 1) + runs[step:], return_inverse=True)[1]
+        done += step
+    return runs
+
+
 class Phrases:
-    """The benchmark's distinct phrases as word numbers, by length, with the items that hold each."""
+    """The benchmark's distinct phrases by length, as places in its numbered words, with the items that hold each.
+
+    It takes a few bytes for each word of the benchmark, whatever the length of the phrases.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]], phrase_words: int):
         self.numbers: dict[bytes, int] = {}
-        holders: dict[tuple[int, ...], set[str | None]] = defaultdict(set)
-        for item, text in items:
-            words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)]
-            width = min(phrase_words, len(words))
-            for at in range(len(words) - width + 1 if words else 0):
-                holders[tuple(words[at:at + width])].add(item)
+        self.names = [item for item, _ in items]
         by_length = defaultdict(list)
-        for phrase in holders:
-            by_length[len(phrase)].append(phrase)
-        self.groups = [(np.array(found), [sorted(holders[p] - {None}) for p in found])
-                       for _, found in sorted(by_length.items())]
+        for item, (_, text) in enumerate(items):
+            words = words_of(text)
+            if words:
+                by_length[min(phrase_words, len(words))].append((item, np.array(
+                    [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.int32)))
+        self.groups = [(length, *self._distinct(length, found)) for length, found in sorted(by_length.items())]
         self.shortest = min(by_length, default=0)
 
+    @staticmethod
+    def _distinct(length: int, items: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, ...]:
+        """All words; where each distinct phrase starts; where its items start in the last array; item numbers."""
+        words = np.concatenate([own for _, own in items])
+        sizes = np.array([len(own) for _, own in items])
+        left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(words))          # words up to the item's end
+        starts = np.flatnonzero(left >= length)
+        item = np.repeat(np.array([item for item, _ in items]), sizes)[starts]
+        _, first, phrase = np.unique(numbered_runs(words, length)[starts], return_index=True, return_inverse=True)
+        held = np.unique(phrase * (int(item.max()) + 1) + item)
+        phrase, item = np.divmod(held, int(item.max()) + 1)
+        return words, starts[first].astype(np.int32), np.searchsorted(phrase, np.arange(len(first) + 1)).astype(np.int32), item.astype(np.int32)
+
+
+def parts(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The positions of several stretches, one after the other."""
+    return np.arange(int(size.sum())) + np.repeat(start - np.cumsum(size) + size, size)
+
 
 def covered(words: np.ndarray, starts: np.ndarray, phrases: Phrases) -> tuple[np.ndarray, dict[int, set[str]]]:
     """Which words of a shard lie in a phrase, and each document's items.
@@ -82,17 +113,21 @@ def covered(words: np.ndarray, starts: np.ndarray, phrases: Phrases) -> tuple[np
     stretch = np.cumsum(np.concatenate(([0], size[:-1] + 1)))
     source = np.arange(int(size.sum()) + len(size)) + np.repeat(first - stretch, size + 1)
     index = FMIndex(words[source])
-    for group, holders in phrases.groups:
-        low, high = index.search(group)
-        found = np.flatnonzero(high > low)
-        counts = (high - low)[found]
-        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        at = source[index.locate(np.repeat(low[found], counts) + within)]
-        np.add.at(hit, at, 1)
-        np.add.at(hit, at + group.shape[1], -1)
-        documents = np.searchsorted(starts, at, "right") - 1
-        for doc, phrase in np.unique(np.stack((documents, np.repeat(found, counts))), axis=1).T.tolist():
-            items[doc].update(holders[phrase])
+    for length, text, places, held_from, held in phrases.groups:
+        for block in range(0, len(places), PHRASE_BLOCK):
+            low, high = index.search(text[places[block:block + PHRASE_BLOCK, None] + np.arange(length)])
+            found = np.flatnonzero(high > low)
+            counts = (high - low)[found]
+            at = source[index.locate(parts(low[found], counts))]
+            np.add.at(hit, at, 1)
+            np.add.at(hit, at + length, -1)
+            documents = np.searchsorted(starts, at, "right") - 1
+            document, phrase = np.unique(np.stack((documents, np.repeat(found + block, counts))), axis=1)
+            holders = held_from[phrase + 1] - held_from[phrase]
+            pairs = np.stack((np.repeat(document, holders), held[parts(held_from[phrase], holders)]))
+            for doc, item in np.unique(pairs, axis=1).T.tolist():
+                if phrases.names[item] is not None:
+                    items[doc].add(phrases.names[item])
     return np.cumsum(hit[:-1]) > 0, items
 
 
@@ -143,13 +178,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, *, phrase_words: int =
     ``phrase_words`` is one phrase. NULL or empty texts have no words and hold no phrase, on
     either side; an item without an id still counts as hit. An empty benchmark hits nothing.
     Input columns stay, but for those with the names above. A benchmark of more than
-    ``BENCHMARK_BYTES`` is searched in several passes, whose words add up per document.
+    ``BENCHMARK_BYTES`` is searched in several passes, one after the other, whose words add up per document.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).head()[0] or 0
     passes = -(-size // BENCHMARK_BYTES) or 1
     found = docs.drop("contaminated")
+    folder = new_work_dir(docs.sparkSession, "contamination")
     for part in range(passes):
+        if part:                                  # its phrases are let go before the next ones are read
+            found = stored(found, f"{folder}/{part}")
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == part).collect()
         phrases = Phrases([(row["item"], row["text"]) for row in rows], phrase_words)
         before = found if part else None
