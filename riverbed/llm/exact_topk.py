@@ -22,7 +22,9 @@ from pyspark.sql import types as T
 from riverbed.llm.batches import shared
 from riverbed.session import load_table, new_work_dir
 
-#: Queries that are sent to the executors at once, and candidates that a task scores at once.
+#: Bytes of queries that are sent to the executors at once; more queries take further passes over the candidates.
+QUERY_BYTES = 16_000_000
+#: Queries and candidates that a task scores at once.
 QUERY_BLOCK, CANDIDATE_BLOCK = 2048, 2048
 #: Width of the bins in each round.
 WIDTHS = (1 << 12, 1 << 6, 1)
@@ -158,14 +160,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, *, steps: int = 25
     asked, rows = rows.where("asked").drop("asked"), rows.drop("asked")
     folder, last = f"{new_work_dir(spark, 'nearest')}/best", None
     spark.createDataFrame([], RESULT).write.parquet(folder)
+    longest = asked.agg(F.max(F.size("vector"))).head()[0] or 0
+    at_once = max(1, QUERY_BYTES // (8 * max(1, longest)))
     while block := (asked if last is None else asked.where(F.col("vec_id") > last)).orderBy("vec_id").limit(
-            QUERY_BLOCK).collect():
+            at_once).collect():
         last = block[-1]["vec_id"]
         block = list({row["vec_id"]: row["vector"] for row in block}.items())
         ids = np.array([i for i, _ in block], np.int64)
         kind = pa.list_(pa.float64())
-        queries = [QueryBlock(ids[at], matrix)
-                   for at, matrix in steps_of(pa.array([v for _, v in block], kind), steps)]
+        queries = [QueryBlock(ids[at[start:start + QUERY_BLOCK]], matrix[start:start + QUERY_BLOCK])
+                   for at, matrix in steps_of(pa.array([v for _, v in block], kind), steps)
+                   for start in range(0, len(at), QUERY_BLOCK)]
         missing = {query: k for b in queries for query in b.ids.tolist()}
         if not missing:
             continue

@@ -15,9 +15,10 @@ from riverbed.llm.fm_index import FMIndex
 from riverbed.llm.url_filter import SITE_RULES, UrlRule, filter_urls
 
 
-@pytest.mark.parametrize("block", [exact_topk.QUERY_BLOCK, 2])
-def test_nearest_equal_sorting_all_scores(spark, monkeypatch, block):
+@pytest.mark.parametrize("block,sent", [(exact_topk.QUERY_BLOCK, exact_topk.QUERY_BYTES), (2, exact_topk.QUERY_BYTES), (2, 100)])
+def test_nearest_equal_sorting_all_scores(spark, monkeypatch, block, sent):
     monkeypatch.setattr(exact_topk, "QUERY_BLOCK", block)
+    monkeypatch.setattr(exact_topk, "QUERY_BYTES", sent)                           # 100: several passes
     rng = np.random.default_rng(3)
     vectors = {i: rng.normal(size=4).round(2).tolist() for i in range(0, 60)}
     vectors |= {i: [0.5, 0.5, 0.5, 0.5] for i in range(60, 90)}                    # ties
