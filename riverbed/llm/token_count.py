@@ -40,7 +40,7 @@ HERE, BEFORE = 1, 2
 UNKNOWN = 255
 #: Characters in a chunk.
 CHUNK = 128
-#: Pieces, and states of their transducer, that a worker keeps before it starts anew.
+#: Pieces, and states of their transducer, that a worker keeps. Beyond that, it keeps the pieces of its latest texts.
 MOST_PIECES, MOST_STATES = 500_000, 200_000
 #: Pieces of more characters are not kept.
 LONG_PIECE = 40
@@ -172,6 +172,7 @@ class PieceTransducer:
                     nodes += 1
                 node = self.children[step]
             self.token_at[node] = token
+        self.inner = {step >> 8 for step in self.children}
         self.forget()
 
     def forget(self) -> None:
@@ -204,7 +205,8 @@ class PieceTransducer:
             node = self.children.get(node << 8 | byte)
             if node is None:
                 continue
-            under_way.append((node, before, ahead))
+            if node in self.inner:                   # else no longer token can come of it
+                under_way.append((node, before, ahead))
             token = self.token_at.get(node)
             if token is not None and last < 0:
                 pair = before, token
@@ -261,9 +263,9 @@ class TokenCounter:
         at = starts.tolist()
         pieces = [joined[a:b] for a, b in zip(at, [*at[1:], len(joined)])]
         new = set(pieces) - self.known.keys()
-        if len(self.known) + len(new) > MOST_PIECES:
-            self.known, new = {}, set(pieces)
-        for piece in new:
+        if len(self.known) + len(new) > MOST_PIECES:             # common words are in every batch, so they stay
+            self.known = {piece: self.known[piece] for piece in set(pieces) - new}
+        for piece in sorted(new):                    # neighbours share their first states
             if len(self.pieces.states) > MOST_STATES:
                 self.pieces.forget()
             self.known[piece] = self.pieces.count(piece)

@@ -51,6 +51,17 @@ def test_pieces_start_where_the_library_splits(counter):
         assert [text[a:b] for a, b in zip(starts, ends)] == [text[a:b] for _, (a, b) in split(text)]
 
 
+def test_common_pieces_are_counted_once_however_many_rare_ones_pass(counter, monkeypatch):
+    monkeypatch.setattr(token_count, "MOST_PIECES", 50)
+    monkeypatch.setattr(counter, "known", {})
+    counted, count = [], counter.pieces.count
+    monkeypatch.setattr(counter.pieces, "count", lambda piece: counted.append(piece) or count(piece))
+    for batch in range(20):
+        counter.count(["the river " + " ".join(chr(97 + batch) + chr(97 + i) for i in range(20))])
+        assert len(counter.known) <= 50
+    assert counted.count("the") == counted.count(" river") == 1
+
+
 def test_rows_of_odd_tables(spark, library):
     texts = ["It's a test, isn't it?", None, "", "  x", "<|endoftext|>", "word " * 40000, "x" * 100000, "It's a test, isn't it?"]
     docs = spark.createDataFrame([(i, t, "own", "own") for i, t in enumerate(texts)],
