Order margins: deal out events once, and only needed item fields

Symptom: order_margin_by_source shuffled several times the data that it reads.
Evidence: The plan read and shuffled the shoppers' events twice, once to order them within a minute and once to sum up the minutes. It sent all minutes to the join with the orders, and whole lists of items with names, prices and coupons.
Fix: Minutes are summed up from the rows as they already lie for the first step, and only minutes with an order are joined. Accounts without an e-mail drop out before their events are shuffled, and items keep the three fields that refunds need. Joins still broadcast by Spark's own threshold only.
Effect: at 1 GB of input CPU 422 -> 358 s, shuffle 1.14 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.23 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 501 -> 467 MB; at 6 GB of input CPU 1230 -> 953 s, shuffle 7.29 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.36 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 1007 -> 772 MB; with hot keys, at 1 GB of input CPU 443 -> 353 s, shuffle 1.09 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.23 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 540 -> 507 MB.

@@ -56,8 +56,9 @@ def last_touches(orders: DataFrame, accounts: DataFrame, events: DataFrame) -> D
     email = F.lower(F.trim("email")).alias("email")
     orders = orders.select("order_id", email, "transaction_timestamp",
                            F.col("purchase_revenue_in_usd").alias("revenue")).distinct()
-    users = accounts.where("user_id IS NOT NULL").select("user_id", email).distinct()
-    asked = orders.join(users, "email").select("user_id", "order_id", F.col("transaction_timestamp").alias("at"))
+    users = accounts.where("user_id IS NOT NULL AND email IS NOT NULL").select("user_id", email).distinct()
+    asked = (orders.where("transaction_timestamp IS NOT NULL").join(users, "email")
+             .select("user_id", "order_id", F.col("transaction_timestamp").alias("at")))
     touch = F.struct(F.col("event_timestamp").alias("at"), "traffic_source")
     touches = events.join(users.select("user_id").distinct(), "user_id", "left_semi").select(
         "user_id", F.lit(None).cast("bigint").alias("order_id"), F.col("event_timestamp").alias("at"), touch.alias("touch"))
@@ -65,10 +66,12 @@ def last_touches(orders: DataFrame, accounts: DataFrame, events: DataFrame) -> D
     # Within the slice: a range up to the order's time takes in all events of that moment.
     so_far = Window.partitionBy("user_id", "slice").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy("user_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (rows.groupBy("user_id", "slice").agg(F.max("touch").alias("touch"))
-               .select("user_id", "slice", F.max("touch").over(earlier).alias("carried")))
-    found = (rows.withColumn("touch", F.max("touch").over(so_far)).where("order_id IS NOT NULL")
-             .join(carried, ["user_id", "slice"])
+    rows = rows.withColumn("touch", F.max("touch").over(so_far))
+    # Slices are summed up from the rows as they are dealt out for the window, and only those with orders are looked up.
+    carried = (rows.groupBy("user_id", "slice").agg(F.max("touch").alias("touch"), F.count("order_id").alias("orders"))
+               .select("user_id", "slice", "orders", F.max("touch").over(earlier).alias("carried"))
+               .where("orders > 0").drop("orders"))
+    found = (rows.where("order_id IS NOT NULL").join(carried, ["user_id", "slice"], "left")
              .groupBy("order_id").agg(F.max(F.coalesce("touch", "carried")).alias("touch")))
     return orders.join(found, "order_id", "left").select(
         "order_id", "revenue", "touch.traffic_source", F.col("touch.at").alias("touch_timestamp"))
@@ -80,7 +83,8 @@ def source_margins(orders: DataFrame, touches: DataFrame, returns: DataFrame) ->
     ``touches`` are the orders' sources (see :func:`last_touches`). Goods are refunded at the price paid,
     up to the quantity bought.
     """
-    once = orders.groupBy("order_id").agg(F.min("transaction_timestamp").alias("at"), F.first("items").alias("items"))
+    items = F.arrays_zip("items.item_id", "items.quantity", "items.item_revenue_in_usd")      # all that refunds depend on
+    once = orders.groupBy("order_id").agg(F.min("transaction_timestamp").alias("at"), F.first(items).alias("items"))
     lines = (once.select("order_id", F.inline("items")).groupBy("order_id", "item_id")
              .agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("bought"),
                   F.sum(F.coalesce("item_revenue_in_usd", F.lit(0.0))).alias("paid")))

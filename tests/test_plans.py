@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from riverbed.operators.changes import MergeSpec, WhenMatched, WhenNotMatched, merge
-from riverbed.plans import clickstream, health, products, retail, shoppers
+from riverbed.plans import clickstream, health, products, retail, shoppers, visits
 from riverbed.session import load_table
 
 
@@ -63,3 +63,11 @@ def test_lookup_broadcast_only_if_the_planner_finds_it_small(spark, sf001):
         assert "BroadcastHashJoin" not in big and "SortMergeJoin" in big
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_margins_read_events_once_and_only_the_needed_item_fields(spark, sf001):
+    margins = visits.order_margin_by_source(spark, sf001)
+    margins.collect()
+    final = margins._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("ReadSchema: struct<event_timestamp:bigint,traffic_source:string,user_id:string>") == 1
+    assert "quantity:bigint" in final and "item_name" not in final

@@ -28,6 +28,22 @@ def test_refunds_never_exceed_what_was_paid(spark):
     assert rows == {("2023-06-26", "email"): (47.0, 20.0, 27.0), ("2023-07-03", None): (5.0, 5.0, 0.0)}
 
 
+def test_orders_are_credited_to_the_latest_touch_of_any_account(spark):
+    minute = visits.SLICE_MICROS
+    orders = spark.createDataFrame(
+        [(1, "A@x ", 10 * minute + 5, 1.0), (1, "A@x ", 10 * minute + 5, 1.0), (2, "a@x", 10 * minute + 9, 2.0), (3, "a@x", minute, 3.0),
+         (4, None, 10 * minute, 4.0), (5, "a@x", None, 5.0), (None, "a@x", 10 * minute, 6.0), (6, "b@x", 99 * minute, 7.0)],
+        "order_id BIGINT, email STRING, transaction_timestamp BIGINT, purchase_revenue_in_usd DOUBLE")
+    accounts = spark.createDataFrame([("U", "a@x"), ("U", "a@x"), ("V", " A@X"), ("W", None), (None, "a@x"), ("B", "b@x")],
+                                     "user_id STRING, email STRING")
+    events = spark.createDataFrame([("U", 2 * minute, "search"), ("V", 3 * minute, "mail"), ("U", 10 * minute + 9, "direct"),
+                                    ("W", 10 * minute, "none"), (None, 10 * minute, "none"), ("B", None, "undated"), ("V", None, "undated")],
+                                   "user_id STRING, event_timestamp BIGINT, traffic_source STRING")
+    rows = sorted(map(tuple, visits.last_touches(orders, accounts, events).collect()), key=lambda row: row[1])
+    assert rows == [(1, 1.0, "mail", 3 * minute), (2, 2.0, "direct", 10 * minute + 9), (3, 3.0, "undated", None), (4, 4.0, None, None),
+                    (5, 5.0, None, None), (None, 6.0, None, None), (6, 7.0, "undated", None)]
+
+
 def test_pairs_of_items_and_their_lift(spark):
     held = {1: ["A", "B", "A"], 2: ["A", "B"], 3: ["A", None], 4: ["C"], 5: [None], 6: []}
     orders = spark.createDataFrame([(i, [(item, 1.0, 1) for item in items]) for i, items in [*held.items(), (1, held[1])]],
